@@ -37,8 +37,9 @@ def segment_patients(
     if profiles.isEmpty():
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        labelled = kmeans.fit(profiles).transform(profiles)
+        # The block solver fails if there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        labelled = kmeans.setPredictionCol("segment").fit(profiles).transform(profiles)
     patients = materialize(labelled.select("patient_id", "events", "segment"))
 
     sizes = patients.groupBy("segment").agg(F.count("*").alias("patients"))

@@ -74,11 +74,12 @@ def predict_visit_length(warehouse: Warehouse, events: DataFrame, cutoff: date)
 
 
 def predict_return(
-    warehouse: Warehouse, events: DataFrame, first_day: date, last_day: date
+    warehouse: Warehouse, events: DataFrame, first_day: date, last_day: date | None = None
 ) -> DataFrame:
     """Score the chance of a return for each visit that ends from `first_day` to `last_day`.
 
-    Training takes the visits whose outcome was settled before `first_day`.
+    Training takes the visits whose outcome was settled before `first_day`. Without a `last_day`
+    the newest visits are scored too, although they have had no time yet to be followed.
     """
     cases, ended = materialize(visit_features(events)), day_of("visit_end")
     model = BackoffModel.fit(
@@ -87,7 +88,8 @@ def predict_return(
         F.avg(F.col("returned").cast("int")),
         warehouse.mart(f"mart_{RETURN_MODEL}_model"),
     )
-    scored = model.look_up(cases.where(ended.between(first_day, last_day))).withColumns(
+    held_out = ended.between(first_day, last_day) if last_day else ended >= first_day
+    scored = model.look_up(cases.where(held_out)).withColumns(
         {
             "return_chance": F.coalesce(model.best(list(RETURN_MIN_CASES.values())), F.lit(0.5)),
             "baseline": model.by_first_feature(unseen=model.overall),

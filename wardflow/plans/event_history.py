@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import day_of, month_of
+from wardflow.functions.clock import month_of
 from wardflow.functions.names import quoted
 from wardflow.operators.skew import prefilter
 from wardflow.operators.staging import EVENT_COLUMNS, stage_events
@@ -67,17 +67,15 @@ class EventHistory:
     def _unseen(self, events: DataFrame, loaded_on: date) -> DataFrame:
         """The distinct `events` that no other load has stored.
 
-        Only the months and days that the load touches are read. Grouping rather than joining
-        treats nulls as equal and folds copies before the shuffle.
+        Only the months that the load touches are read. Grouping rather than joining treats nulls
+        as equal and folds copies before the shuffle.
         """
-        rows_by_day = dict(events.groupBy(day_of("event_datetime")).count().collect())
-        months = {day and day.replace(day=1) for day in rows_by_day}
+        rows_by_month = dict(events.groupBy(month_of("event_datetime")).count().collect())
         stored = self.table.read().where(
-            _among(F.col("event_month"), months)
-            & _among(day_of("event_datetime"), set(rows_by_day))
+            _among(F.col("event_month"), set(rows_by_month))
             & ~F.col("loaded_on").eqNullSafe(F.lit(loaded_on))
         )
-        stored = prefilter(stored, events, EVENT_COLUMNS, sum(rows_by_day.values()))
+        stored = prefilter(stored, events, EVENT_COLUMNS, sum(rows_by_month.values()))
         return (
             stored.select(*EVENT_COLUMNS, F.lit(True).alias("known"))
             .unionByName(events.withColumn("known", F.lit(False)))

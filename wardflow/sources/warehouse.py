@@ -7,6 +7,7 @@ have one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -92,9 +93,9 @@ class Relation:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.schema = schema or DEFAULT_SCHEMA
-        self.short_name = quoted(name + warehouse.suffix)
-        self.name = f"{quoted(self.schema)}.{self.short_name}"
-        self.location = f"{warehouse.root}/{self.schema}/{name}{warehouse.suffix}"
+        self.short_name = name + warehouse.suffix
+        self.name = f"{quoted(self.schema)}.{quoted(self.short_name)}"
+        self.location = f"{warehouse.root}/{self.schema}/{self.short_name}"
 
     def is_registered(self) -> bool:
         """Whether the catalog knows the name."""
@@ -148,14 +149,11 @@ class Table(Relation):
         return self.read().count()
 
     def drop(self) -> None:
-        """Take the table out of the catalog, along with every warehouse view that depends on it.
-
-        Spark has no `CASCADE`. The dependent views, direct or not, are those that stop resolving.
-        """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        dependent = [view for view in self.warehouse.view_names() if self._is_missed_by(view)]
-        for view in dependent:
-            self.spark.sql(f"DROP VIEW {view}")
+        """Take the table out of the catalog, along with every warehouse view that depends on it."""
+        if self.is_registered():
+            for view in list(filter(self._is_read_by, self.warehouse.view_names())):
+                self.spark.sql(f"DROP VIEW {view}")
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> int:
         """Replace the table's rows and columns."""
@@ -202,13 +200,15 @@ class Table(Relation):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def _is_missed_by(self, view: str) -> bool:
+    def _is_read_by(self, view: str) -> bool:
+        # Spark has no CASCADE, but a view's resolved plan names every table under it, at any depth.
         try:
-            self.spark.table(view)
-        except AnalysisException as error:
-            missed = (error.getMessageParameters() or {}).get("relationName", "").lower()
-            return missed.endswith(self.name.lower()) or missed == self.short_name.lower()
-        return False
+            (plan,) = self.spark.sql(f"EXPLAIN EXTENDED TABLE {view}").first()
+        except AnalysisException:
+            return False
+        name = f"{self.schema}.{self.short_name}"
+        mention = rf"SubqueryAlias \w+\.{re.escape(name)}$"
+        return bool(re.search(mention, plan.replace("`", ""), re.IGNORECASE | re.MULTILINE))
 
 
 class Snapshot(Relation):
