@@ -166,9 +166,9 @@ def _odd_export(rng: random.Random, events: Sequence[tuple]) -> list[tuple]:
 
 _ODD_UPLOADS = (
     "",
-    "﻿",
+    "\ufeff",
     "patient,action,org:resource,DateTime",
-    "﻿patient, action, org:resource, DateTime\r\n007, Consult,,2024-01-02\r\n\r\n8,NA\r\n",
+    "\ufeffpatient, action, org:resource, DateTime\r\n007, Consult,,2024-01-02\r\n\r\n8,NA\r\n",
     '\nDateTime,PATIENT ,"a, b",org:resource,Action\n2024-01-02T10:00Z,p,"x\r\n""y""",R,"C,D",cut',
     "patient,Patient,action,org:resource,DateTime\np,q,Consult,Desk,2024-02-30\n",
     "patient,activity,,bed,dose,urgent,due\np,x, ,-3,1e3,TRUE,2024-01-01\nq,,,+4, 2.5 ,false,\n",

@@ -42,8 +42,8 @@ def test_live_patient_estimates(spark, data_dir):
 
 
 def test_distinct_sketch_stays_small_and_close_on_many_values(spark):
-    sketch = distinct_sketch("id")
-    size, estimate = spark.range(500_000).agg(F.length(sketch), F.hll_sketch_estimate(sketch)).first()
+    values, sketch = spark.range(500_000), distinct_sketch("id")
+    size, estimate = values.agg(F.length(sketch), F.hll_sketch_estimate(sketch)).first()
     assert size < 17_000
     assert estimate == pytest.approx(500_000, rel=0.03)
 
@@ -58,8 +58,9 @@ def test_wait_percentiles_are_observed_waits_of_nearly_the_right_rank(spark, dat
     assert {row[:2] for row in result} == {(action, len(w)) for action, w in exact.items()}
     for action, count, *estimates in result:
         assert estimates == sorted(estimates)
+        waits = exact[action]
         for fraction, wait in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            ranks = range(bisect_left(exact[action], wait) + 1, bisect_right(exact[action], wait) + 1)
+            ranks = range(bisect_left(waits, wait) + 1, bisect_right(waits, wait) + 1)
             assert any(abs(rank - fraction * count) <= 0.005 * count + 1 for rank in ranks)
 
 

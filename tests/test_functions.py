@@ -106,7 +106,8 @@ def test_columns_are_found_despite_padding_and_case():
 
 def test_trimming_names_keeps_values_and_refuses_collisions(spark):
     rows = small_frame(spark, [(" p", " x ")], "Patient string, ` org:resource ` string")
-    assert names.trim_column_names(rows).first().asDict() == {"Patient": " p", "org:resource": " x "}
+    trimmed = names.trim_column_names(rows)
+    assert trimmed.first().asDict() == {"Patient": " p", "org:resource": " x "}
     with pytest.raises(ValueError, match="collide"):
         names.trim_column_names(rows.toDF("a", " a"))
 
@@ -116,7 +117,8 @@ def test_csv_text_splits_into_records_and_fields(spark):
         return F.transform(csv_text.split_fields(record), csv_text.unquote)
 
     long_value = 'a,"\n' * 50_000
-    text = '﻿a, b,\r\n\r\n"x,""y""\r\nz","",5" nail\n \n"' + long_value.replace('"', '""') + '"'
+    text = '\ufeffa, b,\r\n\r\n"x,""y""\r\nz","",5" nail\n \n'
+    text += '"' + long_value.replace('"', '""') + '"'
     (table,) = evaluate(spark, F.transform(csv_text.split_records(F.col("value")), fields), [text])
     assert table == [["a", " b", ""], ['x,"y"\r\nz', "", '5" nail'], [long_value]]
 

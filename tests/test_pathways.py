@@ -16,9 +16,10 @@ from wardflow.pathways.sequences import frequent_sequences
 @pytest.mark.parametrize("long_path", [5, 1_000])
 def test_frequent_sequences_equal_brute_force(spark, long_path):
     rng = random.Random(11)
+    lengths = {f"p{n}": rng.randint(1, 22) for n in range(30)}
     paths = {
-        f"p{n}": sorted((rng.randrange(12), rng.choice("aabbcd")) for _ in range(rng.randint(1, 22)))
-        for n in range(30)
+        patient: sorted((rng.randrange(12), rng.choice("aabbcd")) for _ in range(length))
+        for patient, length in lengths.items()
     }
     paths["p0"] = [(0, "rare")]
     support = Counter(
@@ -40,7 +41,7 @@ def test_frequent_sequences_equal_brute_force(spark, long_path):
 
 
 def known_process(rng):
-    """Check-in, two tests in either order, then either a drug or rounds of dressing and review."""
+    """Check-in, two tests in either order, then either a drug or a loop of dressing and review."""
     tests = rng.sample(["blood", "scan"], 2)
     care = rng.choice([["drug"], ["dress", "review"] * rng.randint(1, 3)])
     return [rng.choice(["arrive", " ARRIVE"]), *tests, "decide", *care, "leave"]

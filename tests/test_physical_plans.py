@@ -37,14 +37,14 @@ def test_payloads_are_parsed_once_under_a_filter(spark, small_dir, plan_of):
     assert plan.count("JsonToStructsEvaluator") + plan.count("from_json") == 1
 
 
-def test_action_filters_reach_the_scan(spark, small_dir, plan_of):
-    plan = plan_of(pathways.readmission_rate(spark, small_dir))
-    assert "EqualTo(action_name,Discharge)" in plan
-    assert "EqualTo(action_name,Admission)" in plan
+def test_null_tests_reach_the_scan(spark, small_dir, plan_of):
+    plan = plan_of(pathways.patient_visits(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(patient), IsNotNull(date_time)]" in plan
 
 
 def test_top_patients_are_limited_before_the_shuffle(spark, small_dir, plan_of):
-    assert "row_number(), 10, Partial" in plan_of(dashboards.top_patients_by_month(spark, small_dir))
+    plan = plan_of(dashboards.top_patients_by_month(spark, small_dir))
+    assert "row_number(), 10, Partial" in plan
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -40,7 +40,7 @@ def test_record_loader_honours_quotes_and_missing_tokens(spark, tmp_path):
 
 
 def test_both_loaders_take_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
-    path = write_csv(tmp_path, "﻿id,note\r\n1,a\r\n\r\n2,\r\n")
+    path = write_csv(tmp_path, "\ufeffid,note\r\n1,a\r\n\r\n2,\r\n")
     for read in (csv_files.read_csv_records, csv_files.read_csv_lines):
         assert read(spark, path).columns == ["id", "note"]
         assert read(spark, path).collect() == [("1", "a"), ("2", None)]

@@ -52,7 +52,7 @@ def crash_after(monkeypatch, feed):
             write(*args, **kwargs)
             raise RuntimeError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(owner, method, write_and_die)
             job.run(feed.consumer)
 

@@ -55,7 +55,12 @@ def peak_load(events: DataFrame, span: timedelta) -> DataFrame:
         .select("resource", F.inline(F.array(rise, fall)))
     )
     levels = scan_in_order(
-        changes, ["resource"], ["tick", "rises"], {"level": total_before("change")}, weight="change"
+        changes,
+        ["resource"],
+        ["tick", "rises"],
+        {"level": total_before("change")},
+        weight="change",
+        total=2 * events.count(),
     )
     return levels.groupBy("resource").agg(F.max("level").alias("peak"))
 

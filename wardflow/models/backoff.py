@@ -20,7 +20,7 @@ from wardflow.sources.warehouse import Snapshot
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """Estimates for each leading part of `features`. `depth` says how many a row of `table` uses."""
+    """Estimates for each leading part of `features`. A row's `depth` says how many it uses."""
 
     features: tuple[str, ...]
     table: DataFrame
@@ -45,8 +45,8 @@ class BackoffModel:
             known = self.table.where(F.col("depth") == depth).select(
                 context, F.struct("cases", "estimate").alias(f"_depth_{depth}")
             )
-            rows = skew_join(rows.select("*", context), known, ["_context"], "left").drop("_context")
-        return rows
+            rows = skew_join(rows.withColumn("_context", context), known, ["_context"], "left")
+        return rows.drop("_context")
 
     def best(self, min_cases: Sequence[int]) -> Column:
         """The deepest estimate that rests on enough cases, with one minimum for each depth."""

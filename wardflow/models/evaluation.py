@@ -43,7 +43,8 @@ def area_under_curve(scored: DataFrame, actual: str, predicted: str) -> DataFram
 
     It is the chance that a positive row outscores a negative one, with a tie counting half.
     """
-    outcomes = [F.count_if(actual).alias("positives"), F.count_if(~F.col(actual)).alias("negatives")]
+    happened = F.col(actual)
+    outcomes = [F.count_if(happened).alias("positives"), F.count_if(~happened).alias("negatives")]
     chances = scored.unpivot(actual, [predicted, "baseline"], "guess", "chance")
     levels = materialize(chances.groupBy("guess", "chance").agg(*outcomes))
     ranked = scan_in_order(levels, ["guess"], ["chance"], {"lower": total_before("negatives")})

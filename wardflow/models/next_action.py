@@ -32,13 +32,14 @@ def numbered_steps(events: DataFrame) -> DataFrame:
     copies = expand_copies(materialize(steps(events, "event_name", scans)), "copies", "copy")
     is_first, is_last = F.col("copy") == 0, F.col("copy") == F.col("copies") - 1
     same_visit = F.col("micros") - F.col("micros_before") <= micros_in(VISIT_GAP)
+    previous_action = F.when(~is_first, F.col("label")).when(same_visit, F.col("before"))
     next_micros = F.when(is_last, F.col("micros_after")).otherwise(F.col("micros"))
     return copies.select(
         "patient_id",
         (F.col("steps_before") + F.col("copy") + 1).alias("step_no"),
         day_of(from_epoch_micros("micros")).alias("day"),
         F.col("label").alias("action"),
-        F.when(~is_first, F.col("label")).when(same_visit, F.col("before")).alias("previous_action"),
+        previous_action.alias("previous_action"),
         F.when(is_last, F.col("after")).otherwise(F.col("label")).alias("actual_next"),
         day_of(from_epoch_micros(next_micros)).alias("next_day"),
     )

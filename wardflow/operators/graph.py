@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. Each runs until it is done, with no cap on the rounds."""
+"""Graph algorithms as repeated joins. Each runs until it is done, with no cap on its passes."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.skew import find_hot_keys, skew_join
 from wardflow.sources.scratch import cached, materialize, materialize_and_measure
 
-STEPS_PER_ROUND = 8
+STEPS_PER_CHECK = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -42,7 +42,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     progress = F.struct(F.max(change) - F.min(change), F.sum("mass"))
     with cached(hubs.spread(links).repartition(*hubs.salted_keys)) as placed_links:
         while True:
-            for _ in range(STEPS_PER_ROUND):
+            for _ in range(STEPS_PER_CHECK):
                 flows = placed_links.join(hubs.copy(masses).hint("shuffle_hash"), hubs.salted_keys)
                 masses = flows.groupBy(F.col("target").alias("source")).agg(
                     (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
@@ -57,8 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of undirected edges (`source`, `target`) with a member of its `component`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash, which shrinks the graph by a constant factor per round. Even a
-    single long chain takes only a logarithmic number of rounds.
+    neighbour with the least hash, which shrinks the graph by a constant factor per pass. Even a
+    single long chain takes only a logarithmic number of passes.
     """
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
     edges, size = materialize_and_measure(both_ways, F.count("*"))
@@ -86,7 +86,7 @@ def hops_from(seeds: DataFrame, members: DataFrame, node: str, group: Sequence[s
     """The fewest `hops` from any of `seeds` to each reachable node, where a shared group is a hop.
 
     The search alternates between nodes and groups, so the members of a group are never paired up.
-    Each round keeps only the memberships of nodes not yet reached.
+    Each pass keeps only the memberships of nodes not yet reached.
     """
     frontier = seeds.select(node).distinct()
     levels = [frontier.withColumn("hops", F.lit(0))]

@@ -66,30 +66,39 @@ def scan_in_order(
     order: Sequence[str],
     scans: Mapping[str, Scan],
     weight: str | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Add a column for each of `scans`, taken over each key's rows in ascending `order`.
 
-    No cut can separate identical rows. If there may be very many, name a `weight` column: under a
-    hot key, rows equal in all other columns then come back as one, with their weights summed.
+    No cut can separate identical rows. If there may be very many, name a `weight` column, and sum
+    no other: where needed, a hot key's rows that are equal in all other columns come back as one,
+    with their weights summed.
+
+    `rows` are also read for the sample and the carries, so pass a scan. Their number, or a close
+    upper bound, as `total` saves a further read.
     """
-    hot_keys = find_hot_keys(rows, keys, order)
+    hot_keys = find_hot_keys(rows, keys, order, total)
     if hot_keys.table is None:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
             {name: s.complete(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()}
         )
 
-    sliced, hot = _cut(rows, hot_keys, order, weight)
+    sliced, is_hot = _with_slice(rows, hot_keys, order), F.col("_is_hot")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     slice_id = F.struct(*keys, "_slice")
     # One row per slice of a hot key: bounded by MAX_SLICES, whatever the size of the table.
     carries = (
-        hot.groupBy(*keys, "_slice")
+        sliced.where(is_hot)
+        .groupBy(*keys, "_slice")
         .agg(*(s.summarise(s.value, F.struct(*order)).alias(name) for name, s in scans.items()))
         .withColumns({name: s.over(F.col(name), across) for name, s in scans.items()})
         .select(slice_id.alias("_slice_id"), F.struct(*scans).alias("_carry"))
     )
+    if weight and hot_keys.has_ties:
+        copies = sliced.where(is_hot).groupBy(sliced.drop(weight).columns)
+        sliced = sliced.where(~is_hot).unionByName(copies.agg(F.sum(weight).alias(weight)))
     return (
         sliced.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
         .join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
@@ -120,19 +129,12 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut(
-    rows: DataFrame, hot_keys: HotKeys, order: Sequence[str], weight: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """All rows with their `_slice`, and those of the hot keys alone."""
+def _with_slice(rows: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Add `_is_hot`, and `_slice`: how many of its key's cuts a row has reached."""
     marked = hot_keys.attach(rows, "_cuts").withColumn("_slice", F.lit(0))
-    hot = marked.where(F.col("_cuts").isNotNull())
-    # A binary search for the number of cuts at or before the row, one projection per halving.
+    # A binary search, with one projection per halving.
     for bit in reversed(range(hot_keys.most_slices.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        passed = F.try_element_at("_cuts", further) <= F.struct(*order)
-        hot = hot.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    hot = hot.drop("_cuts")
-    if weight:
-        identity = [name for name in hot.columns if name != weight]
-        hot = hot.groupBy(identity).agg(F.sum(weight).alias(weight))
-    return marked.where(F.col("_cuts").isNull()).drop("_cuts").unionByName(hot), hot
+        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
+        marked = marked.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return marked.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")

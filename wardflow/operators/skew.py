@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +31,14 @@ class HotKeys:
     """The values of `keys` that need more than one task.
 
     `table` has a row for each, so fewer than `MAX_SLICES`, with its number of `_slices` and the
-    `_cuts` between them. It is None if no key is hot.
+    `_cuts` between them. It is None if no key is hot. `has_ties` says that some cuts coincide,
+    because the rows at one position are too many for a slice.
     """
 
     keys: tuple[str, ...]
     table: DataFrame | None = None
     most_slices: int = 1
+    has_ties: bool = False
 
     def attach(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_slices` or `_cuts` to `rows`: null, except under a hot key."""
@@ -95,12 +96,13 @@ def find_hot_keys(
         .where(F.size("drawn") >= 2 * step)
         .select("_hot_key", cuts.alias("_cuts"))
         .withColumn("_slices", F.size("_cuts") + 1)
+        .withColumn("_tied", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
     )
     found = hot.toArrow()
     if not found.num_rows:
         return HotKeys(tuple(keys))
-    most_slices = pc.max(found["_slices"]).as_py()
-    return HotKeys(tuple(keys), spark.createDataFrame(found, hot.schema), most_slices)
+    most_slices, has_ties = max(found["_slices"].to_pylist()), any(found["_tied"].to_pylist())
+    return HotKeys(tuple(keys), spark.createDataFrame(found, hot.schema), most_slices, has_ties)
 
 
 def skew_join(

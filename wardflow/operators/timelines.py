@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros, period_of
@@ -16,19 +16,25 @@ VISIT_GAP = timedelta(hours=24)
 MICROS_PER_SECOND = 1_000_000
 
 
-def steps(events: DataFrame, label: str, scans: Mapping[str, Scan]) -> DataFrame:
+def steps(
+    events: DataFrame,
+    label: str,
+    scans: Mapping[str, Scan],
+    spelling: Callable[[str], Column] = F.col,
+) -> DataFrame:
     """The events that have a patient, a time and a `label`, scanned by time and then label.
 
     The columns are `patient_id`, `micros`, `label`, `copies` and the scans. A row stands for
-    `copies` identical steps in a row.
+    `copies` identical steps in a row. Labels are verbatim unless a `spelling` rewrites them.
     """
     rows = present(events, "patient_id", "event_datetime", label).select(
         "patient_id",
         epoch_micros("event_datetime").alias("micros"),
-        F.col(label).alias("label"),
+        spelling(label).alias("label"),
         F.lit(1).cast("long").alias("copies"),
     )
-    return scan_in_order(rows, ["patient_id"], ["micros", "label"], scans, weight="copies")
+    # Counting the unfiltered events reads only Parquet footers.
+    return scan_in_order(rows, ["patient_id"], ["micros", "label"], scans, "copies", events.count())
 
 
 def transitions(events: DataFrame, label: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Questions about named points of care: readmission, the funnel to discharge, and fresh tests."""
+"""Questions about named points of care: stays, readmission, fresh tests and the funnel."""
 
 from __future__ import annotations
 
@@ -13,24 +13,38 @@ from wardflow.operators.asof import asof_join
 from wardflow.operators.skew import find_hot_keys
 from wardflow.operators.staging import present
 from wardflow.session import small_frame
+from wardflow.sources.scratch import materialize
 
 READMISSION_SPAN = timedelta(days=30)
 FUNNEL_STAGES = ("Consult", "Admission", "Surgery", "Discharge")
 
 
+def inpatient_stays(events: DataFrame) -> DataFrame:
+    """Every admission with how it ended: `discharged`, `admitted_again` or still `open`.
+
+    A second admission before any discharge means that the log has lost one, so only discharged
+    stays get a length.
+    """
+    moments = _extract(events, ["Admission", "Discharge"])
+    discharged = F.col("match.event_name") == "Discharge"
+    left_at = F.when(discharged, F.col("match.event_datetime"))
+    outcome = F.when(discharged, "discharged").when(~discharged, "admitted_again").otherwise("open")
+    return _with_next(_only(moments, "Admission"), moments).select(
+        "patient_id",
+        F.col("event_datetime").alias("admission_time"),
+        outcome.alias("outcome"),
+        left_at.alias("discharge_time"),
+        hours_between("event_datetime", left_at).alias("stay_hours"),
+    )
+
+
 def readmission_rate(events: DataFrame, span: timedelta = READMISSION_SPAN) -> DataFrame:
     """Per month, the discharges that a later admission follows within `span`."""
-    discharges = asof_join(
-        _moments(events, "Discharge"),
-        _moments(events, "Admission"),
-        ["patient_id"],
-        "event_datetime",
-        direction="forward",
-        inclusive=False,
-    )
+    moments = _extract(events, ["Admission", "Discharge"])
     readmitted = F.col("match.event_datetime") - F.col("event_datetime") <= F.lit(span)
     return (
-        discharges.groupBy(month_of("event_datetime").alias("discharge_month"))
+        _with_next(_only(moments, "Discharge"), _only(moments, "Admission"))
+        .groupBy(month_of("event_datetime").alias("discharge_month"))
         .agg(F.count("*").alias("discharges"), F.count_if(readmitted).alias("readmitted"))
         .withColumn("rate", F.col("readmitted") / F.col("discharges"))
     )
@@ -38,13 +52,9 @@ def readmission_rate(events: DataFrame, span: timedelta = READMISSION_SPAN) -> D
 
 def last_test_before_surgery(events: DataFrame) -> DataFrame:
     """Every surgery with the patient's latest blood test up to then, if there is one."""
-    surgeries = asof_join(
-        _moments(events, "Surgery"),
-        _moments(events, "Blood test", keep=["resource"]),
-        ["patient_id"],
-        "event_datetime",
-    )
-    return surgeries.select(
+    moments = _extract(events, ["Surgery", "Blood test"], "resource")
+    surgeries, tests = _only(moments, "Surgery").drop("resource"), _only(moments, "Blood test")
+    return asof_join(surgeries, tests, ["patient_id"], "event_datetime").select(
         "patient_id",
         F.col("event_datetime").alias("surgery_time"),
         F.col("match.event_datetime").alias("test_time"),
@@ -55,9 +65,9 @@ def last_test_before_surgery(events: DataFrame) -> DataFrame:
 
 def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Per stage: the patients who reach it strictly after the one before, and their mean hours."""
-    time = F.col("event_datetime")
-    hot_patients = find_hot_keys(_moments(events, *stages[1:]), ["patient_id"])
-    first = _moments(events, stages[0]).groupBy("patient_id")
+    moments, time = _extract(events, stages), F.col("event_datetime")
+    hot_patients = find_hot_keys(moments, ["patient_id"])
+    first = _only(moments, stages[0]).groupBy("patient_id")
     reached = first.agg(F.min(time).alias("entered"), F.min(time).alias("reached"))
 
     # Rows without hours keep a stage in the result even if nobody reaches it.
@@ -66,7 +76,7 @@ def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFram
     for stage_no, action in enumerate(stages, start=1):
         if stage_no > 1:
             reached = (
-                hot_patients.join(_moments(events, action), reached)
+                hot_patients.join(_only(moments, action), reached)
                 .where(time > F.col("reached"))
                 .groupBy("patient_id", "entered")
                 .agg(F.min(time).alias("reached"))
@@ -80,6 +90,15 @@ def funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFram
     )
 
 
-def _moments(events: DataFrame, *actions: str, keep: Sequence[str] = ()) -> DataFrame:
+def _extract(events: DataFrame, actions: Sequence[str], *keep: str) -> DataFrame:
+    """The distinct moments of a few actions, stored so that the whole log is scanned just once."""
     rows = present(events, "patient_id", "event_datetime").where(F.col("event_name").isin(*actions))
-    return rows.select("patient_id", "event_datetime", *keep)
+    return materialize(rows.select("patient_id", "event_datetime", "event_name", *keep).distinct())
+
+
+def _only(moments: DataFrame, action: str) -> DataFrame:
+    return moments.where(F.col("event_name") == action).drop("event_name")
+
+
+def _with_next(moments: DataFrame, later: DataFrame) -> DataFrame:
+    return asof_join(moments, later, ["patient_id"], "event_datetime", "forward", inclusive=False)

@@ -54,7 +54,6 @@ def patient_moves(events: DataFrame) -> DataFrame:
         "after": following("label"),
         "micros_after": following("micros"),
     }
-    activities = events.withColumn("activity", plain_spelling("event_name"))
     gap, now, activity = micros_in(VISIT_GAP), F.col("micros"), F.col("label")
     before = F.when(now - F.col("micros_before") <= gap, F.col("before")).otherwise(START)
     after = F.when(F.col("micros_after") - now <= gap, F.col("after")).otherwise(END)
@@ -65,7 +64,7 @@ def patient_moves(events: DataFrame) -> DataFrame:
         F.when(after == END, _move(activity, after, F.lit(False))),
     )
     return (
-        steps(activities, "activity", scans)
+        steps(events, "event_name", scans, plain_spelling)
         .select("patient_id", F.inline(made))
         .where(F.col("source").isNotNull())
         .groupBy("patient_id", "source", "target")
@@ -131,7 +130,8 @@ def conformance(moves: DataFrame, model: DataFrame) -> DataFrame:
         count,
         F.when(F.col("relation").isNull(), count).alias("deviations"),
     )
-    due = replayed.select("patient_id", F.explode("alongside").alias("activity"), count.alias("due"))
+    opened = F.explode("alongside").alias("activity")
+    due = replayed.select("patient_id", opened, count.alias("due"))
     per_activity = (
         done.unionByName(due, allowMissingColumns=True)
         .fillna(0)

@@ -40,6 +40,11 @@ def frequent_action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.frequent_sequences(Dataset(spark, data_dir).events())
 
 
+def inpatient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admission with its discharge and length of stay, or why it has none."""
+    return milestones.inpatient_stays(Dataset(spark, data_dir).events())
+
+
 def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the share of discharges that a new admission follows within 30 days."""
     return milestones.readmission_rate(Dataset(spark, data_dir).events())

@@ -88,6 +88,21 @@ FREQUENT_SEQUENCES = f"""
     FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY pattern
 """
 
+INPATIENT_STAYS = f"""
+    SELECT admission.patient AS patient_id, admission.date_time AS admission_time, CASE
+        WHEN discharge.date_time <= coalesce(again, discharge.date_time) THEN 'discharged'
+        WHEN again IS NOT NULL THEN 'admitted_again'
+        ELSE 'open' END AS outcome,
+        CASE WHEN outcome = 'discharged' THEN discharge.date_time END AS discharge_time,
+        (epoch_us(discharge_time) - epoch_us(admission_time)) / 3.6e9 AS stay_hours
+    FROM (
+        SELECT *, lead(date_time) OVER (PARTITION BY patient ORDER BY date_time) AS again
+        FROM {_moments("Admission")}
+    ) admission
+    ASOF LEFT JOIN {_moments("Discharge")} discharge
+        ON admission.patient = discharge.patient AND admission.date_time < discharge.date_time
+"""
+
 READMISSION_RATE = f"""
     SELECT date_trunc('month', date_time)::DATE AS discharge_month, count(*) AS discharges,
            count(*) FILTER (came_back) AS readmitted, readmitted / discharges AS rate

@@ -28,13 +28,13 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Upsert each new load's patients into the stored mart, and return the mart."""
     mart = warehouse.mart(MART_TABLE)
     mart.declare(patient_summary(stage_events(loads)).schema)
-    applied = (mart.notes() or {}).get("loads", [])
+    notes = {"loads": [], "formats": [], **(mart.notes() or {})}
     for loaded_on, load in each_load(loads):
-        if loaded_on.isoformat() in applied:
+        if loaded_on.isoformat() in notes["loads"]:
             continue
-        applied = [*applied, loaded_on.isoformat()]
-        changes = patient_summary(stage_events(load))
-        patients = mart.publish(merge_summaries(mart.read().unionByName(changes)), loads=applied)
+        notes["loads"].append(loaded_on.isoformat())
+        changes = patient_summary(stage_events(load, formats=notes["formats"]))
+        patients = mart.publish(merge_summaries(mart.read().unionByName(changes)), **notes)
         log.info("Merged the load of %s into %s: %d patients", loaded_on, mart.name, patients)
     return mart.read()
 

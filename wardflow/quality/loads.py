@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import day_of
 from wardflow.functions.names import quoted
-from wardflow.operators.staging import stage_events
+from wardflow.operators.skew import prefilter
+from wardflow.operators.staging import EVENT_COLUMNS, stage_events
 from wardflow.session import small_frame
 
 LATE_AFTER_DAYS = 7
@@ -62,3 +63,38 @@ def load_quality(loads: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Da
         F.count_if(age_days > late_after_days).alias("late_rows"),
         F.max(F.when(age_days >= 0, time)).alias("newest_event"),
     )
+
+
+def load_overlap(history: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per load: how many rows are new events, and where the others had been seen before.
+
+    A mart that is merged load by load counts all of them, so this shows how much it overstates.
+    """
+    delivered = stage_events(loads, "loaded_on")
+    known = prefilter(history, delivered, EVENT_COLUMNS, loads.count())
+    # After the count an event has one row for each load that brought it, and one for the history.
+    deliveries, copies = Window.partitionBy(*EVENT_COLUMNS), F.col("count")
+    source = (
+        F.when(F.bool_or(F.col("loaded_on").isNull()).over(deliveries), "history")
+        .when(F.min("loaded_on").over(deliveries) < F.col("loaded_on"), "earlier_load")
+        .otherwise("this_load")
+    )
+
+    def rows_from(name: str, rows: Column) -> Column:
+        return F.sum(F.when(F.col("source") == name, rows).otherwise(0))
+
+    return (
+        delivered.unionByName(known, allowMissingColumns=True)
+        .groupBy(*EVENT_COLUMNS, "loaded_on")
+        .count()
+        .withColumn("source", source)
+        .where(F.col("loaded_on").isNotNull())
+        .groupBy("loaded_on")
+        .agg(
+            F.sum(copies).alias("rows_loaded"),
+            rows_from("this_load", F.lit(1)).alias("new_events"),
+            rows_from("this_load", copies - 1).alias("repeated_in_load"),
+            rows_from("earlier_load", copies).alias("in_earlier_load"),
+            rows_from("history", copies).alias("in_history"),
+        )
+    )

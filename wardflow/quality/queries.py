@@ -41,6 +41,12 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_quality(Dataset(spark, data_dir).loads())
 
 
+def load_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each load's rows are new, and how many had been delivered before."""
+    data = Dataset(spark, data_dir)
+    return loads.load_overlap(data.events(), data.loads())
+
+
 def action_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every action with the commonest spelling that it is a variant of."""
     return labels.spelling_variants(Dataset(spark, data_dir).events())
@@ -65,3 +71,13 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their events the messages of each day arrived."""
     return topic.delay_report(Dataset(spark, data_dir).messages())
+
+
+def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the payloads that the consumers can't read, day by day."""
+    return topic.dead_letter_report(Dataset(spark, data_dir).messages())
+
+
+def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that producers send, including those that the message schema ignores."""
+    return topic.key_drift(Dataset(spark, data_dir).messages())

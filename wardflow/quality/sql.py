@@ -104,6 +104,29 @@ LOAD_QUALITY = f"""
     FROM {LOADED_EVENTS} GROUP BY loaded_on
 """
 
+LOAD_OVERLAP = f"""
+    SELECT loaded_on, count(*) AS rows_loaded,
+           count(*) FILTER (NOT stored AND delivery = 1) AS new_events,
+           count(*) FILTER (NOT stored AND delivery > 1 AND load_rank = 1) AS repeated_in_load,
+           count(*) FILTER (NOT stored AND load_rank > 1) AS in_earlier_load,
+           count(*) FILTER (stored) AS in_history
+    FROM (
+        SELECT loaded_on, row_number() OVER event AS delivery, rank() OVER event AS load_rank,
+               EXISTS (
+                   SELECT 1 FROM {EVENTS} known
+                   WHERE known.patient_id IS NOT DISTINCT FROM loaded.patient_id
+                     AND known.event_name IS NOT DISTINCT FROM loaded.event_name
+                     AND known.resource IS NOT DISTINCT FROM loaded.resource
+                     AND known.event_datetime IS NOT DISTINCT FROM loaded.event_datetime
+               ) AS stored
+        FROM {LOADED_EVENTS} loaded
+        WINDOW event AS (
+            PARTITION BY patient_id, event_name, resource, event_datetime ORDER BY loaded_on
+        )
+    )
+    GROUP BY loaded_on
+"""
+
 SPELLING_VARIANTS = """
     SELECT action_name, events,
            first_value(action_name) OVER (PARTITION BY plain ORDER BY events DESC, action_name)
@@ -150,3 +173,26 @@ DELAY_BANDS = f"""
         ELSE 'later' END AS delay_band, count(*) AS messages
     FROM {MESSAGES} GROUP BY ALL
 """
+
+DEAD_LETTERS = rf"""
+    SELECT broker_time::DATE AS arrival_day, CASE
+        WHEN payload IS NULL THEN 'null'
+        WHEN decoded IS NULL THEN 'not_utf8'
+        WHEN decoded = '' THEN 'empty'
+        WHEN regexp_matches(decoded, '^\s*[{{]') THEN 'broken_object'
+        ELSE 'not_an_object' END AS fault,
+        count(*) AS messages, min(topic_partition) AS example_partition,
+        first(topic_offset ORDER BY topic_partition, topic_offset) AS example_offset
+    FROM {MESSAGES} WHERE NOT well_formed GROUP BY 1, 2
+"""
+
+MESSAGE_KEYS = f"""
+    SELECT message_key, count(*) AS messages, min(broker_time) AS first_seen,
+           max(broker_time) AS last_seen,
+           message_key IN ('patient', 'action', 'org:resource', 'DateTime', 'Patient') AS in_schema
+    FROM (
+        SELECT broker_time, unnest(list_distinct(json_keys(decoded))) AS message_key
+        FROM {MESSAGES} WHERE well_formed
+    )
+    GROUP BY message_key
+"""

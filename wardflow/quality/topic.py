@@ -1,4 +1,4 @@
-"""Audits of the event topic: what it lost, how late it is, and how it differs from the raw log."""
+"""Audits of the event topic: what it lost or garbled, how late it is, and what it carries."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import day_of
+from wardflow.functions.payloads import decode_payload
 from wardflow.functions.time_text import to_event_time
-from wardflow.operators.messages import message_events, parse_messages
+from wardflow.operators.messages import MESSAGE_FIELDS, message_events, parse_messages
 from wardflow.operators.ordered import previous, scan_in_order
 from wardflow.operators.staging import EVENT_COLUMNS
+from wardflow.sources.topic import POSITION
 
 # Each band with the longest delay that it takes in.
 DELAY_BANDS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
@@ -64,3 +66,46 @@ def delay_report(messages: DataFrame) -> DataFrame:
         band = band.when(delay <= F.lit(longest), name)
     by_band = delays.groupBy("arrival_day", band.otherwise("later").alias("delay_band"))
     return by_band.agg(F.count("*").alias("messages"))
+
+
+def dead_letter_report(messages: DataFrame) -> DataFrame:
+    """Per arrival day and fault: the payloads that aren't messages, and where to find one."""
+    text = decode_payload("payload")
+    fault = (
+        F.when(F.col("payload").isNull(), "null")
+        .when(text.isNull(), "not_utf8")
+        .when(text == "", "empty")
+        .when(text.rlike(r"\A\s*\{"), "broken_object")
+        .otherwise("not_an_object")
+    )
+    example = F.min(F.struct(*POSITION))
+    return (
+        parse_messages(messages, "action")
+        .where(~F.col("well_formed"))
+        .groupBy(day_of("broker_time").alias("arrival_day"), fault.alias("fault"))
+        .agg(
+            F.count("*").alias("messages"),
+            example["topic_partition"].alias("example_partition"),
+            example["topic_offset"].alias("example_offset"),
+        )
+    )
+
+
+def key_drift(messages: DataFrame) -> DataFrame:
+    """Every top-level key on the topic: how many messages have it, when, and if it is parsed.
+
+    The fixed schema drops other keys without a word, so a renamed field shows up only here.
+    """
+    keys = F.map_keys(F.from_json(decode_payload("payload"), "map<string, string>"))
+    return (
+        parse_messages(messages, "action")
+        .where("well_formed")
+        .select("broker_time", F.explode(F.array_distinct(keys)).alias("message_key"))
+        .groupBy("message_key")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
+        .withColumn("in_schema", F.col("message_key").isin(*MESSAGE_FIELDS.values()))
+    )

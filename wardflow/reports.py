@@ -1,4 +1,4 @@
-"""The analyses as scheduled jobs: each reads the warehouse and stores its result as a mart table."""
+"""The analyses as scheduled jobs: each reads the warehouse and stores a mart table."""
 
 from __future__ import annotations
 
@@ -33,6 +33,7 @@ FROM_EVENTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "contact_hops": contacts.contact_hops,
     "daily_activity": trends.daily_activity,
     "frequent_action_sequences": sequences.frequent_sequences,
+    "inpatient_stays": milestones.inpatient_stays,
     "last_test_before_surgery": milestones.last_test_before_surgery,
     "patient_latest_status": patients.latest_status,
     "patient_visits": timelines.visits,

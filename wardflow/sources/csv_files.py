@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.csv_text import MISSING_TOKENS, is_blank, null_if_missing
 from wardflow.functions.names import quoted
-from wardflow.operators.skew import skew_join
 from wardflow.session import small_frame
 
 # The header of the export. The spaces are part of the names.
@@ -72,17 +71,21 @@ def unpack_export(records: DataFrame, path: str) -> str:
 
     fair_share = total // spark.sparkContext.defaultParallelism
     per_file = min(max(fair_share, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE)
-    parts = records.withColumn("part", F.floor(F.col("record_no") / per_file))
-    is_header = F.col("record_no") == 0
-    own_headers = records.where(is_header & ~is_blank(F.col("record_text"))).drop("record_no")
-    headers = skew_join(
-        parts.select("file_id", "part").distinct(), own_headers, ["file_id"], "left"
-    ).fillna(usual_header, "record_text")
+    most_parts = total // per_file + 1
+    part = F.pmod(F.floor(F.col("record_no") / per_file), F.lit(most_parts))
+    is_header, text = F.col("record_no") == 0, F.col("record_text")
+    header = F.coalesce(F.max(F.when(is_header & ~is_blank(text), text)), F.lit(usual_header))
+    headers = (
+        records.groupBy("file_id")
+        .agg(header.alias("record_text"), F.collect_set(part).alias("part"))
+        .withColumn("part", F.explode("part"))
+    )
     (
-        parts.where(~is_header)
+        records.where(~is_header)
+        .withColumn("part", part)
         .unionByName(headers, allowMissingColumns=True)
         .withColumn("file", F.concat_ws("-", "file_id", "part"))
-        .repartition(max(total // per_file, 1), "file")
+        .repartition(2 * most_parts, "file")
         .sortWithinPartitions("file", F.asc_nulls_first("record_no"))
         .select("file", "record_text")
         .write.option("maxRecordsPerFile", 0)

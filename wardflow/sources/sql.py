@@ -116,7 +116,8 @@ MESSAGES = f"""(
     SELECT *, coalesce(nullif(patient, ''), nullif(patient_alt, '')) AS patient_id,
            {time_of("date_time_text")} AS event_datetime
     FROM (
-        SELECT topic_partition, topic_offset, broker_time, payload, body IS NOT NULL AS well_formed,
+        SELECT topic_partition, topic_offset, broker_time, payload, decoded,
+               body IS NOT NULL AS well_formed,
                {_message_field("patient")} AS patient,
                {_message_field("action")} AS action,
                {_message_field("org:resource")} AS resource,

@@ -48,13 +48,13 @@ class OverdueLabResults:
         """Consume the topic."""
         parsed = parse_messages(consumer.messages(), "action", "patient", "patient_alt")
         messages = parsed.select(*POSITION, "broker_time", message_patient(), "action")
-        consumer.run({"overdue_lab_results": messages.writeStream.foreachBatch(self._judge)})
+        consumer.run({"overdue_lab_results": messages.writeStream.foreachBatch(self._check)})
 
     def read(self) -> DataFrame:
         """All alerts."""
         return read_batches(self.alerts)
 
-    def _judge(self, batch: DataFrame, batch_id: int) -> None:
+    def _check(self, batch: DataFrame, batch_id: int) -> None:
         self.watch_list.declare(batch.schema)
         notes = self.watch_list.notes() or {}
         if notes.get("batch_id") == batch_id:

@@ -20,6 +20,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 5
@@ -66,7 +67,7 @@ class Consumer:
         """
         spark, settings = self.topic.spark, dict(settings or {})
         if is_local(spark):
-            # A checkpoint fixes the number of state stores, and 200 is far too many for one machine.
+            # A checkpoint fixes the number of state stores, and 200 is too many for one machine.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.every)}
         running: dict[str, StreamingQuery] = {}
