@@ -9,8 +9,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import find_hot_keys, skew_join
-from wardflow.sources.scratch import cached, materialize, materialize_and_measure
+from wardflow.operators.skew import find_hot_keys, skew_join, tasks_for
+from wardflow.sources.scratch import (
+    cached,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 
 STEPS_PER_CHECK = 8
 
@@ -21,9 +26,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     A node without outgoing edges spreads its score evenly, just as the random jump does. Both only
     scale the result, so the steps solve `mass = 1 + damping * inflow`, which needs no global sum,
     and the masses are normalised once at the end. The range of their change in one step bounds
-    every score's relative error, and the steps stop when it is within `tolerance`.
+    every score's relative error, and the steps stop when it is within `tolerance`. Weights must be
+    positive.
     """
-    edges, size = materialize_and_measure(edges, F.count("*"))
+    edges, size = materialize_and_count(edges)
     ends = F.array(
         F.struct("source", "weight"),
         F.struct(F.col("target").alias("source"), F.lit(0).alias("weight")),
@@ -40,7 +46,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     masses = nodes.select("source", F.lit(1 / (1 - damping)).alias("mass"))
     change = F.col("mass") - F.col("old_mass")
     progress = F.struct(F.max(change) - F.min(change), F.sum("mass"))
-    with cached(hubs.spread(links).repartition(*hubs.salted_keys)) as placed_links:
+    # The links are shuffled once. From then on only masses move.
+    tasks = tasks_for(edges.sparkSession, size)
+    with cached(hubs.spread(links).repartition(tasks, *hubs.salted_keys)) as placed_links:
         while True:
             for _ in range(STEPS_PER_CHECK):
                 flows = placed_links.join(hubs.copy(masses).hint("shuffle_hash"), hubs.salted_keys)
@@ -61,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     single long chain takes only a logarithmic number of passes.
     """
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
-    edges, size = materialize_and_measure(both_ways, F.count("*"))
+    edges, size = materialize_and_count(both_ways)
     merges: list[DataFrame] = []
     while size or not merges:
         least = F.least(_priority("source", len(merges)), _priority("target", len(merges)))
@@ -72,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = skew_join(edges, merge.toDF(end, f"merged_{end}"), [end], total=size)
         contracted = edges.select("merged_source", "merged_target").toDF("source", "target")
         remaining = contracted.where(F.col("source") != F.col("target")).distinct()
-        edges, size = materialize_and_measure(remaining, F.count("*"))
+        edges, size = materialize_and_count(remaining)
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -90,7 +98,7 @@ def hops_from(seeds: DataFrame, members: DataFrame, node: str, group: Sequence[s
     """
     frontier = seeds.select(node).distinct()
     levels = [frontier.withColumn("hops", F.lit(0))]
-    waiting, size = materialize_and_measure(members.select(node, *group).distinct(), F.count("*"))
+    waiting, size = materialize_and_count(members.select(node, *group).distinct())
     hot_nodes = find_hot_keys(waiting, [node], total=size)
     hot_groups = find_hot_keys(waiting, group, total=size)
     for hops in count():

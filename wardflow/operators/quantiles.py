@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.ordered import scan_in_order, total_before
 from wardflow.operators.skew import skew_join
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, materialize_and_count
 
 
 def exact_quantiles(
@@ -20,11 +20,12 @@ def exact_quantiles(
     Spark's `percentile` gathers all of a group's values in one buffer. Here the distinct values are
     ranked across tasks instead. Keys and values must not be null.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    ranked = scan_in_order(
-        skew_join(counts, sizes, keys), keys, [value], {"_rank": total_before("_copies")}
+    counts, total = materialize_and_count(
+        rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     )
+    sizes = materialize(counts.groupBy(*keys).agg(F.sum("_copies").alias("_size")))
+    sized = skew_join(counts, sizes, keys, total=total)
+    ranked = scan_in_order(sized, keys, [value], {"_rank": total_before("_copies")}, total=total)
 
     def value_at(rank: Column) -> Column:
         covers = (F.col("_rank") <= rank) & (rank < F.col("_rank") + F.col("_copies"))

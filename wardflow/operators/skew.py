@@ -81,7 +81,8 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     total = rows.count() if total is None else total
-    slice_rows = max(total / _slice_budget(spark), min_slice_rows(spark))
+    budget = min(SLICES_PER_TASK * _most_tasks(spark), MAX_SLICES)
+    slice_rows = max(total / budget, min_slice_rows(spark))
     if total < 2 * slice_rows:
         return HotKeys(tuple(keys))
 
@@ -130,7 +131,7 @@ def prefilter(rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows
     """
     if probe_rows > MAX_BROADCAST_HASHES:
         return rows
-    hashes = F.broadcast(probe.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    hashes = F.broadcast(probe.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
@@ -139,14 +140,18 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _slices() -> Column:
-    return F.coalesce("_slices", F.lit(1))
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions to give `rows` where Spark won't merge small ones by itself."""
+    return min(rows // min_slice_rows(spark) + 1, _most_tasks(spark))
 
 
-def _slice_budget(spark: SparkSession) -> int:
+def _most_tasks(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_TASK * tasks, MAX_SLICES)
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def _slices() -> Column:
+    return F.coalesce("_slices", F.lit(1))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import month_of
 from wardflow.functions.names import quoted
 from wardflow.operators.skew import prefilter
 from wardflow.operators.staging import EVENT_COLUMNS, stage_events
-from wardflow.plans.loads import each_load
 from wardflow.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "event_history"
@@ -43,11 +41,19 @@ class EventHistory:
         return self.table.replace_partitions(_laid_out(stage_events(loads, "loaded_on")), _LAYOUT)
 
     def merge(self, loads: DataFrame) -> None:
-        """Load by load, insert once each event that the history doesn't hold yet."""
-        for loaded_on, load in each_load(loads):
-            fresh = self._unseen(stage_events(load), loaded_on)
-            fresh = _laid_out(fresh.withColumn("loaded_on", F.lit(loaded_on)))
-            count = self.table.replace_partitions(fresh, _LAYOUT)
+        """Load by load, insert once each event that the history doesn't hold yet.
+
+        A load is compared only with the stored months that it has events in.
+        """
+        delivered = _laid_out(stage_events(loads, "loaded_on"))
+        extents = delivered.groupBy("loaded_on").agg(F.count("*"), F.collect_set("event_month"))
+        for loaded_on, size, months in sorted(extents.collect()):
+            is_own, month = F.col("loaded_on").eqNullSafe(F.lit(loaded_on)), F.col("event_month")
+            stored = self.table.read().where(~is_own & (month.isin(months) | month.isNull()))
+            load = delivered.where(is_own)
+            fresh = _unseen(load, prefilter(stored, load, EVENT_COLUMNS, size))
+            dated = _laid_out(fresh.withColumn("loaded_on", F.lit(loaded_on)))
+            count = self.table.replace_partitions(dated, _LAYOUT)
             log.info("The load of %s brought %d new events", loaded_on, count)
 
     def added_events(self) -> DataFrame:
@@ -64,26 +70,6 @@ class EventHistory:
             F.count("*").alias("rows_after"),
         )
 
-    def _unseen(self, events: DataFrame, loaded_on: date) -> DataFrame:
-        """The distinct `events` that no other load has stored.
-
-        Only the months that the load touches are read. Grouping rather than joining treats nulls
-        as equal and folds copies before the shuffle.
-        """
-        rows_by_month = dict(events.groupBy(month_of("event_datetime")).count().collect())
-        stored = self.table.read().where(
-            _among(F.col("event_month"), set(rows_by_month))
-            & ~F.col("loaded_on").eqNullSafe(F.lit(loaded_on))
-        )
-        stored = prefilter(stored, events, EVENT_COLUMNS, sum(rows_by_month.values()))
-        return (
-            stored.select(*EVENT_COLUMNS, F.lit(True).alias("known"))
-            .unionByName(events.withColumn("known", F.lit(False)))
-            .groupBy(*EVENT_COLUMNS)
-            .agg(F.bool_or("known").alias("known"))
-            .where(~F.col("known"))
-        )
-
 
 def store_distinct_events(warehouse: Warehouse, log_rows: DataFrame) -> DataFrame:
     """Store each distinct row once, with its number of `copies`, and return the stored table."""
@@ -99,6 +85,15 @@ def _laid_out(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, month, "loaded_on")
 
 
-def _among(value: Column, days: set[date | None]) -> Column:
-    listed = value.isin(sorted(days - {None}))
-    return listed | value.isNull() if None in days else listed
+def _unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct `events` that `stored` lacks.
+
+    Unlike an anti-join, grouping folds the copies of an event before the shuffle.
+    """
+    return (
+        stored.select(*EVENT_COLUMNS, F.lit(True).alias("known"))
+        .union(events.select(*EVENT_COLUMNS, F.lit(False)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.bool_or("known").alias("known"))
+        .where(~F.col("known"))
+    )

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.session import is_local
 from wardflow.sources.files import Folder
@@ -61,6 +62,11 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows in the same pass."""
+    return materialize_and_measure(rows, F.count("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Lost parts are recomputed from their lineage."""

@@ -238,7 +238,7 @@ class Snapshot(Relation):
             empty.create()
             self._register(empty.path, columns)
 
-    def publish(self, rows: DataFrame, **notes: Any) -> int:
+    def publish(self, rows: DataFrame, /, **notes: Any) -> int:
         """Put `rows`, which may derive from the current version, in service. Returns the count."""
         current = self._serve_newest()
         version = current["version"] + 1 if current else 0
