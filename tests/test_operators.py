@@ -78,6 +78,14 @@ def test_scans_carry_across_the_slices_of_hot_keys(spark):
     assert Counter(rows_of(scanned)) == Counter(expected)
 
 
+def test_scan_copes_with_as_many_slices_as_a_large_cluster_gets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SLICES_PER_TASK", skew.MAX_SLICES)
+    rows = spark.range(4 * skew.MAX_SLICES).withColumn("key", F.lit("hot"))
+    assert skew.find_hot_keys(rows, ["key"], ["id"]).most_slices == skew.MAX_SLICES
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"before": ordered.previous("id")})
+    assert scanned.where("NOT before <=> id - 1").collect() == [(0, "hot", None)]
+
+
 def test_copies_under_a_hot_key_are_folded_and_can_be_expanded(spark):
     rows = [("hot", 1, 1)] * 300 + [("hot", 2, 1), ("cold", 1, 1)]
     frame = small_frame(spark, rows, "key string, place long, copies long")

@@ -131,10 +131,14 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 def _with_slice(rows: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add `_is_hot`, and `_slice`: how many of its key's cuts a row has reached."""
-    marked = hot_keys.attach(rows, "_cuts").withColumn("_slice", F.lit(0))
+    start = {"_is_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
+    marked = hot_keys.attach(rows, "_cuts").withColumns(start)
     # A binary search, with one projection per halving.
     for bit in reversed(range(hot_keys.most_slices.bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= F.struct(*order)
         marked = marked.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return marked.withColumn("_is_hot", F.col("_cuts").isNotNull()).drop("_cuts")
+    # The generator hides the search from optimizer rules that trace a join key back to its source,
+    # whose work would triple with every halving.
+    found = F.explode_outer(F.array("_slice")).alias("_slice")
+    return marked.select(*rows.columns, "_is_hot", found)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # No key is cut into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 5_000
 
 # All hot keys together get at most this many slices, which bounds the sample and the broadcasts.
 MAX_SLICES = 20_000
