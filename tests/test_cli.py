@@ -67,6 +67,9 @@ def test_stream_commands(spark, export, layers, tmp_path):
     assert main(["consume", "action-counts", *warehouse, *consumer]) == 0
     counts = spark.table(f"{mart}.live_action_counts")
     assert dict(counts.collect()) == {LONG_ACTION: 1, "Unknown": 1}
+    assert main(["audit-topic", *warehouse, *topic]) == 0
+    ignored = spark.table(f"{mart}.mart_message_key_drift").where("NOT in_schema")
+    assert [row.message_key for row in ignored.collect()] == ["note"]
 
 
 def test_console_shows_whole_cells(spark, export, tmp_path):

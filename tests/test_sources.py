@@ -113,6 +113,15 @@ def test_snapshot_survives_a_failed_publish(spark, warehouse):
     assert spark.table(snapshot.name).collect() == [(2, 4)]
 
 
+def test_half_written_table_is_not_read(spark, warehouse):
+    table = warehouse.raw("numbers")
+    table.replace(numbers(spark, 1))
+    table.drop()
+    Path(table.location, "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="no finished write"):
+        table.read()
+
+
 def test_tables_outlive_the_catalog(spark, warehouse):
     day = date(2025, 1, 8)
     warehouse.raw("by_day").replace_partition(numbers(spark, 1), "day", day)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, TICK, messages_frame, payload
 from wardflow.session import small_frame
+from wardflow.sources.files import Folder
 from wardflow.sources.topic import FolderTopic
 from wardflow.sources.warehouse import Snapshot, Table
 from wardflow.streaming import alerts, counts, landing, windows
@@ -194,6 +195,22 @@ def test_upserts_are_idempotent_through_compactions(spark, warehouse, merge, exp
     assert sink.changes.count() == 8
 
 
+def test_compaction_recovers_from_a_stop_before_the_catalog_is_told(spark, warehouse, monkeypatch):
+    sink = UpsertSink(warehouse, "totals", ["key"], {"n": "sum(n)"}, compact_every=1)
+    rows, write_json = small_frame(spark, [("k", 1)], "key string, n long"), Folder.write_json
+
+    def write_and_die(*args):
+        write_json(*args)
+        raise RuntimeError("made-up crash")
+
+    sink.upsert(rows, 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(Folder, "write_json", write_and_die)
+        sink.upsert(rows, 1)
+    sink.upsert(rows, 1)
+    assert sink.read().collect() == [("k", 2)]
+
+
 def test_new_checkpoint_cannot_write_over_stored_batches(spark, warehouse):
     table = warehouse.raw("batches")
     for batch_id in (0, 1):

@@ -18,6 +18,7 @@ from wardflow.plans import elt, incremental_mart, loads, transfer
 from wardflow.plans.event_history import EventHistory
 from wardflow.session import build_session
 from wardflow.sources.database import DatabaseTable
+from wardflow.sources.scratch import materialize
 from wardflow.sources.topic import FolderTopic, KafkaTopic, Topic
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import alerts, counts, landing, producer, windows
@@ -147,6 +148,14 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         reports.store_report(_warehouse(spark, args), name)
 
 
+def _audit_topic(spark: SparkSession, args: Namespace) -> None:
+    """Audit the topic's retained messages and store the findings as mart tables."""
+    # The audits read their input several times, and a live topic would change in between.
+    messages = materialize(_topic(spark, args).read())
+    for name in reports.TOPIC_AUDITS:
+        reports.store_topic_audit(_warehouse(spark, args), name, messages)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the events before a day, and store its predictions from that day on."""
     reports.store_prediction(_warehouse(spark, args), args.name, args.first_day)
@@ -276,6 +285,7 @@ def _parser() -> ArgumentParser:
     report.add_argument(
         "names", nargs="+", choices=reports.REPORTS, metavar="NAME", help="%(choices)s"
     )
+    command("audit-topic", _audit_topic, _warehouse_options, _topic_options)
     predict = command("predict", _predict, _warehouse_options)
     predict.add_argument("name", choices=reports.PREDICTIONS)
     predict.add_argument("first_day", type=date.fromisoformat, help="first day to predict")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.clock import day_of, hours_between
 from wardflow.models.backoff import BackoffModel
 from wardflow.models.evaluation import area_under_curve, mean_absolute_error, report_score
-from wardflow.operators.timelines import visits
+from wardflow.operators.timelines import visit_openings
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def visit_features(events: DataFrame) -> DataFrame:
     days_away = hours_between(F.lag("visit_end").over(in_order), "visit_start") / 24
     band = F.least(F.floor(F.log2(days_away)), F.lit(_LONGEST_ABSENCE_BAND))
     time_to_return = F.lead("visit_start").over(in_order) - F.col("visit_end")
-    return visits(events).select(
+    return visit_openings(events).select(
         "patient_id",
         "visit_start",
         "visit_end",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros, period_of
@@ -66,33 +66,42 @@ def summarise_transitions(moves: DataFrame) -> DataFrame:
 
 
 def visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Cut each patient's timed events into visits wherever more than `gap` passes without one.
+    """Cut each patient's timed events into visits wherever more than `gap` passes without one."""
+    return _by_visit(events, gap, F.count("*").alias("events"), "event_name").agg(
+        *_visit_bounds(),
+        F.sum("events").alias("events"),
+        F.count_distinct("event_name").alias("distinct_actions"),
+    )
+
+
+def visit_openings(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """The same visits with their `first_action`: the least of those logged at their start."""
+    opening = F.struct("event_datetime", F.col("event_name").isNull(), "event_name")
+    return _by_visit(events, gap, F.min(opening).alias("opening")).agg(
+        *_visit_bounds(), F.min("opening")["event_name"].alias("first_action")
+    )
+
+
+def _by_visit(events: DataFrame, gap: timedelta, measure: Column, *apart: str) -> GroupedData:
+    """Pieces of visits, with their `start`, `end` and `measure`, grouped by patient and `visit_no`.
 
     No visit can end inside a period as long as the gap. Events are therefore first combined per
-    period and action, and the window sees those pieces only, however many events a patient has.
+    period and value of `apart`. The window sees only those pieces, however many events an id has.
     """
     pieces = (
         present(events, "patient_id", "event_datetime")
-        .groupBy("patient_id", period_of("event_datetime", gap), "event_name")
-        .agg(
-            F.min("event_datetime").alias("start"),
-            F.max("event_datetime").alias("end"),
-            F.count("*").alias("events"),
-        )
+        .groupBy("patient_id", period_of("event_datetime", gap), *apart)
+        .agg(F.min("event_datetime").alias("start"), F.max("event_datetime").alias("end"), measure)
     )
-    in_order = Window.partitionBy("patient_id").orderBy("start", "event_name")
+    in_order = Window.partitionBy("patient_id").orderBy("start", *apart)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") - reached <= F.lit(gap), 0).otherwise(1)
-    opening_order = F.struct("start", F.col("event_name").isNull(), "event_name")
     return (
         pieces.withColumn("opens", opens)
         .withColumn("visit_no", F.sum("opens").over(in_order))
         .groupBy("patient_id", "visit_no")
-        .agg(
-            F.min("start").alias("visit_start"),
-            F.max("end").alias("visit_end"),
-            F.sum("events").alias("events"),
-            F.count_distinct("event_name").alias("distinct_actions"),
-            F.min_by("event_name", opening_order).alias("first_action"),
-        )
     )
+
+
+def _visit_bounds() -> list[Column]:
+    return [F.min("start").alias("visit_start"), F.max("end").alias("visit_end")]

@@ -122,6 +122,7 @@ def conformance(moves: DataFrame, model: DataFrame) -> DataFrame:
     branches that were opened and never taken. `fitness` is 1 without either, and falls toward 0.
     """
     count = F.col("moves")
+    # A discovered model has at most 1 / log_share arcs.
     arcs = F.broadcast(model.select("source", "target", "relation", "alongside"))
     replayed = moves.join(arcs, ["source", "target"], "left")
     done = replayed.select(

@@ -12,7 +12,7 @@ from wardflow.sources.warehouse import Warehouse
 
 def patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's visits: runs of events with no gap of more than a day."""
-    return timelines.visits(Dataset(spark, data_dir).events()).drop("first_action")
+    return timelines.visits(Dataset(spark, data_dir).events())
 
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

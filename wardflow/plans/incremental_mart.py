@@ -28,7 +28,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Upsert each new load's patients into the stored mart, and return the mart."""
     mart = warehouse.mart(MART_TABLE)
     mart.declare(patient_summary(stage_events(loads)).schema)
-    notes = {"loads": [], "formats": [], **(mart.notes() or {})}
+    notes = {"loads": [], "formats": [], **mart.notes()}
     for loaded_on, load in each_load(loads):
         if loaded_on.isoformat() in notes["loads"]:
             continue
@@ -74,7 +74,7 @@ class MartHistory:
         versions = self.current.read().withColumn("valid_to", F.lit(None).cast("date"))
         if applied := self._applied():
             # A stopped run may have closed versions for a load that it never published.
-            published = F.col("valid_to") <= date.fromisoformat(applied[-1])
+            published = F.col("valid_to").isin([date.fromisoformat(day) for day in applied])
             versions = versions.unionByName(self.closed.read().where(published))
         return versions.select("patient_id", "valid_from", "valid_to", *SUMMARY_MERGE)
 
@@ -85,7 +85,7 @@ class MartHistory:
         return valid.drop("valid_from", "valid_to")
 
     def _applied(self) -> list[str]:
-        return (self.current.notes() or {}).get("loads", [])
+        return self.current.notes().get("loads", [])
 
 
 def _changes(load: DataFrame, loaded_on: date | None) -> DataFrame:

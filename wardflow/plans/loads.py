@@ -56,7 +56,7 @@ def refresh_strictly(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
         except UnreadableTimes as error:
             log.warning("Load of %s is not published: %s", loaded_on, error)
             published = False
-        mart = warehouse.mart(MART_TABLE).notes() or {}
+        mart = warehouse.mart(MART_TABLE).notes()
         in_service = date.fromisoformat(mart["loaded_on"]) if "loaded_on" in mart else None
         counts = (landed.rows_loaded, landed.unreadable_times)
         report.append((loaded_on, *counts, published, in_service, mart.get("rows")))

@@ -14,7 +14,7 @@ from wardflow.network import contacts, handovers
 from wardflow.operators import timelines
 from wardflow.pathways import flow, milestones, process_model, sequences, variants
 from wardflow.plans.elt import MART_TABLE, read_staging
-from wardflow.quality import labels
+from wardflow.quality import labels, topic
 from wardflow.sources.warehouse import Snapshot, Warehouse
 
 FROM_MART: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -63,6 +63,13 @@ PREDICTIONS: dict[str, Callable[[Warehouse, DataFrame, date], DataFrame]] = {
     "predict_visit_length": visits.predict_visit_length,
 }
 
+TOPIC_AUDITS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "dead_letter_report": topic.dead_letter_report,
+    "message_key_drift": topic.key_drift,
+    "topic_delay_report": topic.delay_report,
+    "topic_offset_gaps": topic.offset_gaps,
+}
+
 REPORTS = sorted([*FROM_MART, *FROM_EVENTS, *LEARNED])
 
 log = logging.getLogger(__name__)
@@ -85,6 +92,11 @@ def store_prediction(warehouse: Warehouse, name: str, first_day: date) -> Snapsh
     return _publish(warehouse, name, predictions)
 
 
+def store_topic_audit(warehouse: Warehouse, name: str, messages: DataFrame) -> Snapshot:
+    """Run one of `TOPIC_AUDITS` on a topic's retained messages and publish it as `mart_<name>`."""
+    return _publish(warehouse, name, TOPIC_AUDITS[name](messages))
+
+
 def _publish(warehouse: Warehouse, name: str, result: DataFrame) -> Snapshot:
     table = warehouse.mart(f"mart_{name}")
     rows = table.publish(result)

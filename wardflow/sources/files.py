@@ -18,6 +18,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, whatever the working directory."""
+        return self._fs.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._fs.mkdirs(self._root)

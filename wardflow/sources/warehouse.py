@@ -25,6 +25,7 @@ from wardflow.sources.scratch import run_folder
 
 DEFAULT_SCHEMA = "public"
 _MANIFEST = "_published.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -106,17 +107,23 @@ class Relation:
         return self.spark.table(self.name)
 
     def _create_schema(self) -> None:
-        location = sql_string(f"{self.warehouse.root}/{self.schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {location}")
-
-    def _register(self, location: str, columns: StructType, partitions: Sequence[str] = ()) -> None:
+        location = self._location_sql(f"{self.warehouse.root}/{self.schema}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} {location}")
+
+    def _register(
+        self, path: str, columns: StructType | None = None, partitions: Sequence[str] = ()
+    ) -> None:
+        """Point the name at a Parquet folder. Without `columns`, the layout is read from it."""
+        layout = f"({columns.toNullable().toDDL()}) USING parquet" if columns else "USING parquet"
+        if partitions:
+            layout += f" PARTITIONED BY ({', '.join(map(quoted, partitions))})"
         self._create_schema()
-        layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toNullable().toDDL()}) USING parquet"
-            f" {layout} LOCATION {sql_string(location)}"
-        )
+        self.spark.sql(f"CREATE TABLE {self.name} {layout} {self._location_sql(path)}")
+
+    def _location_sql(self, path: str) -> str:
+        # The catalog would resolve a relative path against its own folder, unlike the writers.
+        return f"LOCATION {sql_string(Folder(self.spark, path).absolute())}"
 
 
 class View(Relation):
@@ -134,10 +141,11 @@ class Table(Relation):
     def read(self) -> DataFrame:
         """All rows and columns. Files left by an earlier session are registered again."""
         if not self.is_registered():
-            self._create_schema()
-            self.spark.catalog.createTable(self.name, self.location, "parquet")
-            if Folder(self.spark, self.location).names("*=*"):
-                self.spark.catalog.recoverPartitions(self.name)
+            partitioned = bool(Folder(self.spark, self.location).names("*=*"))
+            if not (partitioned or self.is_written()):
+                raise FileNotFoundError(f"{self.name} has no finished write in {self.location}")
+            self._register(self.location)
+            self._refresh(partitioned)
         return super().read()
 
     def is_written(self) -> bool:
@@ -157,22 +165,25 @@ class Table(Relation):
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> int:
         """Replace the table's rows and columns."""
-        written = _write(rows, self.location, "overwrite", partitions)
+        written = _write(rows, self.location, partitions)
         self._register(self.location, rows.schema, partitions)
-        self._refresh(partitions)
+        self._refresh(bool(partitions))
         return written
 
-    def append(self, rows: DataFrame, partitions: Sequence[str] = ()) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if it is missing. Columns are matched by name."""
-        if self.is_written() and dict(self.read().dtypes) != dict(rows.dtypes):
-            raise ValueError(f"{self.name} has columns {self.read().dtypes}, not {rows.dtypes}")
-        written = _write(rows, self.location, "append", partitions)
-        self._announce(rows.schema, partitions)
-        return written
+        if not (self.is_registered() or self.is_written()):
+            return self.replace(rows)
+        stored = self.read()
+        if dict(stored.dtypes) != dict(rows.dtypes):
+            raise ValueError(f"{self.name} has columns {stored.dtypes}, not {rows.dtypes}")
+        rows, observation = counted(rows.select(*map(quoted, stored.columns)))
+        rows.write.insertInto(self.name)
+        return observation.get["rows"]
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Replace the partitions that `rows` fall in, leaving all others untouched."""
-        written = _write(rows, self.location, "overwrite", partitions, scope="dynamic")
+        written = _write(rows, self.location, partitions, scope="dynamic")
         self._announce(rows.schema, partitions)
         return written
 
@@ -181,7 +192,7 @@ class Table(Relation):
 
         No other partition is listed, so the cost doesn't grow with the age of the table.
         """
-        written = _write(rows, f"{self.location}/{column}={value}", "overwrite")
+        written = _write(rows, f"{self.location}/{column}={value}")
         if self.is_registered():
             partition = f"PARTITION ({quoted(column)} = '{value}')"
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
@@ -193,10 +204,10 @@ class Table(Relation):
     def _announce(self, columns: StructType, partitions: Sequence[str]) -> None:
         if not self.is_registered():
             self._register(self.location, columns, partitions)
-        self._refresh(partitions)
+        self._refresh(bool(partitions))
 
-    def _refresh(self, partitions: Sequence[str]) -> None:
-        if partitions:
+    def _refresh(self, partitioned: bool) -> None:
+        if partitioned:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -219,31 +230,37 @@ class Snapshot(Relation):
     loads the rows include, so that rows and notes change together or not at all.
     """
 
-    _served: int | None = None
-
-    def notes(self) -> dict[str, Any] | None:
-        """The notes of the version in service, with its size as `rows`. None if there is none."""
-        manifest = self._serve_newest()
-        return manifest and manifest["notes"]
+    def notes(self) -> dict[str, Any]:
+        """The notes of the version in service, with its size as `rows`. Empty if there is none."""
+        newest = self._newest()
+        return newest["notes"] if newest else {}
 
     def read(self) -> DataFrame:
         """The version in service. The frame stays valid while one more version is published."""
-        self._serve_newest()
-        return super().read()
+        newest = self._newest()
+        if not newest:
+            return super().read()
+        reader = self.spark.read.schema(StructType.fromJson(newest["columns"]))
+        return reader.parquet(self._folder(newest["version"]).path)
 
     def declare(self, columns: StructType) -> None:
-        """Make the name resolve, as an empty table if nothing has been published yet."""
-        if not self._serve_newest() and not self.is_registered():
+        """Point the catalog at the version in service or, before the first, at an empty table."""
+        if newest := self._newest():
+            self._serve(newest)
+        elif not self.is_registered():
             empty = Folder(self.spark, f"{self.location}/empty")
             empty.create()
             self._register(empty.path, columns)
 
     def publish(self, rows: DataFrame, /, **notes: Any) -> int:
         """Put `rows`, which may derive from the current version, in service. Returns the count."""
-        current = self._serve_newest()
-        version = current["version"] + 1 if current else 0
+        version = 0
+        if newest := self._newest():
+            # A stopped run may have left the catalog pointing at the folder about to be reused.
+            self._serve(newest)
+            version = newest["version"] + 1
         folder = self._folder(version)
-        written = _write(rows, folder.path, "overwrite")
+        written = _write(rows, folder.path)
         manifest = {
             "version": version,
             "columns": rows.schema.toNullable().jsonValue(),
@@ -256,30 +273,27 @@ class Snapshot(Relation):
     def _folder(self, version: int) -> Folder:
         return Folder(self.spark, f"{self.location}/{('even', 'odd')[version % 2]}")
 
-    def _serve_newest(self) -> dict[str, Any] | None:
+    def _newest(self) -> dict[str, Any] | None:
         manifests = filter(None, (self._folder(side).read_json(_MANIFEST) for side in (0, 1)))
-        newest = max(manifests, key=lambda manifest: manifest["version"], default=None)
-        if newest and newest["version"] != self._served:
-            self._serve(newest)
-        return newest
+        return max(manifests, key=lambda manifest: manifest["version"], default=None)
 
     def _serve(self, manifest: dict[str, Any]) -> None:
-        location = self._folder(manifest["version"]).path
+        path = self._folder(manifest["version"]).path
         columns = StructType.fromJson(manifest["columns"])
         if self.is_registered() and super().read().schema.simpleString() == columns.simpleString():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(location)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET {self._location_sql(path)}")
         else:
-            self._register(location, columns)
-        self._served = manifest["version"]
+            self._register(path, columns)
 
 
 def _write(
-    rows: DataFrame, path: str, mode: str, partitions: Sequence[str] = (), scope: str = "static"
+    rows: DataFrame, path: str, partitions: Sequence[str] = (), scope: str = "static"
 ) -> int:
+    """Overwrite a whole folder or, if `scope` is dynamic, the partitions that get rows."""
     if partitions:
         # One file per small partition, and as many tasks as it needs for a large one.
         rows = rows.hint("rebalance", *partitions)
     rows, observation = counted(rows)
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partitions).parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", scope).option(_MARK_SUCCESS, True)
+    writer.partitionBy(*partitions).parquet(path, mode="overwrite")
     return observation.get["rows"]

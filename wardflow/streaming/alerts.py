@@ -56,7 +56,7 @@ class OverdueLabResults:
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
         self.watch_list.declare(batch.schema)
-        notes = self.watch_list.notes() or {}
+        notes = self.watch_list.notes()
         if notes.get("batch_id") == batch_id:
             return
         with cached(batch):

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from wardflow.functions.names import quoted
 from wardflow.sources.files import Folder
@@ -70,7 +71,8 @@ class UpsertSink:
         self.changes.replace_partition(stamped, "slot", slot)
         self._publish_view()
         if (batch_id + 1) % self.compact_every == 0:
-            self.base.publish(self.view.spark.sql(self._merged("max(batch_id) AS batch_id")))
+            self.base.declare(self._stored_columns())
+            self.base.publish(self.base.spark.sql(self._merged("max(batch_id) AS batch_id")))
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
@@ -79,11 +81,15 @@ class UpsertSink:
 
     def _publish_view(self) -> None:
         if not self.view.is_registered():
-            self.base.declare(self.changes.read().drop("slot").schema)
+            self.base.declare(self._stored_columns())
             self.view.publish(self._merged())
 
+    def _stored_columns(self) -> StructType:
+        return self.changes.read().drop("slot").schema
+
     def _merged(self, *further: str) -> str:
-        stored = self.changes.read().drop("slot").columns
+        """SQL that folds the base with the changes it lacks, plus any `further` aggregates."""
+        stored = self._stored_columns().names
         values = [
             f"{self.merge.get(name, f'max_by({quoted(name)}, batch_id)')} AS {quoted(name)}"
             for name in stored
