@@ -14,7 +14,7 @@ from wardflow.session import small_frame
 from wardflow.sources.files import Folder
 from wardflow.sources.topic import FolderTopic
 from wardflow.sources.warehouse import Snapshot, Table
-from wardflow.streaming import alerts, counts, landing, windows
+from wardflow.streaming import alerts, counts, landing, producer, windows
 from wardflow.streaming.consumer import Consumer
 from wardflow.streaming.sinks import UpsertSink, append_batch, read_batches
 
@@ -92,6 +92,20 @@ def test_consumer_follows_the_topic_until_stopped(spark, warehouse, feed):
     assert not runner.is_alive()
 
 
+def test_replay_delivers_a_large_archive_in_more_periods_and_in_order(spark, monkeypatch):
+    monkeypatch.setattr(producer, "MESSAGES_PER_PERIOD", 10)
+    arrivals = [NOON - 9_000 * DAY, *(NOON + hour * HOUR for hour in range(119))]
+    delivered = []
+
+    def look(consumer):
+        delivered.append(sorted(row.broker_time for row in consumer.topic.read().collect()))
+
+    producer.replay(messages_frame(spark, [(when, b"") for when in reversed(arrivals)]), look)
+    assert len(delivered) == 12
+    assert all(so_far == arrivals[: len(so_far)] for so_far in delivered)
+    assert delivered[-1] == arrivals
+
+
 def test_latest_skips_the_backlog_at_the_first_start_only(warehouse, feed):
     job = counts.ActionCounts(warehouse)
     feed.send((NOON + DAY, payload(action="backlog")))

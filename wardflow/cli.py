@@ -130,6 +130,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every record of a CSV export as a JSON message."""
     producer.publish_csv(args.csv, _topic(spark, args))
+    log.info("Published %s", args.csv)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:

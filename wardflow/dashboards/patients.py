@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import day_of, hours_between, month_of
@@ -22,20 +22,42 @@ def visit_overview(mart: DataFrame) -> DataFrame:
 
 
 def census(mart: DataFrame) -> DataFrame:
-    """Patients between their first and last day, on each day when that number can change."""
-    ends = [
-        F.struct(day_of(time).alias("census_day"), F.lit(is_start).alias("is_start"))
-        for time, is_start in (("first_event_datetime", True), ("last_event_datetime", False))
-    ]
+    """Patients between their first and last day, on each day when that number can change.
+
+    It is a running total of starts and ends. Patients are carried into every further year that
+    they stay, so each year can be totalled by itself.
+    """
+
+    def change(day: Column, kind: str) -> Column:
+        return F.struct(day.alias("census_day"), F.lit(kind).alias("kind"))
+
+    first, last = F.col("first_day"), F.col("last_day")
+    later_years = F.array_remove(F.sequence(F.year(first), F.year(last)), F.year(first))
+    new_years = F.transform(later_years, lambda year: F.make_date(year, F.lit(1), F.lit(1)))
+    changes = F.concat(
+        F.array(change(first, "started"), change(last, "ended")),
+        F.transform(new_years, lambda day: change(day, "carried")),
+    )
     days = (
         present(mart, "patient_id", "first_event_datetime")
-        .select(F.inline(F.array(*ends)))
+        .groupBy(
+            day_of("first_event_datetime").alias("first_day"),
+            day_of("last_event_datetime").alias("last_day"),
+        )
+        .count()
+        .select("count", F.inline(changes))
         .groupBy("census_day")
-        .agg(F.count_if("is_start").alias("started"), F.count_if(~F.col("is_start")).alias("ended"))
+        .pivot("kind", ["carried", "started", "ended"])
+        .sum("count")
+        .fillna(0)
+    )
+    year_so_far = Window.partitionBy(F.year("census_day")).orderBy("census_day")
+    staying = F.sum(F.col("carried") + F.col("started") - F.col("ended")).over(year_so_far)
+    return (
+        days.withColumn("in_care", staying + F.col("ended"))
+        .where(F.col("started") + F.col("ended") > 0)
+        .drop("carried")
     )
-    # The window sees one row per calendar day, however many patients there are.
-    staying = F.sum(F.col("started") - F.col("ended")).over(Window.orderBy("census_day"))
-    return days.withColumn("in_care", staying + F.col("ended"))
 
 
 def treatment_spans(mart: DataFrame) -> DataFrame:

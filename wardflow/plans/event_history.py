@@ -38,7 +38,9 @@ class EventHistory:
 
     def backfill(self, loads: DataFrame) -> int:
         """Add every row of `loads`, repeats included, under its event month. Returns the count."""
-        return self.table.replace_partitions(_laid_out(stage_events(loads, "loaded_on")), _LAYOUT)
+        added = self.table.replace_partitions(_laid_out(stage_events(loads, "loaded_on")), _LAYOUT)
+        log.info("Filed %d rows into %s", added, self.table.name)
+        return added
 
     def merge(self, loads: DataFrame) -> None:
         """Load by load, insert once each event that the history doesn't hold yet.

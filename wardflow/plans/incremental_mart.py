@@ -31,6 +31,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     notes = {"loads": [], "formats": [], **mart.notes()}
     for loaded_on, load in each_load(loads):
         if loaded_on.isoformat() in notes["loads"]:
+            log.info("The load of %s is in %s already", loaded_on, mart.name)
             continue
         notes["loads"].append(loaded_on.isoformat())
         changes = patient_summary(stage_events(load, formats=notes["formats"]))
@@ -64,10 +65,11 @@ class MartHistory:
             versions, changes = self.current.read(), _changes(load, loaded_on)
             changed = versions["patient_id"].eqNullSafe(changes["patient_id"])
             superseded = versions.join(changes, changed, "left_semi")
-            self.closed.replace_partition(superseded, "valid_to", loaded_on)
+            closed = self.closed.replace_partition(superseded, "valid_to", loaded_on)
             newest = F.max("valid_from").alias("valid_from")
             merged = merge_summaries(versions.unionByName(changes), newest)
             self.current.publish(merged, loads=applied)
+            log.info("The load of %s closed %d versions", day, closed)
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is the next version's `valid_from`, or null for the current."""

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import to_clock
@@ -115,6 +115,20 @@ class FolderTopic:
         """Add messages that keep their position and arrival time. Returns their folder."""
         return self._write(messages.select(*MESSAGE_COLUMNS), self._next_segment())
 
+    def deliver_in_order(self, messages: DataFrame, period: Column) -> Iterator[str]:
+        """Like `deliver`, but one segment per iteration, by ascending integer `period`.
+
+        All periods are written in a single pass up front, out of the consumers' sight.
+        """
+        incoming = _incoming_name()
+        by_period = messages.select(*MESSAGE_COLUMNS, period.alias("period"))
+        by_period.write.partitionBy("period").parquet(f"{self.path}/{incoming}")
+        periods = _numbers(Folder(self.spark, f"{self.path}/{incoming}"), "period")
+        if not periods:
+            yield self.deliver(messages)
+        for number in sorted(periods):
+            yield self._reveal(f"{incoming}/period={number}", self._next_segment())
+
     def read(self) -> DataFrame:
         """All retained messages."""
         return self.spark.read.schema(_SEGMENT_DDL).parquet(self.path).drop("segment")
@@ -137,15 +151,26 @@ class FolderTopic:
         return messages.where(F.col("segment") > marker["skip_through"]).drop("segment")
 
     def _last_segment(self) -> int:
-        names = Folder(self.spark, self.path).names("segment=*")
-        return max((int(name.removeprefix("segment=")) for name in names), default=-1)
+        return max(_numbers(Folder(self.spark, self.path), "segment"), default=-1)
 
     def _next_segment(self) -> int:
         # The clock keeps the numbers rising even after every segment has expired.
         return max(self._last_segment() + 1, time.time_ns() // 1_000_000)
 
     def _write(self, messages: DataFrame, segment: int) -> str:
-        incoming = f"_incoming-{uuid.uuid4().hex}"
+        incoming = _incoming_name()
         messages.write.parquet(f"{self.path}/{incoming}")
+        return self._reveal(incoming, segment)
+
+    def _reveal(self, incoming: str, segment: int) -> str:
         Folder(self.spark, self.path).rename(incoming, f"segment={segment}")
         return f"{self.path}/segment={segment}"
+
+
+def _incoming_name() -> str:
+    # Spark's readers skip names that start with an underscore.
+    return f"_incoming-{uuid.uuid4().hex}"
+
+
+def _numbers(folder: Folder, column: str) -> list[int]:
+    return [int(name.removeprefix(f"{column}=")) for name in folder.names(f"{column}=*")]

@@ -239,6 +239,8 @@ class Snapshot(Relation):
         """The version in service. The frame stays valid while one more version is published."""
         newest = self._newest()
         if not newest:
+            if not self.is_registered():
+                raise FileNotFoundError(f"{self.name} has no published version in {self.location}")
             return super().read()
         reader = self.spark.read.schema(StructType.fromJson(newest["columns"]))
         return reader.parquet(self._folder(newest["version"]).path)

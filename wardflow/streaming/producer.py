@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import epoch_micros, from_epoch_micros, month_of
+from wardflow.functions.clock import epoch_micros
 from wardflow.operators.messages import to_payloads
 from wardflow.sources.csv_files import read_csv_records
 from wardflow.sources.scratch import working_folder
 from wardflow.sources.topic import FolderTopic, Topic
 from wardflow.streaming.consumer import Consumer
 
-REPLAY_PERIODS = 3
+MIN_PERIODS = 3
+MESSAGES_PER_PERIOD = 500_000_000
 
 
 def publish_csv(csv_path: str, topic: Topic) -> None:
@@ -31,34 +32,31 @@ def scratch_consumer(spark: SparkSession) -> tuple[FolderTopic, Consumer]:
 
 
 def replay(
-    spark: SparkSession, periods: Iterable[DataFrame], job: Callable[[Consumer], None]
+    archive: DataFrame, job: Callable[[Consumer], None], period: Column | None = None
 ) -> Consumer:
     """Backfill a streaming job from archived messages, and return its consumer.
 
-    The job drains one period before the next is delivered, resuming from its checkpoint each time.
-    It so meets the messages in order of arrival, which the files of an archive don't promise.
+    The job drains one `period` before the next is delivered, resuming from its checkpoint each
+    time. It so meets the messages in order of arrival, which the files of an archive don't promise.
     """
-    topic, consumer = scratch_consumer(spark)
-    for messages in periods:
-        topic.deliver(messages)
+    topic, consumer = scratch_consumer(archive.sparkSession)
+    for _ in topic.deliver_in_order(archive, even_periods(archive) if period is None else period):
         job(consumer)
     return consumer
 
 
-def even_periods(archive: DataFrame, periods: int = REPLAY_PERIODS) -> list[DataFrame]:
-    """The archive cut by arrival time into about equally large, consecutive parts."""
-    if periods == 1:
-        return [archive]
-    arrival = F.col("broker_time")
-    fractions = [part / periods for part in range(1, periods)]
-    cuts = archive.agg(F.percentile_approx(epoch_micros(arrival), fractions, 100)).first()[0]
-    before = [arrival < from_epoch_micros(F.lit(cut)) for cut in sorted(set(cuts or []))]
-    bounds = pairwise([F.lit(False), *before, F.lit(True)])
-    return [archive.where(~earlier & so_far) for earlier, so_far in bounds]
+def even_periods(archive: DataFrame, at_least: int = MIN_PERIODS) -> Column:
+    """Number equally long spans of arrival time, as many as keeps micro-batches manageable."""
+    arrival = epoch_micros("broker_time")
+    # Percentiles keep a few stray arrival times from stretching the periods.
+    extent = archive.agg(F.count("*"), F.percentile_approx(arrival, [0.02, 0.98], 200))
+    messages, bounds = extent.first()
+    periods = max(at_least, math.ceil(messages / MESSAGES_PER_PERIOD))
+    start, end = bounds or (0, 0)
+    period = F.floor((arrival - start) / (end - start + 1) * periods)
+    return F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1))
 
 
-def monthly_periods(archive: DataFrame) -> list[DataFrame]:
-    """The archive cut into its calendar months of arrival."""
-    month = month_of("broker_time")
-    months = sorted(archive.select(month).distinct().collect())
-    return [archive.where(month == first_day) for (first_day,) in months] or [archive]
+def monthly_periods() -> Column:
+    """Number the calendar months of arrival."""
+    return F.year("broker_time") * 12 + F.month("broker_time")

@@ -14,13 +14,7 @@ from wardflow.sources.topic import POSITION
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import alerts, counts, landing, windows
 from wardflow.streaming.consumer import StreamJob
-from wardflow.streaming.producer import (
-    even_periods,
-    monthly_periods,
-    publish_csv,
-    replay,
-    scratch_consumer,
-)
+from wardflow.streaming.producer import monthly_periods, publish_csv, replay, scratch_consumer
 
 
 def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +65,7 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts per action at the end of each month of arrivals."""
     job = counts.MonthlySnapshots(Warehouse.scratch(spark))
-    replay(spark, monthly_periods(Dataset(spark, data_dir).messages()), job.run)
+    replay(Dataset(spark, data_dir).messages(), job.run, monthly_periods())
     return job.read()
 
 
@@ -105,7 +99,7 @@ def stream_resource_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the stream has closed, and those still open at its end."""
     job = windows.LiveVisits(Warehouse.scratch(spark))
-    consumer = replay(spark, even_periods(Dataset(spark, data_dir).messages()), job.run)
+    consumer = replay(Dataset(spark, data_dir).messages(), job.run)
     return job.read_with_open(consumer)
 
 
@@ -115,5 +109,5 @@ def stream_overdue_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    replay(spark, even_periods(Dataset(spark, data_dir).messages()), job.run)
+    replay(Dataset(spark, data_dir).messages(), job.run)
     return job.read()

@@ -139,6 +139,8 @@ class LiveVisits:
         """All visits as of the last finished micro-batch. The open ones come from its state."""
         spark, checkpoint = self.closed.spark, consumer.query_checkpoint(self._QUERY)
         last_batch = max(map(int, Folder(spark, f"{checkpoint}/commits").names("[0-9]*")))
+        # Reading state needs the session's stream manager, which is started on first use.
+        _ = spark.streams
         state = spark.read.format("statestore").option("batchId", last_batch).load(checkpoint)
         closed = self.closed.read().where(F.col("batch_id") <= last_batch).drop("batch_id")
         return closed.unionByName(_as_visits(state.select("value.*")))
