@@ -9,7 +9,7 @@ import pytest
 
 from tests.samples import write_odd_tables, write_tables
 from wardflow.operators.skew import MIN_SLICE_ROWS_SETTING
-from wardflow.session import build_session, default_settings
+from wardflow.session import build_session, session_settings
 from wardflow.sources.database import DatabaseTable
 from wardflow.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def database(spark):
 def as_if_large(spark):
     """Take the paths meant for large tables: nothing is broadcast, and hot keys are cut up."""
     settings = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, settings):
+    with session_settings(spark, settings):
         yield
 
 

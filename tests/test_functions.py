@@ -12,7 +12,7 @@ from wardflow.functions import clock, csv_text, names
 from wardflow.functions.labels import plain_spelling
 from wardflow.functions.time_text import to_event_time
 from wardflow.operators import messages
-from wardflow.session import default_settings, small_frame
+from wardflow.session import session_settings, small_frame
 
 READABLE = {
     "2025-01-17 09:40:05": datetime(2025, 1, 17, 9, 40, 5),
@@ -54,7 +54,7 @@ def evaluate(spark, column, values, kind="string"):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_time_text_is_read_by_one_rule(spark, ansi):
-    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         times = evaluate(spark, to_event_time("value"), [*READABLE, *UNREADABLE])
     assert dict(zip([*READABLE, *UNREADABLE], times)) == READABLE | dict.fromkeys(UNREADABLE)
 

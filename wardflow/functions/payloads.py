@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,28 +24,31 @@ def decode_payload(payload: Column | str) -> Column:
     return F.try_validate_utf8(payload)
 
 
-def _text_fields(names: Sequence[str]) -> ArrayType:
-    return ArrayType(StructType([StructField(name, StringType()) for name in names]))
-
-
 def parse_payload(payload: Column | str, fields: Mapping[str, str]) -> Column:
     """An array holding the payload's object, or nothing if it isn't one whole JSON object.
 
     `fields` maps the name of each struct field to its JSON key, which is matched exactly. Values
     that aren't strings give their JSON text.
     """
-    # from_json ignores whatever follows the first value. Putting the payload in a list with an end
-    # marker behind it makes trailing text an error, at no second parse.
-    listed = F.concat(F.lit("["), decode_payload(payload), F.lit(f',{{"{_END_KEY}":""}}]'))
-    schema = _text_fields([*fields.values(), _END_KEY])
-    parsed = F.from_json(listed, schema, {"allowSingleQuotes": "false"})
-    renamed = parsed.cast(_text_fields([*fields, _END_KEY]))
-    whole = F.filter(
-        F.array(renamed),
-        lambda items: (
-            (F.size(items) == 2)
-            & F.get(items, 0).isNotNull()
-            & F.get(items, 1)[_END_KEY].isNotNull()
-        ),
+    # from_json ignores whatever follows the first value, and reads on past some errors. So the
+    # payload goes into a list with an end marker behind it, which makes trailing text an error, and
+    # the list into an object, where Spark can flag any error. It is still parsed only once.
+    ending = f',{{"{_END_KEY}":""}}]}}'
+    wrapped = F.concat(F.lit('{"items":['), decode_payload(payload), F.lit(ending))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(wrapped, _wrapper(fields.values()), options).cast(_wrapper(fields))
+    return F.transform(
+        F.filter(F.array(parsed), _is_whole),
+        lambda wrapper: wrapper["items"][0].dropFields(quoted(_END_KEY)),
     )
-    return F.transform(whole, lambda items: items[0].dropFields(quoted(_END_KEY)))
+
+
+def _wrapper(names: Iterable[str]) -> StructType:
+    item = StructType([StructField(name, StringType()) for name in (*names, _END_KEY)])
+    return StructType([StructField("items", ArrayType(item)), StructField("flawed", StringType())])
+
+
+def _is_whole(wrapper: Column) -> Column:
+    items = wrapper["items"]
+    is_marked = (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
+    return wrapper["flawed"].isNull() & is_marked & F.get(items, 0).isNotNull()

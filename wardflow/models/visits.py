@@ -52,13 +52,14 @@ def predict_visit_length(warehouse: Warehouse, events: DataFrame, cutoff: date)
     """Predict at arrival the hours of each visit that starts on or after `cutoff`.
 
     Training takes the visits that were known to be over by then, which is a day after their end.
-    The estimate is a median, as that minimises the absolute error.
+    The estimate is a median, as that minimises the absolute error. Taken over whole minutes, it is
+    exact and needs only a counter for each length that occurs.
     """
     cases = materialize(visit_features(events))
     model = BackoffModel.fit(
         cases.where(day_of("visit_end") < cutoff - timedelta(days=1)),
         list(LENGTH_MIN_CASES),
-        F.percentile_approx("actual_hours", 0.5),
+        F.median(F.bround(F.col("actual_hours") * 60)) / 60,
         warehouse.mart(f"mart_{LENGTH_MODEL}_model"),
     )
     scored = model.look_up(cases.where(day_of("visit_start") >= cutoff)).withColumns(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import HotKeys, find_hot_keys, min_slice_rows
+from wardflow.operators.skew import MAX_SLICES, HotKeys, find_hot_keys, min_slice_rows
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,8 @@ def expand_copies(rows: DataFrame, weight: str, index: str) -> DataFrame:
 
     Very heavy rows are dealt out to tasks in blocks first. `rows` are read twice.
     """
-    block, count = min_slice_rows(rows.sparkSession), F.col(weight)
+    count = F.col(weight)
+    block = F.greatest(F.ceil(count / MAX_SLICES), F.lit(min_slice_rows(rows.sparkSession)))
     light = rows.where(count <= block).withColumn("_first", F.lit(0))
     heavy = (
         rows.where(count > block)

@@ -23,6 +23,8 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 _UNEVEN_RECORD = "_uneven_record"
 _EXPORT_OPTIONS = {"header": True, "recursiveFileLookup": True}
+# Without the last option, Spark takes a NUL in a quoted field for an escape and drops it.
+_STANDARD_QUOTING = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv_lines(
@@ -45,7 +47,7 @@ def read_csv_records(
     padded and long ones cut. A record's start can't be found from the middle of a file, so each
     file is one task: pass `multiLine=False` for huge files without quoted line breaks.
     """
-    reader = spark.read.options(**{**_EXPORT_OPTIONS, "multiLine": True, "escape": '"', **options})
+    reader = spark.read.options(**{**_EXPORT_OPTIONS, **_STANDARD_QUOTING, **options})
     names = reader.csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in [*names, _UNEVEN_RECORD]])
     rows = reader.csv(path, schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)

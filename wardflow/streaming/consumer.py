@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardflow.session import default_settings, is_local
+from wardflow.session import is_local, session_settings, unset_among
 from wardflow.sources.topic import Start, Topic
 
 # State that grows with patients or messages belongs on disk, with only its changes checkpointed.
@@ -23,6 +23,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 5
 
 log = logging.getLogger(__name__)
@@ -59,20 +60,25 @@ class Consumer:
         return f"{self.checkpoint}/{name}"
 
     def run(
-        self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None
+        self,
+        writers: Mapping[str, DataStreamWriter],
+        defaults: Mapping[str, str] | None = None,
+        most_stores: int | None = None,
     ) -> None:
         """Run the named queries side by side. If one fails, all stop and its error is raised.
 
-        `settings` apply where the session has none of its own.
+        `defaults` are settings that apply where the session has none. Each shuffle partition gets
+        a state store, which commits on every micro-batch, so a job with little state limits their
+        number to `most_stores`.
         """
-        spark, settings = self.topic.spark, dict(settings or {})
-        if is_local(spark):
-            # A checkpoint fixes the number of state stores, and 200 is too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        spark = self.topic.spark
+        stores = _shuffle_partitions(spark)
+        settings = unset_among(spark, defaults or {})
+        settings[_PARTITIONS_SETTING] = str(min(stores, most_stores or stores))
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval(self.every)}
         running: dict[str, StreamingQuery] = {}
         try:
-            with default_settings(spark, settings):
+            with session_settings(spark, settings):
                 for name, writer in writers.items():
                     writer.option("checkpointLocation", self.query_checkpoint(name))
                     running[name] = writer.trigger(**trigger).start()
@@ -92,6 +98,13 @@ class StreamJob(Protocol):
         """The job's stored result."""
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number, except that Spark's default of 200 is too many for one machine."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
 def _await(queries: Mapping[str, StreamingQuery]) -> None:
     last_reported = dict.fromkeys(queries, -1)
     while last_reported:

@@ -18,6 +18,9 @@ from wardflow.sources.warehouse import Snapshot, Warehouse
 from wardflow.streaming.consumer import LARGE_STATE, Consumer
 from wardflow.streaming.sinks import UpsertSink, complete_output
 
+# Every task parses and counts its own messages. Only one row per task and action reaches the state.
+COUNT_STORES = 4
+
 
 class ActionCounts:
     """Messages per action, emitted whole after every micro-batch."""
@@ -41,7 +44,7 @@ def print_action_counts(consumer: Consumer) -> None:
 
 def _count_actions(consumer: Consumer, table: Snapshot | None) -> None:
     counts = action_counts(parse_messages(consumer.messages(), "action"))
-    consumer.run({"action_counts": complete_output(counts, table)})
+    consumer.run({"action_counts": complete_output(counts, table)}, most_stores=COUNT_STORES)
 
 
 class ActionPatients:
@@ -58,7 +61,8 @@ class ActionPatients:
             F.count("*").alias("count"),
             F.hll_sketch_estimate(distinct_sketch("patient_id")).alias("approx_patients"),
         )
-        consumer.run({"action_patients": complete_output(counts, self.table)})
+        writer = complete_output(counts, self.table)
+        consumer.run({"action_patients": writer}, most_stores=COUNT_STORES)
 
     def read(self) -> DataFrame:
         """The latest counts and estimates."""
@@ -81,7 +85,7 @@ class MonthlySnapshots:
             month_of("broker_time").alias("month"), fill_missing("action").alias("action")
         )
         writer = by_month.count().writeStream.outputMode("complete").foreachBatch(self._store)
-        consumer.run({"monthly_snapshots": writer})
+        consumer.run({"monthly_snapshots": writer}, most_stores=COUNT_STORES)
 
     def read(self) -> DataFrame:
         """All snapshots."""
