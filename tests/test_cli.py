@@ -58,6 +58,15 @@ def test_batch_commands(spark, export, layers, database, tmp_path):
     assert database.count() == 2
 
 
+def test_checked_landing_commands(spark, odd_dir, layers):
+    mart, warehouse = layers
+    raw = mart.removesuffix("mart") + "raw"
+    assert main(["land-uploads", f"{odd_dir}/treatment_uploads.parquet", *warehouse]) == 0
+    assert spark.table(f"{raw}.refused_uploads").count() == 4
+    assert main(["quarantine", f"{odd_dir}/treatment_csv.parquet", *warehouse]) == 0
+    assert spark.table(f"{raw}.quarantined_records").count() == 6
+
+
 def test_stream_commands(spark, export, layers, tmp_path):
     mart, warehouse = layers
     topic = ["--topic-folder", str(tmp_path / "topic")]

@@ -14,8 +14,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import reports
-from wardflow.plans import elt, incremental_mart, loads, transfer
+from wardflow.plans import elt, incremental_mart, loads, transfer, uploads
 from wardflow.plans.event_history import EventHistory
+from wardflow.quality.export import quarantine_records
 from wardflow.session import build_session
 from wardflow.sources.database import DatabaseTable
 from wardflow.sources.scratch import materialize
@@ -110,6 +111,16 @@ def _apply_loads(spark: SparkSession, args: Namespace) -> None:
         (history.merge if args.mode == "merge-events" else history.backfill)(rows)
 
 
+def _land_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Store the rows of all loadable uploads as one raw table, and list the refused files."""
+    uploads.land_uploads(_warehouse(spark, args), spark.read.parquet(args.uploads))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Land the sound records of an archived export as the raw table, and set the rest aside."""
+    quarantine_records(_warehouse(spark, args), spark.read.parquet(args.records))
+
+
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a database table with the four log columns of a CSV export."""
     transfer.load_csv_to_database(args.csv, _database(spark, args), infer_schema=args.infer_types)
@@ -267,6 +278,10 @@ def _parser() -> ArgumentParser:
     later = command("apply-loads", _apply_loads, _warehouse_options)
     later.add_argument("mode", choices=LOAD_MODES)
     later.add_argument("loads", help="Parquet table of loads")
+    sent_in = command("land-uploads", _land_uploads, _warehouse_options)
+    sent_in.add_argument("uploads", help="Parquet table of uploaded files")
+    checked = command("quarantine", _quarantine, _warehouse_options)
+    checked.add_argument("records", help="Parquet table of export records")
 
     command("load-database", _load_database, _csv_options, _database_options, _inference_options)
     copy = command("copy-mart", _copy_mart, _warehouse_options, _database_options)

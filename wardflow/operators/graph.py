@@ -46,7 +46,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     masses = nodes.select("source", F.lit(1 / (1 - damping)).alias("mass"))
     change = F.col("mass") - F.col("old_mass")
     progress = F.struct(F.max(change) - F.min(change), F.sum("mass"))
-    # The links are shuffled once. From then on only masses move.
+    # A large graph's links are shuffled once. From then on only masses move.
     tasks = tasks_for(edges.sparkSession, size)
     with cached(hubs.spread(links).repartition(tasks, *hubs.salted_keys)) as placed_links:
         while True:

@@ -71,7 +71,7 @@ def unpack_export(records: DataFrame, path: str) -> str:
         small_frame(spark, [(usual_header,)], "header string").write.text(path)
         return path
 
-    fair_share = total // spark.sparkContext.defaultParallelism
+    fair_share = total // (2 * spark.sparkContext.defaultParallelism)
     per_file = min(max(fair_share, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE)
     most_parts = total // per_file + 1
     part = F.pmod(F.floor(F.col("record_no") / per_file), F.lit(most_parts))
@@ -87,7 +87,7 @@ def unpack_export(records: DataFrame, path: str) -> str:
         .withColumn("part", part)
         .unionByName(headers, allowMissingColumns=True)
         .withColumn("file", F.concat_ws("-", "file_id", "part"))
-        .repartition(2 * most_parts, "file")
+        .repartition(most_parts, "file")
         .sortWithinPartitions("file", F.asc_nulls_first("record_no"))
         .select("file", "record_text")
         .write.option("maxRecordsPerFile", 0)
