@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # JDBC passes times through the JVM's zone, where a change of clocks would shift some of them.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
+    "spark.executorEnv.TZ": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads, micro-batches and graph passes repeat the same plans, and so share compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
