@@ -91,7 +91,7 @@ def find_hot_keys(
     cuts = F.filter(F.sort_array("drawn"), lambda _, index: (index > 0) & (index % step == 0))
     hot = (
         rows.select(F.struct(*keys).alias("_hot_key"), position.alias("position"))
-        .sample(step / slice_rows, seed=0)
+        .sample(fraction=step / slice_rows, seed=0)
         .groupBy("_hot_key")
         .agg(F.collect_list("position").alias("drawn"))
         .where(F.size("drawn") >= 2 * step)
