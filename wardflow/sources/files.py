@@ -26,13 +26,6 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._fs.mkdirs(self._root)
 
-    def create_until_exit(self) -> None:
-        """Make a folder that doesn't exist yet, and have it removed when the application ends."""
-        if self._fs.exists(self._root):
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._root)
-
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob."""
         found = self._fs.globStatus(self._child(pattern)) or []
@@ -66,3 +59,19 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here and now, and goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._fs.exists(self._root):
+            raise FileExistsError(path)
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder early, with all that was written to it."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -7,15 +7,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import is_local
-from wardflow.sources.files import Folder
+from wardflow.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -39,9 +42,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 def working_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
-    folder = Folder(spark, run_folder(spark, "work"))
-    folder.create_until_exit()
-    return folder.path
+    return TemporaryFolder(spark, run_folder(spark, "work")).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,9 +51,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike `DataFrame.checkpoint`, this leaves Spark with the table's true size, from which it
     decides what to broadcast, and lets later steps read only the columns they need.
     """
-    path = f"{working_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, run_folder(spark, "work"))
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of frames that `materialize` returned, once nothing will read them again.
+
+    Any other frame is left alone.
+    """
+    for rows in stored:
+        if folder := _materialized.pop(rows, None):
+            folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
