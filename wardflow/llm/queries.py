@@ -6,18 +6,32 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.bpe import ByteBpe
+from wardflow.llm.embeddings import EmbeddingDeduplicator
 from wardflow.llm.language import identify_language, train_language_model
+from wardflow.llm.licenses import LicenseScanner
 from wardflow.llm.mixing import Mixer, rotating_weights
 from wardflow.llm.quality import score_quality, train_quality_model
 from wardflow.llm.sharding import Sharder
 from wardflow.llm.simhash import simhash_groups
 from wardflow.llm.text import hex_digits, utf8
+from wardflow.llm.urls import Rule, judge_urls, seed_labels, train_url_model
 from wardflow.sources.scratch import working_folder
 
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
 ID_BYTES = 8
 
@@ -52,12 +66,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", "predicted")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by `URL_RULES` or else by trees that learn from seed labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, train_url_model(seed_labels(pages, URL_RULES)))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the least id in its group of near-duplicates."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the least id in its group."""
+    return EmbeddingDeduplicator().groups(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when the sources weigh 1, 2, 3, 1, ... by name."""
     docs = read_table(spark, data_dir, "documents")
@@ -65,6 +90,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document declares, and where."""
+    return LicenseScanner().scan(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of the ids and of what they decode to."""
+    return tokens_with_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to 24 shuffled shards, and list what the files hold."""
     docs = read_table(spark, data_dir, "documents")
@@ -81,6 +116,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every row by `RANKS_FILE` in `tokenizer_dir`, by default `$TOKENIZER_DIR`."""
+    tokenizer = ByteBpe.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("trip")).select(
+        "doc_id",
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.token_ids",
+    )
+
+
 def _fold(folds: int) -> Column:
     """A document's fold by its id. A null id is in fold 0."""
     return F.crc32(utf8(F.col("doc_id").cast("string"))) % folds
