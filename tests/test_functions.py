@@ -146,6 +146,13 @@ def test_message_keys_match_exactly_and_values_become_text(spark):
     ]
 
 
+def test_numbers_stay_as_written(spark):
+    values = ["1.50", "1e3", "-0", "12345678901234567890.5", "1e999", "9" * 30, '[1.0,{"2":-3E+2}]']
+    payloads = [f'{{"note": "\\"1.0, INF", "n": 2, "action": {value} }}'.encode() for value in values]
+    assert parsed(spark, payloads, "action") == [(value,) for value in values]
+    assert parsed(spark, [b'{"action": "Infinity, 1.50]"}'], "action") == [("Infinity, 1.50]",)]
+
+
 def test_anything_but_one_whole_object_gives_null_fields(spark):
     # Corrupted on purpose for this test.
     payloads = [
@@ -163,6 +170,13 @@ def test_anything_but_one_whole_object_gives_null_fields(spark):
         b'{"action": "a"},{"action": "b"}',
         b'{"action": "a"},{}]',
         b'{"action": "a", "note": "\xff"}',
+        b'{"action":Infinity}',
+        b'{"action":+INF}',
+        b'{"action": "a", "note": [1, -Infinity]}',
+        b'{"action":"x"},{"wardflow:end":""}]} junk',
+        b'{"action": 01}',
+        b'{"action": 1.}',
+        b'{"action": "a", 1: 2}',
     ]
     assert parsed(spark, payloads, "action", "well_formed") == [(None, False)] * len(payloads)
 

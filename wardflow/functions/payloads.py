@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,12 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from wardflow.functions.names import quoted
 
 _END_KEY = "wardflow:end"
+# No producer can know this text, so no payload can imitate what the parser marks with it.
+_MARK = f"~{secrets.token_hex(8)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,}\]])"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
 
 
 def encode_payload(columns: Sequence[str]) -> Column:
@@ -28,19 +35,41 @@ def parse_payload(payload: Column | str, fields: Mapping[str, str]) -> Column:
     """An array holding the payload's object, or nothing if it isn't one whole JSON object.
 
     `fields` maps the name of each struct field to its JSON key, which is matched exactly. Values
-    that aren't strings give their JSON text.
+    that aren't strings give their JSON text, with numbers as written. A bare `NaN` is tolerated
+    and gives `"NaN"`, but no spelling of infinity is.
     """
     # from_json ignores whatever follows the first value, and reads on past some errors. So the
     # payload goes into a list with an end marker behind it, which makes trailing text an error, and
     # the list into an object, where Spark can flag any error. It is still parsed only once.
-    ending = f',{{"{_END_KEY}":""}}]}}'
-    wrapped = F.concat(F.lit('{"items":['), decode_payload(payload), F.lit(ending))
+    ending = f',{{"{_END_KEY}":"{_MARK}"}}]}}'
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+    text = _with_numbers_marked(decode_payload(payload))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(ending))
     parsed = F.from_json(wrapped, _wrapper(fields.values()), options).cast(_wrapper(fields))
-    return F.transform(
-        F.filter(F.array(parsed), _is_whole),
-        lambda wrapper: wrapper["items"][0].dropFields(quoted(_END_KEY)),
-    )
+
+    def unwrap(wrapper: Column) -> Column:
+        item = wrapper["items"][0]
+        return F.struct(*(_unmarked(item[name]).alias(name) for name in fields))
+
+    return F.transform(F.filter(F.array(parsed), _is_whole), unwrap)
+
+
+def _with_numbers_marked(text: Column) -> Column:
+    """Turn bare numbers into marked strings, as the parser would round and respell them.
+
+    Text with a bare infinity, which the parser accepts along with `NaN`, becomes null.
+    """
+
+    def has_bare(characters: str) -> Column:
+        return text.rlike(rf'\A(?:[^"{characters}]++|{_STRING})*+[{characters}]')
+
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(~has_bare("0-9I"), text).when(~has_bare("I"), marked)
+
+
+def _unmarked(value: Column) -> Column:
+    restored = F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
 def _wrapper(names: Iterable[str]) -> StructType:
@@ -50,5 +79,5 @@ def _wrapper(names: Iterable[str]) -> StructType:
 
 def _is_whole(wrapper: Column) -> Column:
     items = wrapper["items"]
-    is_marked = (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
+    is_marked = (F.size(items) == 2) & (F.get(items, 1)[_END_KEY] == _MARK)
     return wrapper["flawed"].isNull() & is_marked & F.get(items, 0).isNotNull()
