@@ -113,6 +113,23 @@ def test_snapshot_survives_a_failed_publish(spark, warehouse):
     assert spark.table(snapshot.name).collect() == [(2, 4)]
 
 
+def test_a_frame_survives_later_publishes(spark, warehouse):
+    snapshot = warehouse.mart("numbers")
+    snapshot.publish(numbers(spark, 0))
+    frames = [snapshot.read(), spark.table(snapshot.name)]
+    for version in range(1, 6):
+        snapshot.publish(numbers(spark, version))
+    assert [frame.collect() for frame in frames] == [[(0,)], [(0,)]]
+
+
+def test_expired_versions_give_up_their_folders(spark, warehouse):
+    snapshot = warehouse.mart("numbers", retention=0 * HOUR)
+    for version in range(5):
+        snapshot.publish(numbers(spark, version))
+    assert len(list(Path(snapshot.location).glob("v*"))) == 2
+    assert snapshot.read().collect() == [(4,)]
+
+
 def test_half_written_table_is_not_read(spark, warehouse):
     table = warehouse.raw("numbers")
     table.replace(numbers(spark, 1))
@@ -191,6 +208,15 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_release_frees_working_files_and_nothing_else(spark, tmp_path):
+    numbers(spark, 1).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    stored = scratch.materialize(own)
+    paths = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (own, stored)]
+    scratch.release(own, stored, stored)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

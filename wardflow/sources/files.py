@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -48,14 +49,17 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a marker file. It appears complete or not at all."""
+        """Create or update a marker file. Its new content appears complete or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft))
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._fs, self._child(draft), self._child(name), overwrite)
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)

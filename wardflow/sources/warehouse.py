@@ -8,10 +8,11 @@ have one writer at a time.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,11 @@ from wardflow.sources.files import Folder
 from wardflow.sources.scratch import run_folder
 
 DEFAULT_SCHEMA = "public"
-_MANIFEST = "_published.json"
+# How long a replaced version of a mart stays readable.
+DEFAULT_RETENTION = timedelta(minutes=15)
+
+# Versions write these in turn, so the newest finished one is never the one being replaced.
+_MANIFESTS = ("_published-even.json", "_published-odd.json")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -70,9 +75,9 @@ class Warehouse:
         """A view of the staging layer."""
         return View(self, self.staging_schema, name)
 
-    def mart(self, name: str) -> Snapshot:
-        """A table of the mart layer."""
-        return Snapshot(self, self.mart_schema, name)
+    def mart(self, name: str, retention: timedelta = DEFAULT_RETENTION) -> Snapshot:
+        """A table of the mart layer, whose replaced versions stay readable for `retention`."""
+        return Snapshot(self, self.mart_schema, name, retention)
 
     def view_names(self) -> list[str]:
         """The qualified names of all views in the three layers and the default schema."""
@@ -225,25 +230,32 @@ class Table(Relation):
 class Snapshot(Relation):
     """A table that is replaced whole and stays readable while that happens.
 
-    Versions alternate between two folders. A version counts once its manifest is written, and only
-    then does the catalog point to it. The manifest also carries the writer's notes, such as which
-    loads the rows include, so that rows and notes change together or not at all.
+    Each version gets a folder of its own, or that of a version replaced more than `retention` ago.
+    A version counts once its manifest is written, and only then does the catalog point to it. The
+    manifest also carries the writer's notes, such as which loads the rows include, so that rows
+    and notes change together or not at all.
     """
 
+    def __init__(
+        self, warehouse: Warehouse, schema: str | None, name: str, retention: timedelta
+    ) -> None:
+        super().__init__(warehouse, schema, name)
+        self.retention = retention
+
     def notes(self) -> dict[str, Any]:
         """The notes of the version in service, with its size as `rows`. Empty if there is none."""
         newest = self._newest()
         return newest["notes"] if newest else {}
 
     def read(self) -> DataFrame:
-        """The version in service. The frame stays valid while one more version is published."""
+        """The version in service. The frame stays valid for `retention` after it is replaced."""
         newest = self._newest()
         if not newest:
             if not self.is_registered():
                 raise FileNotFoundError(f"{self.name} has no published version in {self.location}")
             return super().read()
         reader = self.spark.read.schema(StructType.fromJson(newest["columns"]))
-        return reader.parquet(self._folder(newest["version"]).path)
+        return reader.parquet(self._path(newest["folder"]))
 
     def declare(self, columns: StructType) -> None:
         """Point the catalog at the version in service or, before the first, at an empty table."""
@@ -256,31 +268,37 @@ class Snapshot(Relation):
 
     def publish(self, rows: DataFrame, /, **notes: Any) -> int:
         """Put `rows`, which may derive from the current version, in service. Returns the count."""
-        version = 0
+        version, retired = 0, {}
         if newest := self._newest():
             # A stopped run may have left the catalog pointing at the folder about to be reused.
             self._serve(newest)
-            version = newest["version"] + 1
-        folder = self._folder(version)
-        written = _write(rows, folder.path)
+            version, retired = newest["version"] + 1, newest["retired"]
+        expired = time.time() - self.retention.total_seconds()
+        folder = next((name for name, since in retired.items() if since <= expired), f"v{version}")
+        written = _write(rows, self._path(folder))
+        retired.pop(folder, None)
+        if newest:
+            retired[newest["folder"]] = time.time()
         manifest = {
             "version": version,
+            "folder": folder,
+            "retired": retired,
             "columns": rows.schema.toNullable().jsonValue(),
             "notes": {**notes, "rows": written},
         }
-        folder.write_json(_MANIFEST, manifest)
+        Folder(self.spark, self.location).write_json(_MANIFESTS[version % 2], manifest)
         self._serve(manifest)
         return written
 
-    def _folder(self, version: int) -> Folder:
-        return Folder(self.spark, f"{self.location}/{('even', 'odd')[version % 2]}")
+    def _path(self, folder: str) -> str:
+        return f"{self.location}/{folder}"
 
     def _newest(self) -> dict[str, Any] | None:
-        manifests = filter(None, (self._folder(side).read_json(_MANIFEST) for side in (0, 1)))
+        manifests = filter(None, map(Folder(self.spark, self.location).read_json, _MANIFESTS))
         return max(manifests, key=lambda manifest: manifest["version"], default=None)
 
     def _serve(self, manifest: dict[str, Any]) -> None:
-        path = self._folder(manifest["version"]).path
+        path = self._path(manifest["folder"])
         columns = StructType.fromJson(manifest["columns"])
         if self.is_registered() and super().read().schema.simpleString() == columns.simpleString():
             self.spark.sql(f"ALTER TABLE {self.name} SET {self._location_sql(path)}")
