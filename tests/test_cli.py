@@ -73,7 +73,7 @@ def test_stream_commands(spark, export, layers, tmp_path):
     consumer = [*topic, "--checkpoint", str(tmp_path / "checkpoint"), "--drain"]
     assert main(["publish", str(tmp_path / "missing.csv"), *topic]) == 1
     assert main(["publish", export, *topic]) == 0
-    assert main(["consume", "action-counts", *warehouse, *consumer]) == 0
+    assert main(["consume", "action-counts", "--lag", "60", *warehouse, *consumer]) == 0
     counts = spark.table(f"{mart}.live_action_counts")
     assert dict(counts.collect()) == {LONG_ACTION: 1, "Unknown": 1}
     assert main(["audit-topic", *warehouse, *topic]) == 0
@@ -81,7 +81,9 @@ def test_stream_commands(spark, export, layers, tmp_path):
     assert [row.message_key for row in ignored.collect()] == ["note"]
 
 
-def test_console_shows_whole_cells(spark, export, tmp_path):
+def test_console_shows_whole_cells_and_all_rows(spark, export, tmp_path):
+    with open(export, "a") as file:
+        file.writelines(f"p2,rare {n},Desk,,\n" for n in range(10_001))
     topic = ["--topic-folder", str(tmp_path / "topic")]
     assert main(["publish", export, *topic]) == 0
     # Spark's console sink writes to the JVM's own output, which only a parent process can read.
@@ -95,6 +97,7 @@ def test_console_shows_whole_cells(spark, export, tmp_path):
         check=True,
     )
     assert f"|{LONG_ACTION}|1 " in watch.stdout
+    assert watch.stdout.count("|rare ") == 10_001
 
 
 def test_query_command_saves_a_result(spark, small_dir, tmp_path):

@@ -1,22 +1,25 @@
 """The streaming jobs across micro-batch boundaries, restarts, crashes and lost input."""
 
+import shutil
 import threading
 import time
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, TICK, messages_frame, payload
 from wardflow.session import small_frame
 from wardflow.sources.files import Folder
-from wardflow.sources.topic import FolderTopic
+from wardflow.sources.topic import DataLoss, FolderTopic
 from wardflow.sources.warehouse import Snapshot, Table
-from wardflow.streaming import alerts, counts, landing, producer, windows
+from wardflow.streaming import alerts, counts, landing, producer, progress, queries, windows
 from wardflow.streaming.consumer import Consumer
-from wardflow.streaming.sinks import UpsertSink, append_batch, read_batches
+from wardflow.streaming.sinks import UpsertSink, read_batches
 
 NO_LAG = 0 * HOUR
 
@@ -26,15 +29,16 @@ class Feed:
 
     def __init__(self, spark, folder):
         self.topic = FolderTopic(spark, str(folder / "topic"))
-        self.consumer = Consumer(self.topic, str(folder / "checkpoint"), drain=True)
+        self.consumer = Consumer(self.topic, str(folder / "checkpoint"), drain=True, lag=NO_LAG)
         self.sent = 0
 
-    def send(self, *messages):
+    def send(self, *messages, partition=0):
         """Deliver payloads, or (arrival, payload) pairs, as one segment. Returns its folder."""
         timed = [message if isinstance(message, tuple) else (NOON, message) for message in messages]
         frame = messages_frame(self.topic.spark, timed, self.sent).coalesce(1)
         self.sent += len(timed)
-        return Path(self.topic.deliver(frame))
+        placed = frame.withColumn("topic_partition", F.lit(partition).cast("long"))
+        return Path(self.topic.deliver(placed))
 
 
 @pytest.fixture
@@ -150,7 +154,7 @@ def test_replayed_batch_lands_nothing_twice(warehouse, feed, crash_after):
 
 
 def test_hours_take_messages_up_to_a_day_late_and_set_the_rest_aside(warehouse, feed):
-    job = windows.HourlyActionCounts(warehouse, lag=NO_LAG)
+    job = windows.HourlyActionCounts(warehouse)
     now = NOON + DAY
     feed.send((NOON, payload(time=NOON)), (now, payload(time=now)), (now, payload(time=now + DAY)))
     job.run(feed.consumer)
@@ -168,10 +172,10 @@ def test_late_message_bridges_two_open_visits(warehouse, feed):
         feed.send((arrival, payload(patient, time=event_time)))
         job.run(feed.consumer)
 
-    job, end = windows.LiveVisits(warehouse, lag=NO_LAG), NOON + 2 * DAY
+    job, end = windows.LiveVisits(warehouse), NOON + 2 * DAY
     send(NOON, "p", NOON)
     send(end, "p", end)
-    assert rows_of(job.read_with_open(feed.consumer)) == [("p", NOON, NOON, 1), ("p", end, end, 1)]
+    assert rows_of(job.read_with_open()) == [("p", NOON, NOON, 1), ("p", end, end, 1)]
     send(end, "p", NOON + DAY)
     assert job.read().isEmpty()
     send(end + 3 * DAY, "q", end + 3 * DAY)
@@ -225,9 +229,129 @@ def test_compaction_recovers_from_a_stop_before_the_catalog_is_told(spark, wareh
     assert sink.read().collect() == [("k", 2)]
 
 
-def test_new_checkpoint_cannot_write_over_stored_batches(spark, warehouse):
-    table = warehouse.raw("batches")
-    for batch_id in (0, 1):
-        append_batch(table, spark.range(1), batch_id)
-    with pytest.raises(RuntimeError, match="another checkpoint"):
-        append_batch(table, spark.range(1), 0)
+def test_compaction_rewrites_only_the_days_that_changed(spark, warehouse, monkeypatch):
+    sink = UpsertSink(warehouse, "days", ["time"], {"n": "sum(n)"}, "time", compact_every=1)
+
+    def add(batch_id, day):
+        rows = small_frame(spark, [(NOON + day * DAY, 1)], "time timestamp_ntz, n long")
+        sink.upsert(rows, batch_id)
+
+    def die(*args):
+        raise RuntimeError("made-up crash")
+
+    add(0, 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(Snapshot, "publish", die)
+        add(1, 1)
+    assert rows_of(sink.read()) == [(NOON, 1), (NOON + DAY, 1)]
+    for batch_id, day in ((1, 1), (1, 1), (2, 0)):
+        add(batch_id, day)
+        assert sink.base.notes()["rows"] == 1
+    assert rows_of(sink.read()) == [(NOON, 2), (NOON + DAY, 1)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        landing.EventLanding,
+        landing.LivePatientSummary,
+        counts.ActionCounts,
+        alerts.OverdueLabResults,
+        windows.LiveVisits,
+    ],
+)
+def test_new_checkpoint_cannot_write_over_even_a_single_batch(warehouse, feed, tmp_path, kind):
+    job = kind(warehouse)
+    feed.send(payload(action="Blood test", time=NOON), (NOON + 9 * DAY, b"tick"))
+    job.run(feed.consumer)
+    stored = rows_of(job.read())
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.run(replace(feed.consumer, checkpoint=str(tmp_path / "other"), start="latest"))
+    assert rows_of(job.read()) == stored != []
+
+
+def send_out_of_step(feed, job):
+    """Messages on time: one from 2099, one from a partition ahead, and three eight hours behind."""
+    stray, ahead = datetime(2099, 1, 1), NOON + 8 * HOUR
+    for partition, arrivals in enumerate([[ahead, stray], [NOON] * 3]):
+        feed.send(*((when, payload(time=when)) for when in arrivals), partition=partition)
+        job.run(feed.consumer)
+    return stray, ahead
+
+
+def test_hours_count_messages_in_whatever_order_they_are_read(warehouse, feed):
+    job = windows.HourlyActionCounts(warehouse)
+    stray, ahead = send_out_of_step(feed, job)
+    assert dict(job.read().drop("action").collect()) == {NOON: 3, ahead: 1, stray: 1}
+    assert read_batches(job.set_aside).isEmpty()
+
+
+def test_resource_windows_fill_in_whatever_order_messages_are_read(warehouse, feed):
+    job = windows.ResourceLoad(warehouse)
+    send_out_of_step(feed, job)
+    assert set(rows_of(job.read())) == {("Desk", NOON - n * HOUR / 4, 3) for n in range(4)}
+
+
+def test_visits_ignore_a_wrong_clock_and_store_what_falls_behind(warehouse, feed):
+    job = windows.LiveVisits(warehouse)
+    stray, ahead = send_out_of_step(feed, job)
+    feed.send((NOON - 5 * DAY, payload(time=NOON - 5 * DAY)), partition=2)
+    job.run(feed.consumer)
+    assert rows_of(job.read_with_open()) == [("p", NOON, ahead, 4), ("p", stray, stray, 1)]
+    assert [row.topic_offset for row in read_batches(job.set_aside).collect()] == [5]
+
+
+def test_alerts_wait_for_the_slowest_partition_until_it_is_idle(warehouse, feed, monkeypatch):
+    job = alerts.OverdueLabResults(warehouse)
+    feed.send(*(payload(who, "Blood test") for who in ("answered", "overdue")), partition=1)
+    job.run(feed.consumer)
+    feed.send((NOON + 8 * HOUR, b"tick"))
+    job.run(feed.consumer)
+    feed.send((NOON + HOUR, payload("answered", "Lab result")), partition=1)
+    job.run(feed.consumer)
+    assert job.read().isEmpty()
+
+    monkeypatch.setattr(progress, "IDLE_AFTER", NO_LAG)
+    feed.send((NOON - DAY, payload("behind", "Blood test")), (NOON + 9 * HOUR, b"tick"))
+    job.run(feed.consumer)
+    assert [row.patient_id for row in job.read().collect()] == ["overdue"]
+    assert [row.patient_id for row in read_batches(job.set_aside).collect()] == ["behind"]
+
+
+def test_the_default_lag_covers_a_result_that_is_read_out_of_step(warehouse, feed):
+    job, due = alerts.OverdueLabResults(warehouse), NOON + 4 * HOUR
+    consumer = Consumer(feed.topic, feed.consumer.checkpoint, drain=True)
+    feed.send(payload(action="Blood test"), (due + HOUR / 1_800, b"tick"))
+    job.run(consumer)
+    feed.send((due, payload(action="Lab result")), (due + DAY, b"tick"))
+    job.run(consumer)
+    assert job.read().isEmpty()
+
+
+def test_expired_segment_stops_a_strict_consumer_and_warns_another(warehouse, feed, caplog):
+    job, strict = counts.ActionCounts(warehouse), replace(feed.consumer, fail_on_data_loss=True)
+    consumed = feed.send(payload())
+    job.run(strict)
+    shutil.rmtree(consumed)
+    job.run(strict)
+
+    shutil.rmtree(feed.send(payload(action="expired")))
+    feed.send(payload())
+    with pytest.raises(DataLoss):
+        job.run(strict)
+    job.run(feed.consumer)
+    assert "expired unread" in caplog.text
+    job.run(strict)
+    assert job.read().collect() == [("Consult", 2)]
+
+
+def test_the_export_is_consumed_across_a_restart(spark, small_dir, monkeypatch):
+    totals, run = [], counts.ActionCounts.run
+
+    def run_and_look(job, consumer):
+        run(job, consumer)
+        totals.append(sum(count for _, count in job.read().collect()))
+
+    monkeypatch.setattr(counts.ActionCounts, "run", run_and_look)
+    queries.csv_to_stream_counts(spark, small_dir)
+    assert len(totals) == 2 and 0 < totals[0] < totals[1]

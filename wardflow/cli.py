@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -23,7 +24,7 @@ from wardflow.sources.scratch import materialize
 from wardflow.sources.topic import FolderTopic, KafkaTopic, Topic
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import alerts, counts, landing, producer, windows
-from wardflow.streaming.consumer import Consumer, StreamJob
+from wardflow.streaming.consumer import DEFAULT_LAG, Consumer, StreamJob
 
 QUERY_PACKAGES = (
     "wardflow.plans",
@@ -151,7 +152,8 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from the topic into the warehouse."""
-    STREAM_JOBS[args.job](_warehouse(spark, args)).run(_consumer(spark, args))
+    consumer = replace(_consumer(spark, args), lag=timedelta(seconds=args.lag))
+    STREAM_JOBS[args.job](_warehouse(spark, args)).run(consumer)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -296,6 +298,12 @@ def _parser() -> ArgumentParser:
     command("watch", _watch, _consumer_options)
     consume = command("consume", _consume, _warehouse_options, _consumer_options)
     consume.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="%(choices)s")
+    consume.add_argument(
+        "--lag",
+        type=float,
+        default=DEFAULT_LAG.total_seconds(),
+        help="seconds that visits and alerts wait beyond the slowest partition",
+    )
 
     report = command("report", _report, _warehouse_options)
     report.add_argument(

@@ -82,6 +82,15 @@ def visit_openings(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
+def number_visits(pieces: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Add the patient's `visit_no`, from 1, to pieces of visits with a `start` and an `end`."""
+    in_order = Window.partitionBy("patient_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") - reached <= F.lit(gap), 0).otherwise(1)
+    marked = pieces.withColumn("opens", opens)
+    return marked.withColumn("visit_no", F.sum("opens").over(in_order)).drop("opens")
+
+
 def _by_visit(events: DataFrame, gap: timedelta, measure: Column, *apart: str) -> GroupedData:
     """Pieces of visits, with their `start`, `end` and `measure`, grouped by patient and `visit_no`.
 
@@ -93,14 +102,7 @@ def _by_visit(events: DataFrame, gap: timedelta, measure: Column, *apart: str) -
         .groupBy("patient_id", period_of("event_datetime", gap), *apart)
         .agg(F.min("event_datetime").alias("start"), F.max("event_datetime").alias("end"), measure)
     )
-    in_order = Window.partitionBy("patient_id").orderBy("start", *apart)
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") - reached <= F.lit(gap), 0).otherwise(1)
-    return (
-        pieces.withColumn("opens", opens)
-        .withColumn("visit_no", F.sum("opens").over(in_order))
-        .groupBy("patient_id", "visit_no")
-    )
+    return number_visits(pieces, gap).groupBy("patient_id", "visit_no")
 
 
 def _visit_bounds() -> list[Column]:

@@ -5,6 +5,7 @@ Both kinds hand out the same four columns, so no job knows which one it is readi
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -25,9 +26,17 @@ Start = Literal["earliest", "latest"]
 
 _SEGMENT_DDL = f"{MESSAGE_DDL}, segment long"
 _START_MARKER = "start.json"
-_TASKS_PER_SEGMENT = 1 << 20
+_HEAD_MARKER = "_head.json"
+_FILE_LISTS = "*/sources/*/[0-9]*"
+_PARTITIONS_PER_SEND = 1 << 20
 _IDS_PER_TASK = 1 << 33
 
+log = logging.getLogger(__name__)
+
+
+class DataLoss(RuntimeError):
+    """Messages expired before a consumer read them."""
+
 
 class Topic(Protocol):
     """A log of keyless messages."""
@@ -92,8 +101,9 @@ class KafkaTopic:
 class FolderTopic:
     """A topic for sites without a broker: each delivery is one numbered folder of Parquet files.
 
-    A delivery is renamed into place when complete, so consumers never see half of one. `options`
-    go to Spark's file stream, for instance `maxBytesPerTrigger`.
+    A delivery is renamed into place when complete, so consumers never see half of one. The numbers
+    have no gaps, even across expiry, so a missing one shows a loss. `options` go to Spark's file
+    stream, for instance `maxBytesPerTrigger`.
     """
 
     spark: SparkSession
@@ -101,19 +111,26 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, payloads: DataFrame) -> None:
-        """Send every payload once. Each writing task fills a new partition, from offset 0."""
-        segment = self._next_segment()
-        messages = payloads.select(
-            F.lit(segment * _TASKS_PER_SEGMENT) + F.spark_partition_id(),
-            F.monotonically_increasing_id() % _IDS_PER_TASK,
+        """Send every payload once."""
+        self.deliver(self.address(payloads))
+
+    def address(self, payloads: DataFrame, lanes: int = 1) -> DataFrame:
+        """Payloads as messages that arrive now. Each task fills `lanes` new partitions."""
+        first_partition = time.time_ns() // 1_000_000 * _PARTITIONS_PER_SEND
+        number = F.col("number")
+        numbered = payloads.withColumn("number", F.monotonically_increasing_id() % _IDS_PER_TASK)
+        return numbered.select(
+            F.lit(first_partition) + F.spark_partition_id() * lanes + number % lanes,
+            F.floor(number / lanes),
             F.localtimestamp(),
             "payload",
-        )
-        self._write(messages.toDF(*MESSAGE_COLUMNS), segment)
+        ).toDF(*MESSAGE_COLUMNS)
 
     def deliver(self, messages: DataFrame) -> str:
         """Add messages that keep their position and arrival time. Returns their folder."""
-        return self._write(messages.select(*MESSAGE_COLUMNS), self._next_segment())
+        incoming = _incoming_name()
+        messages.select(*MESSAGE_COLUMNS).write.parquet(f"{self.path}/{incoming}")
+        return self._reveal(incoming)
 
     def deliver_in_order(self, messages: DataFrame, period: Column) -> Iterator[str]:
         """Like `deliver`, but one segment per iteration, by ascending integer `period`.
@@ -127,7 +144,7 @@ class FolderTopic:
         if not periods:
             yield self.deliver(messages)
         for number in sorted(periods):
-            yield self._reveal(f"{incoming}/period={number}", self._next_segment())
+            yield self._reveal(f"{incoming}/period={number}")
 
     def read(self) -> DataFrame:
         """All retained messages."""
@@ -137,33 +154,47 @@ class FolderTopic:
         """The messages as a stream.
 
         A file stream has no start position, so the last segment to skip is noted beside the
-        checkpoint at the first start. Skipped segments are pruned unread. A file that expires
-        before the stream has listed it goes unnoticed, whatever `fail_on_data_loss` says.
+        checkpoint at the first start. Skipped segments are pruned unread. Every later start looks
+        for segments that expired unread, and warns of them or, if `fail_on_data_loss`, fails.
         """
         Folder(self.spark, self.path).create()
         progress = Folder(self.spark, checkpoint)
+        retained, last = self._segments()
         marker = progress.read_json(_START_MARKER)
         if marker is None:
-            marker = {"skip_through": self._last_segment() if start == "latest" else -1}
+            skips_all = start == "latest" or not retained
+            marker = {"skip_through": last if skips_all else min(retained) - 1}
             progress.write_json(_START_MARKER, marker)
+        expired = set(range(marker["skip_through"] + 1, last + 1)) - retained
+        if expired and (lost := self._unread(expired, progress)):
+            problem = f"{len(lost)} segments of {self.path} expired unread, from number {min(lost)}"
+            if fail_on_data_loss:
+                raise DataLoss(problem)
+            log.warning(problem)
         reader = self.spark.readStream.schema(_SEGMENT_DDL).options(**self.options)
         messages = reader.option("ignoreMissingFiles", not fail_on_data_loss).parquet(self.path)
         return messages.where(F.col("segment") > marker["skip_through"]).drop("segment")
 
-    def _last_segment(self) -> int:
-        return max(_numbers(Folder(self.spark, self.path), "segment"), default=-1)
-
-    def _next_segment(self) -> int:
-        # The clock keeps the numbers rising even after every segment has expired.
-        return max(self._last_segment() + 1, time.time_ns() // 1_000_000)
-
-    def _write(self, messages: DataFrame, segment: int) -> str:
-        incoming = _incoming_name()
-        messages.write.parquet(f"{self.path}/{incoming}")
-        return self._reveal(incoming, segment)
-
-    def _reveal(self, incoming: str, segment: int) -> str:
-        Folder(self.spark, self.path).rename(incoming, f"segment={segment}")
+    def _segments(self) -> tuple[set[int], int]:
+        """The numbers of the retained segments, and of the last one ever delivered."""
+        folder = Folder(self.spark, self.path)
+        head = folder.read_json(_HEAD_MARKER) or {"segment": -1}
+        retained = set(_numbers(folder, "segment"))
+        return retained, max({head["segment"], *retained})
+
+    def _unread(self, segments: set[int], progress: Folder) -> set[int]:
+        """Those of `segments` beyond the last one in the checkpoint's list of files."""
+        if not progress.names(_FILE_LISTS):
+            return segments
+        number = F.regexp_extract("value", r'/segment=(\d+)/[^/"]*"', 1).try_cast("long")
+        entries = self.spark.read.text(f"{progress.path}/{_FILE_LISTS}")
+        (last_read,) = entries.agg(F.coalesce(F.max(number), F.lit(-1))).first()
+        return {segment for segment in segments if segment > last_read}
+
+    def _reveal(self, incoming: str) -> str:
+        folder, segment = Folder(self.spark, self.path), self._segments()[1] + 1
+        folder.rename(incoming, f"segment={segment}")
+        folder.write_json(_HEAD_MARKER, {"segment": segment})
         return f"{self.path}/segment={segment}"
 
 

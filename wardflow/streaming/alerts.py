@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import epoch_micros, from_epoch_micros
 from wardflow.operators.asof import asof_join
 from wardflow.operators.messages import message_patient, parse_messages
 from wardflow.operators.staging import present
@@ -15,7 +16,8 @@ from wardflow.sources.scratch import cached
 from wardflow.sources.topic import POSITION
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming.consumer import Consumer
-from wardflow.streaming.sinks import append_batch, read_batches
+from wardflow.streaming.progress import ArrivalClock
+from wardflow.streaming.sinks import append_batch, claim, read_batches
 
 TEST_ACTION = "Blood test"
 RESULT_ACTION = "Lab result"
@@ -29,51 +31,51 @@ class OverdueLabResults:
     each micro-batch looks up just the next result per test. Tests still waiting go to a watch list,
     which holds no more than one deadline's worth of them.
 
-    The clock is the newest arrival seen. `lag` holds it back, for topics whose partitions are not
-    read in step.
+    A test is overdue once the `ArrivalClock` has passed its deadline. Tests and results that are
+    read behind that clock go to `set_aside`: the one may have been answered by a result that is
+    forgotten, and the other may answer a test that has had its alert.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        deadline: timedelta = RESULT_DEADLINE,
-        lag: timedelta = timedelta(0),
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, deadline: timedelta = RESULT_DEADLINE) -> None:
         self.alerts = warehouse.table("live_overdue_lab_results", warehouse.mart_schema)
-        self.watch_list = warehouse.mart("live_lab_watch_list")
+        self.watch_list = warehouse.mart("live_lab_watch_list", retention=timedelta(0))
+        self.set_aside = warehouse.raw("topic_messages_behind_alerts")
         self.deadline = deadline
-        self.lag = lag
 
     def run(self, consumer: Consumer) -> None:
         """Consume the topic."""
         parsed = parse_messages(consumer.messages(), "action", "patient", "patient_alt")
         messages = parsed.select(*POSITION, "broker_time", message_patient(), "action")
-        consumer.run({"overdue_lab_results": messages.writeStream.foreachBatch(self._check)})
+        writer = messages.writeStream.foreachBatch(partial(self._check, consumer))
+        consumer.run({"overdue_lab_results": writer})
 
     def read(self) -> DataFrame:
         """All alerts."""
         return read_batches(self.alerts)
 
-    def _check(self, batch: DataFrame, batch_id: int) -> None:
+    def _check(self, consumer: Consumer, batch: DataFrame, batch_id: int) -> None:
+        claim(self.alerts)
         self.watch_list.declare(batch.schema)
         notes = self.watch_list.notes()
         if notes.get("batch_id") == batch_id:
             return
+        before = ArrivalClock(**notes.get("clock", {}))
+        is_test, is_result = F.col("action") == TEST_ACTION, F.col("action") == RESULT_ACTION
+        is_behind = F.col("broker_time") < before.time()
         with cached(batch):
-            newest = F.greatest(F.max(epoch_micros("broker_time")), F.lit(notes.get("clock")))
-            clock = batch.agg(newest).first()[0]
-            now = from_epoch_micros(F.lit(clock).cast("long")) - F.lit(self.lag)
-            known = present(batch, "patient_id").unionByName(self.watch_list.read())
-            tests = known.where(F.col("action") == TEST_ACTION)
-            results = known.where(F.col("action") == RESULT_ACTION)
-            with cached(self._unanswered(tests, results)) as unanswered:
-                is_overdue = F.col("due_time") < now
+            clock = before.after(batch, consumer)
+            new = present(batch, "patient_id").where(is_test | is_result)
+            append_batch(self.set_aside, new.where(is_behind), batch_id)
+            known = new.where(is_result | ~is_behind).unionByName(self.watch_list.read())
+            results = known.where(is_result)
+            with cached(self._unanswered(known.where(is_test), results)) as unanswered:
+                is_overdue = F.col("due_time") < clock.time()
                 overdue = unanswered.where(is_overdue).select(*POSITION, "patient_id", "due_time")
                 append_batch(self.alerts, overdue, batch_id)
-                # A result can also answer a test of the same moment that is yet to be read.
-                recent = results.where(F.col("broker_time") >= now)
+                # A result can also answer an earlier test that is yet to be read.
+                recent = results.where(F.col("broker_time") >= clock.time())
                 watched = unanswered.where(~is_overdue).drop("due_time").unionByName(recent)
-                self.watch_list.publish(watched, batch_id=batch_id, clock=clock)
+                self.watch_list.publish(watched, batch_id=batch_id, clock=asdict(clock))
 
     def _unanswered(self, tests: DataFrame, results: DataFrame) -> DataFrame:
         due = tests.withColumn("due_time", F.col("broker_time") + F.lit(self.deadline))

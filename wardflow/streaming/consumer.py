@@ -23,6 +23,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+DEFAULT_LAG = timedelta(minutes=10)
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 5
 
@@ -30,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def interval(span: timedelta) -> str:
-    """`span` as the text that windows, watermarks and triggers take."""
+    """`span` as the text that SQL intervals and triggers take."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
@@ -42,6 +44,9 @@ class Consumer:
     writes: keep or replace them together. `start` matters only while it is new. With `drain` the
     job stops once it has caught up; otherwise it runs until stopped, a micro-batch `every` so
     often or as fast as it can.
+
+    Jobs that close visits or raise alerts wait for the slowest partition, and then for a further
+    `lag`. They need not wait if the topic delivers all messages `in_order` of arrival.
     """
 
     topic: Topic
@@ -50,6 +55,8 @@ class Consumer:
     fail_on_data_loss: bool = False
     drain: bool = False
     every: timedelta = timedelta(0)
+    lag: timedelta = DEFAULT_LAG
+    in_order: bool = False
 
     def messages(self) -> DataFrame:
         """The stream of messages."""
@@ -121,6 +128,4 @@ def _report(name: str, query: StreamingQuery, after: int) -> int:
         if progress.batchId > after and progress.numInputRows:
             after = progress.batchId
             log.info("%s: batch %d read %d messages", name, after, progress.numInputRows)
-            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                log.warning("%s: %d rows fell behind the watermark; raise `lag`", name, late)
     return after

@@ -16,7 +16,7 @@ from wardflow.operators.summaries import action_counts
 from wardflow.sources.scratch import cached
 from wardflow.sources.warehouse import Snapshot, Warehouse
 from wardflow.streaming.consumer import LARGE_STATE, Consumer
-from wardflow.streaming.sinks import UpsertSink, complete_output
+from wardflow.streaming.sinks import UpsertSink, complete_output, publish_batch
 
 # Every task parses and counts its own messages. Only one row per task and action reaches the state.
 COUNT_STORES = 4
@@ -100,7 +100,7 @@ class MonthlySnapshots:
                 .groupBy("arrival_month", "action")
                 .agg(F.sum("count").alias("count"))
             )
-            self.table.publish(snapshots, batch_id=batch_id)
+            publish_batch(self.table, snapshots, batch_id)
 
 
 class DistinctActionCounts:

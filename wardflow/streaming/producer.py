@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ def publish_csv(csv_path: str, topic: Topic) -> None:
     topic.publish(to_payloads(read_csv_records(topic.spark, csv_path)))
 
 
+def publish_csv_in_parts(csv_path: str, topic: FolderTopic, parts: int) -> Iterator[str]:
+    """Like `publish_csv`, but each iteration delivers one of `parts` equal shares of the export."""
+    messages = topic.address(to_payloads(read_csv_records(topic.spark, csv_path)), parts)
+    return topic.deliver_in_order(messages, F.col("topic_partition") % parts)
+
+
 def scratch_consumer(spark: SparkSession) -> tuple[FolderTopic, Consumer]:
     """A new, empty topic in the shared folder, and a consumer that drains it."""
     folder = working_folder(spark)
@@ -33,16 +40,15 @@ def scratch_consumer(spark: SparkSession) -> tuple[FolderTopic, Consumer]:
 
 def replay(
     archive: DataFrame, job: Callable[[Consumer], None], period: Column | None = None
-) -> Consumer:
-    """Backfill a streaming job from archived messages, and return its consumer.
+) -> None:
+    """Backfill a streaming job from archived messages.
 
     The job drains one `period` before the next is delivered, resuming from its checkpoint each
     time. It so meets the messages in order of arrival, which the files of an archive don't promise.
     """
     topic, consumer = scratch_consumer(archive.sparkSession)
     for _ in topic.deliver_in_order(archive, even_periods(archive) if period is None else period):
-        job(consumer)
-    return consumer
+        job(replace(consumer, in_order=True))
 
 
 def even_periods(archive: DataFrame, at_least: int = MIN_PERIODS) -> Column:

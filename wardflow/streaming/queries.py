@@ -14,7 +14,13 @@ from wardflow.sources.topic import POSITION
 from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import alerts, counts, landing, windows
 from wardflow.streaming.consumer import StreamJob
-from wardflow.streaming.producer import monthly_periods, publish_csv, replay, scratch_consumer
+from wardflow.streaming.producer import (
+    monthly_periods,
+    publish_csv,
+    publish_csv_in_parts,
+    replay,
+    scratch_consumer,
+)
 
 
 def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +45,14 @@ def first_present_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running counts per action after the CSV export is published and consumed."""
+    """The running counts per action after the CSV export is published and consumed.
+
+    The export is delivered in two halves, between which the consumer stops and resumes.
+    """
     topic, consumer = scratch_consumer(spark)
-    publish_csv(Dataset(spark, data_dir).export_files(), topic)
     job = counts.ActionCounts(Warehouse.scratch(spark))
-    job.run(consumer)
+    for _ in publish_csv_in_parts(Dataset(spark, data_dir).export_files(), topic, parts=2):
+        job.run(consumer)
     return job.read()
 
 
@@ -99,8 +108,8 @@ def stream_resource_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the stream has closed, and those still open at its end."""
     job = windows.LiveVisits(Warehouse.scratch(spark))
-    consumer = replay(Dataset(spark, data_dir).messages(), job.run)
-    return job.read_with_open(consumer)
+    replay(Dataset(spark, data_dir).messages(), job.run)
+    return job.read_with_open()
 
 
 def stream_overdue_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:

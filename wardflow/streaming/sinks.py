@@ -7,27 +7,50 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from wardflow.functions.clock import day_of
 from wardflow.functions.names import quoted
 from wardflow.sources.files import Folder
-from wardflow.sources.warehouse import Snapshot, Table, Warehouse
+from wardflow.sources.warehouse import Relation, Snapshot, Table, View, Warehouse
 
-CONSOLE_ROWS = 10_000
 BATCHES_PER_COMPACTION = 32
 
+# The console sink insists on a number of rows. No table that it can hold has more than this.
+_ALL_ROWS = 2**31 - 1
+_OWNER_MARKER = "_stream.json"
+
+
+def claim(table: Relation) -> None:
+    """Tie `table` to the checkpoint of the running micro-batch, or fail if it has another.
+
+    A new checkpoint numbers its batches from 0 again, and so would write over stored ones.
+    """
+    own = {"query_id": table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")}
+    folder = Folder(table.spark, table.location)
+    owner = folder.read_json(_OWNER_MARKER)
+    if owner is None:
+        folder.write_json(_OWNER_MARKER, own)
+    elif owner != own:
+        raise RuntimeError(f"{table.name} was filled from another checkpoint")
+
 
 def complete_output(result: DataFrame, table: Snapshot | None) -> DataStreamWriter:
     """Emit the whole result after each micro-batch, into `table` or else to the console."""
     writer = result.writeStream.outputMode("complete")
     if table is None:
-        return writer.format("console").options(truncate=False, numRows=CONSOLE_ROWS)
-    return writer.foreachBatch(lambda rows, batch_id: table.publish(rows, batch_id=batch_id))
+        return writer.format("console").options(truncate=False, numRows=_ALL_ROWS)
+    return writer.foreachBatch(lambda rows, batch_id: publish_batch(table, rows, batch_id))
+
+
+def publish_batch(table: Snapshot, rows: DataFrame, batch_id: int) -> None:
+    """Make `rows`, the whole result as of a micro-batch, the version in service."""
+    claim(table)
+    table.publish(rows, batch_id=batch_id)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store a micro-batch as its own partition of `table`, replacing any earlier attempt."""
-    _refuse_new_checkpoint(table, "batch_id", batch_id)
+    claim(table)
     table.replace_partition(rows, "batch_id", batch_id)
 
 
@@ -44,6 +67,10 @@ class UpsertSink:
     table, and every `compact_every` batches they are folded into that base.
 
     `merge` gives each value column's SQL aggregate. Without it, a key's newest row wins.
+
+    If one key is a `time`, a compaction moves the days that got no change out of the base, into a
+    table of settled rows that is never rewritten. Its cost then doesn't grow with the history. A
+    settled day can still change: the view merges its new rows with the old.
     """
 
     def __init__(
@@ -52,63 +79,74 @@ class UpsertSink:
         name: str,
         keys: Sequence[str],
         merge: Mapping[str, str] | None = None,
+        time: str | None = None,
         compact_every: int = BATCHES_PER_COMPACTION,
     ) -> None:
         self.view = warehouse.view(name, warehouse.mart_schema)
         self.base = warehouse.mart(f"{name}_base")
         self.changes = warehouse.table(f"{name}_changes", warehouse.mart_schema)
+        self.settled = warehouse.table(f"{name}_settled", warehouse.mart_schema)
         self.keys = keys
         self.merge = merge or {}
+        self.time = time
         self.compact_every = compact_every
+        self._last_folded = f"(SELECT coalesce(max(batch_id), -1) FROM {self.base.name})"
+        self._unfolded = f"{self.changes.name} WHERE batch_id > {self._last_folded}"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, which has at most one row per key."""
-        _refuse_new_checkpoint(self.changes, "slot", batch_id)
+        claim(self.changes)
         # Slots are reused a whole compaction after their rows reached the base, when no reader
         # needs them any more. That keeps the change table's size fixed.
         slot = batch_id % (2 * self.compact_every)
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.changes.replace_partition(stamped, "slot", slot)
-        self._publish_view()
+        self.published_view()
         if (batch_id + 1) % self.compact_every == 0:
-            self.base.declare(self._stored_columns())
-            self.base.publish(self.base.spark.sql(self._merged("max(batch_id) AS batch_id")))
+            self._compact()
 
     def read(self) -> DataFrame:
         """The mart as it stands."""
-        self._publish_view()
-        return self.view.read()
+        return self.published_view().read()
 
-    def _publish_view(self) -> None:
+    def published_view(self) -> View:
+        """The mart's view. If the catalog doesn't know it, it is published first."""
         if not self.view.is_registered():
-            self.base.declare(self._stored_columns())
-            self.view.publish(self._merged())
-
-    def _stored_columns(self) -> StructType:
-        return self.changes.read().drop("slot").schema
-
-    def _merged(self, *further: str) -> str:
-        """SQL that folds the base with the changes it lacks, plus any `further` aggregates."""
-        stored = self._stored_columns().names
+            self.base.declare(self._no_rows().schema)
+            sources = [self.base.name, self._unfolded]
+            if self.time:
+                self.settled.replace_partition(self._no_rows(), "settled_by", -1)
+                # Rows count as settled only once the base that lacks them is in service.
+                sources.append(f"{self.settled.name} WHERE settled_by <= {self._last_folded}")
+            self.view.publish(self._merged(sources))
+        return self.view
+
+    def _compact(self) -> None:
+        spark = self.base.spark
+        self.base.declare(self._no_rows().schema)
+        sources = [self.base.name, self._unfolded]
+        folded = spark.sql(self._merged(sources, "max(batch_id) AS batch_id"))
+        if self.time:
+            day, changes = day_of(self.time), spark.sql(f"SELECT * FROM {self._unfolded}")
+            newest, days = changes.agg(F.max("batch_id"), F.collect_set(day)).first()
+            if newest is None:
+                return
+            is_active = day.isNull() | day.isin(days)
+            self.settled.replace_partition(folded.where(~is_active), "settled_by", newest)
+            folded = folded.where(is_active)
+        self.base.publish(folded)
+
+    def _no_rows(self) -> DataFrame:
+        return self.changes.read().drop("slot").limit(0)
+
+    def _merged(self, sources: Sequence[str], *further: str) -> str:
+        """SQL that folds the rows of all `sources` by key, plus any `further` aggregates."""
+        stored = self._no_rows().columns
         values = [
             f"{self.merge.get(name, f'max_by({quoted(name)}, batch_id)')} AS {quoted(name)}"
             for name in stored
             if name not in (*self.keys, "batch_id")
         ]
         keys, columns = (", ".join(map(quoted, names)) for names in (self.keys, stored))
-        return f"""
-            SELECT {", ".join([keys, *values, *further])}
-            FROM (
-                SELECT {columns} FROM {self.base.name}
-                UNION ALL
-                SELECT {columns} FROM {self.changes.name}
-                WHERE batch_id > (SELECT coalesce(max(batch_id), -1) FROM {self.base.name})
-            )
-            GROUP BY {keys}
-        """
-
-
-def _refuse_new_checkpoint(table: Table, partition: str, batch_id: int) -> None:
-    """Stop a stream that starts over from mixing its batches with those of an earlier one."""
-    if batch_id == 0 and Folder(table.spark, table.location).names(f"{partition}=1"):
-        raise RuntimeError(f"{table.name} was filled from another checkpoint")
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+        return f"SELECT {', '.join([keys, *values, *further])} FROM ({rows}) GROUP BY {keys}"

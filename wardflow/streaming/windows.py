@@ -1,39 +1,33 @@
-"""Streams over windows of time, whose watermarks keep the state to the last day or two.
+"""Streams over windows of time. None has a watermark, so none drops a message for being read late.
 
-Whether a message is on time is decided from its own event and arrival time, never by the
-watermark, so results don't depend on micro-batch boundaries. The watermarks trail by a further
-`lag`: how far the reading of one topic partition may fall behind that of another.
+Whether a message is on time is decided from its own event and arrival time, so results don't
+depend on micro-batch boundaries. Counts simply add up, in whatever order messages are read.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import to_clock, to_instant
+from wardflow.functions.clock import from_epoch_micros, period_of
 from wardflow.functions.labels import fill_missing
 from wardflow.operators.messages import message_events, parse_messages
-from wardflow.operators.timelines import VISIT_GAP
-from wardflow.sources.files import Folder
-from wardflow.sources.topic import MESSAGE_COLUMNS
+from wardflow.operators.timelines import VISIT_GAP, number_visits
+from wardflow.sources.scratch import cached
+from wardflow.sources.topic import MESSAGE_COLUMNS, POSITION
 from wardflow.sources.warehouse import Warehouse
-from wardflow.streaming.consumer import LARGE_STATE, Consumer, interval
-from wardflow.streaming.sinks import UpsertSink, append_batch, read_batches
+from wardflow.streaming.consumer import Consumer, interval
+from wardflow.streaming.progress import ArrivalClock
+from wardflow.streaming.sinks import UpsertSink, append_batch, claim, read_batches
 
 ALLOWED_DELAY = timedelta(hours=24)
-PARTITION_LAG = timedelta(hours=6)
 BUSY_MESSAGES = 3
-
-# In update mode a micro-batch without messages has nothing to emit.
-_UPDATES = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# Merging visits inside each task first keeps a shared id's messages from all going to one.
-_SESSIONS = {
-    **LARGE_STATE,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+WINDOW = timedelta(hours=1)
+SLIDE = timedelta(minutes=15)
 
 
 def timing_fault() -> Column:
@@ -49,107 +43,137 @@ def timing_fault() -> Column:
 class HourlyActionCounts:
     """Messages per action and hour of event time. Those that aren't on time are stored apart."""
 
-    def __init__(self, warehouse: Warehouse, lag: timedelta = PARTITION_LAG) -> None:
-        self.sink = UpsertSink(warehouse, "live_hourly_action_counts", ["hour_start", "action"])
+    def __init__(self, warehouse: Warehouse) -> None:
+        keys, merge = ["hour_start", "action"], {"count": "sum(count)"}
+        self.sink = UpsertSink(warehouse, "live_hourly_action_counts", keys, merge, "hour_start")
         self.set_aside = warehouse.raw("topic_untimely_messages")
-        self.lag = lag
 
     def run(self, consumer: Consumer) -> None:
         """Consume the topic."""
         events = message_events(consumer.messages()).withColumn("reason", timing_fault())
-        counts = (
-            events.where(F.col("reason").isNull())
-            .select(to_instant("event_datetime").alias("instant"), "event_name")
-            .withWatermark("instant", interval(ALLOWED_DELAY + self.lag))
-            .groupBy(F.window("instant", "1 hour"), fill_missing("event_name").alias("action"))
-            .count()
-            .select(to_clock("window.start").alias("hour_start"), "action", "count")
-        )
-        untimely = events.where(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
-        writers = {
-            "hourly_counts": counts.writeStream.outputMode("update").foreachBatch(self.sink.upsert),
-            "untimely": untimely.writeStream.foreachBatch(partial(append_batch, self.set_aside)),
-        }
-        consumer.run(writers, _UPDATES)
+        # Only the untimely messages need their bytes, so the cached batch goes without the others'.
+        slim = events.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        consumer.run({"hourly_counts": slim.writeStream.foreachBatch(self._add)})
 
     def read(self) -> DataFrame:
         """The counts so far, unfinished hours included."""
         return self.sink.read()
 
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        on_time = F.col("reason").isNull()
+        hour = _start_of("event_datetime", WINDOW).alias("hour_start")
+        with cached(batch):
+            counts = batch.where(on_time).groupBy(hour, fill_missing("event_name").alias("action"))
+            self.sink.upsert(counts.count(), batch_id)
+            untimely = batch.where(~on_time).select(*MESSAGE_COLUMNS, "reason")
+            append_batch(self.set_aside, untimely, batch_id)
+
 
 class ResourceLoad:
-    """The busy windows of each resource: an hour of arrivals, starting every quarter hour."""
+    """The busy windows of each resource: an hour of arrivals, starting every quarter hour.
 
-    def __init__(
-        self, warehouse: Warehouse, busy: int = BUSY_MESSAGES, lag: timedelta = PARTITION_LAG
-    ) -> None:
-        self.sink = UpsertSink(warehouse, "live_resource_load", ["resource", "window_start"])
+    The stream adds up arrivals per quarter hour, and a view slides the window over them.
+    """
+
+    def __init__(self, warehouse: Warehouse, busy: int = BUSY_MESSAGES) -> None:
+        keys, merge = ["resource", "quarter_start"], {"count": "sum(count)"}
+        self.sink = UpsertSink(warehouse, "live_resource_arrivals", keys, merge, "quarter_start")
+        self.view = warehouse.view("live_resource_load", warehouse.mart_schema)
         self.busy = busy
-        self.lag = lag
 
     def run(self, consumer: Consumer) -> None:
         """Consume the topic."""
-        windows = (
+        arrivals = (
             parse_messages(consumer.messages(), "resource")
             .where(F.col("resource") != "")
-            .select("resource", to_instant("broker_time").alias("instant"))
-            .withWatermark("instant", interval(self.lag))
-            .groupBy("resource", F.window("instant", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("messages"))
-            .where(F.col("messages") >= self.busy)
-            .select("resource", to_clock("window.start").alias("window_start"), "messages")
+            .select("resource", _start_of("broker_time", SLIDE).alias("quarter_start"))
         )
-        writer = windows.writeStream.outputMode("update").foreachBatch(self.sink.upsert)
-        consumer.run({"resource_load": writer}, _UPDATES)
+        consumer.run({"resource_load": arrivals.writeStream.foreachBatch(self._add)})
 
     def read(self) -> DataFrame:
         """The busy windows so far, unfinished ones included."""
-        return self.sink.read()
+        self._publish_view()
+        return self.view.read()
+
+    def _add(self, arrivals: DataFrame, batch_id: int) -> None:
+        self.sink.upsert(arrivals.groupBy(arrivals.columns).count(), batch_id)
+        if not self.view.is_registered():
+            self._publish_view()
+
+    def _publish_view(self) -> None:
+        self.view.publish(f"""
+            SELECT resource, quarter_start - slides * INTERVAL {interval(SLIDE)} AS window_start,
+                   sum(count) AS messages
+            FROM {self.sink.published_view().name}
+            LATERAL VIEW explode(sequence(0, {WINDOW // SLIDE - 1})) AS slides
+            GROUP BY resource, window_start
+            HAVING messages >= {self.busy}
+        """)
 
 
 class LiveVisits:
-    """Visits tracked live. Each is stored once, when no message on time can extend it any more."""
+    """Visits tracked live. Each is stored once, when no message on time can extend it any more.
 
-    _QUERY = "visits"
+    A message that is read so late that its visit may have closed already goes to `set_aside`.
+    """
 
-    def __init__(self, warehouse: Warehouse, lag: timedelta = PARTITION_LAG) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.closed = warehouse.table("live_closed_visits", warehouse.mart_schema)
-        self.lag = lag
+        self.open = warehouse.mart("live_open_visits", retention=timedelta(0))
+        self.set_aside = warehouse.raw("topic_messages_behind_visits")
 
     def run(self, consumer: Consumer) -> None:
         """Consume the topic."""
-        # A message exactly at the watermark may still join a visit that ends there.
-        patience = ALLOWED_DELAY + self.lag + timedelta(milliseconds=1)
-        sessions = (
-            message_events(consumer.messages())
-            .where(F.col("patient_id").isNotNull() & timing_fault().isNull())
-            .select("patient_id", to_instant("event_datetime").alias("instant"))
-            .withWatermark("instant", interval(patience))
-            .groupBy("patient_id", F.session_window("instant", interval(VISIT_GAP)))
-            .count()
-        )
-        writer = _as_visits(sessions).writeStream.foreachBatch(partial(append_batch, self.closed))
-        consumer.run({self._QUERY: writer}, _SESSIONS)
+        events = message_events(consumer.messages())
+        messages = events.select(*POSITION, "broker_time", "patient_id", "event_datetime")
+        consumer.run({"visits": messages.writeStream.foreachBatch(partial(self._track, consumer))})
 
     def read(self) -> DataFrame:
         """The closed visits."""
         return read_batches(self.closed)
 
-    def read_with_open(self, consumer: Consumer) -> DataFrame:
-        """All visits as of the last finished micro-batch. The open ones come from its state."""
-        spark, checkpoint = self.closed.spark, consumer.query_checkpoint(self._QUERY)
-        last_batch = max(map(int, Folder(spark, f"{checkpoint}/commits").names("[0-9]*")))
-        # Reading state needs the session's stream manager, which is started on first use.
-        _ = spark.streams
-        state = spark.read.format("statestore").option("batchId", last_batch).load(checkpoint)
-        closed = self.closed.read().where(F.col("batch_id") <= last_batch).drop("batch_id")
-        return closed.unionByName(_as_visits(state.select("value.*")))
-
-
-def _as_visits(sessions: DataFrame) -> DataFrame:
-    return sessions.select(
-        "patient_id",
-        to_clock("session_window.start").alias("visit_start"),
-        (to_clock("session_window.end") - F.lit(VISIT_GAP)).alias("visit_end"),
-        F.col("count").alias("events"),
+    def read_with_open(self) -> DataFrame:
+        """All visits as of the last finished micro-batch."""
+        finished = F.col("batch_id") <= self.open.notes()["batch_id"]
+        return self.closed.read().where(finished).drop("batch_id").unionByName(self.open.read())
+
+    def _track(self, consumer: Consumer, batch: DataFrame, batch_id: int) -> None:
+        claim(self.closed)
+        self.open.declare(_visit_pieces(batch).schema)
+        notes = self.open.notes()
+        if notes.get("batch_id") == batch_id:
+            return
+        before = ArrivalClock(**notes.get("clock", {}))
+        is_behind = F.col("event_datetime") + F.lit(ALLOWED_DELAY) < before.time()
+        with cached(batch):
+            clock = before.after(batch, consumer)
+            usable = batch.where(F.col("patient_id").isNotNull() & timing_fault().isNull())
+            append_batch(self.set_aside, usable.where(is_behind), batch_id)
+            pieces = _visit_pieces(usable.where(~is_behind)).unionByName(self.open.read())
+            with cached(_joined_up(pieces)) as visits:
+                is_over = F.col("visit_end") + F.lit(VISIT_GAP + ALLOWED_DELAY) < clock.time()
+                append_batch(self.closed, visits.where(is_over), batch_id)
+                self.open.publish(visits.where(~is_over), batch_id=batch_id, clock=asdict(clock))
+
+
+def _start_of(time: str, length: timedelta) -> Column:
+    return from_epoch_micros(period_of(time, length))
+
+
+def _visit_pieces(events: DataFrame) -> DataFrame:
+    """Events combined per period too short to hold a gap, so a shared id brings only a few rows."""
+    period = period_of("event_datetime", VISIT_GAP).alias("period")
+    pieces = events.groupBy("patient_id", period).agg(
+        F.min("event_datetime").alias("visit_start"),
+        F.max("event_datetime").alias("visit_end"),
+        F.count("*").alias("events"),
+    )
+    return pieces.drop("period")
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    numbered = number_visits(pieces.toDF("patient_id", "start", "end", "events"))
+    visits = numbered.groupBy("patient_id", "visit_no").agg(
+        F.min("start"), F.max("end"), F.sum("events")
     )
+    return visits.drop("visit_no").toDF(*pieces.columns)
