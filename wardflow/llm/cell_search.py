@@ -49,25 +49,21 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def search_cells(located: DataFrame, cells: int, width: int, threshold: float) -> DataFrame:
-    """Verify each vector against the members of its `cells`, of which the first is its own.
+    """Verify each vector against the members of its `cells`: the vectors whose `home` they are.
 
     `located` also has a unique `node`, a `vector` of `width` components, and the `copies` that it
     stands for. A node with matches gets a row from each task that found some: its `links` there,
     counting copies, and a `root` to which they connect it.
     """
     tiling = Tiling.plan(located, cells, width)
-    members = located.withColumn("unit", F.lit(0).cast("long"))
-    visitors = members.withColumn("home", F.col("cells")[0])
+    rows = located.withColumn("unit", F.lit(0).cast("long"))
 
     def verify(member_rows: pa.Table, visitor_rows: pa.Table) -> pa.Table:
         return _verify(member_rows, visitor_rows, threshold)
 
-    return (
-        members.mapInArrow(tiling.route_members, members.schema)
-        .groupBy("unit")
-        .cogroup(visitors.mapInArrow(tiling.route_visitors, visitors.schema).groupBy("unit"))
-        .applyInArrow(verify, "node long, root long, links long")
-    )
+    members = rows.mapInArrow(tiling.route_members, rows.schema).groupBy("unit")
+    visitors = rows.mapInArrow(tiling.route_visitors, rows.schema).groupBy("unit")
+    return members.cogroup(visitors).applyInArrow(verify, "node long, root long, links long")
 
 
 @dataclass(frozen=True)
@@ -81,10 +77,12 @@ class Tiling:
     @classmethod
     def plan(cls, located: DataFrame, cells: int, width: int) -> Tiling:
         """Lay out the tiles from exact counts, of which one row per cell is collected."""
+        listed = F.posexplode(F.array_prepend("cells", F.col("home"))).alias("place", "cell")
+        is_home = F.col("place") == 0
         counted = (
-            located.select(F.posexplode("cells").alias("rank", "cell"))
+            located.select(listed)
             .groupBy("cell")
-            .agg(F.count_if(F.col("rank") == 0).alias("members"), F.count("*").alias("visits"))
+            .agg(F.count_if(is_home).alias("members"), F.count_if(~is_home).alias("visits"))
             .toArrow()
         )
         members, visits = np.zeros((2, cells), np.int64)
@@ -98,7 +96,7 @@ class Tiling:
     def route_members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each vector to every unit of the tile that it lies in."""
         for batch in batches:
-            home = _cell_matrix(batch)[:, 0]
+            home = batch["home"].to_numpy()
             start, stop = self.cell_offsets[home], self.cell_offsets[home + 1]
             tile = (start + _scatter(batch["node"].to_numpy(), stop - start)) // self.tile_size
             first, copies = self.unit_offsets[tile], np.diff(self.unit_offsets)[tile]
@@ -110,16 +108,18 @@ class Tiling:
         """Send each vector to one unit of every tile that it visits, with the cells there."""
         units = np.diff(self.unit_offsets)
         for batch in batches:
-            cells = _cell_matrix(batch)
+            cells, lengths = flatten_lists(batch["cells"])
             first, spans = _tile_spans(self.cell_offsets, self.tile_size, cells)
-            for low, high in cut_by_size(spans.sum(axis=1), VISITS_PER_BLOCK):
-                span = spans[low:high]
-                row = np.arange(low, high).repeat(span.sum(axis=1))
-                tile = expand_ranges(first[low:high].ravel(), span.ravel())
+            offsets = offsets_of(lengths)
+            trips = np.diff(offsets_of(spans)[offsets])
+            for low, high in cut_by_size(trips, VISITS_PER_BLOCK):
+                block = slice(offsets[low], offsets[high])
+                row = np.arange(low, high).repeat(trips[low:high])
+                tile = expand_ranges(first[block], spans[block])
                 order = np.lexsort([tile, row])
                 starts = run_starts((row * len(units) + tile)[order])
                 routed, tile = batch.take(row[order[starts]]), tile[order[starts]]
-                visited = cells[low:high].ravel().repeat(span.ravel())[order]
+                visited = cells[block].repeat(spans[block])[order]
                 yield _replace(
                     routed,
                     unit=self.unit_offsets[tile] + _scatter(routed["node"].to_numpy(), units[tile]),
@@ -142,10 +142,6 @@ def _scatter(nodes: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return (fraction * choices).astype(np.int64)
 
 
-def _cell_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return flatten_lists(rows["cells"])[0].reshape(len(rows), -1)
-
-
 def _replace(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, batch[name]) for name in batch.column_names})
 
@@ -160,9 +156,9 @@ def _verify(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table
     copies[number] = np.concatenate([members["copies"], visitors["copies"]])
     sets = DisjointSets(len(nodes))
 
-    homes, member_cells = visitors["home"].to_numpy(), _cell_matrix(members)
-    member_visits = (np.arange(len(members))[:, None] << 32 | np.sort(member_cells)).ravel()
-    for visitor, member in _matches(members, member_cells[:, 0], visitors, threshold):
+    homes, (cells, lengths) = visitors["home"].to_numpy(), flatten_lists(members["cells"])
+    member_visits = np.sort(np.append(np.arange(len(members)).repeat(lengths) << 32 | cells, -1))
+    for visitor, member in _matches(members, visitors, threshold):
         # If the member visits the visitor's cell too, only the smaller node's visit counts.
         back = member << 32 | homes[visitor]
         mutual = member_visits.take(np.searchsorted(member_visits, back), mode="clip") == back
@@ -175,13 +171,13 @@ def _verify(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table
 
 
 def _matches(
-    members: pa.Table, homes: np.ndarray, visitors: pa.Table, threshold: float
+    members: pa.Table, visitors: pa.Table, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of row numbers: visitors, and the members of a visited cell that are close enough."""
     member_vectors, visitor_vectors = as_matrix(members["vector"]), as_matrix(visitors["vector"])
     cells, lengths = flatten_lists(visitors["cells"])
     visitors_by_cell = _group(np.arange(len(visitors)).repeat(lengths), cells)
-    for cell, inside in _group(np.arange(len(members)), homes).items():
+    for cell, inside in _group(np.arange(len(members)), members["home"].to_numpy()).items():
         visiting = visitors_by_cell.get(cell, ())
         step = max(1, COSINES_PER_BLOCK // len(inside))
         for start in range(0, len(visiting), step):

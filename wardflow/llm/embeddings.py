@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cosine, found through an inverted multi-index.
 
-Equal vectors are searched once. The codebooks are fitted on a bounded sample, and every vector is
-indexed. Each visits as many of its nearest cells as the target recall needs, and what it meets
-there is verified in double precision. So no link is false, and a few may be missed.
+The codebooks are fitted on a bounded sample, and every vector is indexed. Each visits as many of
+its nearest cells as the target recall needs, and what it meets there is verified in double
+precision. So no link is false, and a few may be missed. Equal vectors are searched once, and each
+crowd of near-copies gets a cell of its own that only outsiders visit.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.batches import lists_of, map_pieces
 from wardflow.llm.cell_search import COSINES_PER_BLOCK, as_matrix, cosines, search_cells
 from wardflow.llm.components import label_groups
+from wardflow.llm.crowds import Crowds
 from wardflow.llm.multi_index import MultiIndex
 from wardflow.llm.sampling import draw_rows, uniform_hash
 from wardflow.operators.skew import skew_join
@@ -101,10 +103,13 @@ class EmbeddingDeduplicator:
             index.cells_for_recall(*pairs, self.target_recall)
             for pairs in (self._borderline_pairs(sample), self._audited_pairs(sample, nodes))
         )
-        locate = partial(_nearest_cells, index=index, count=visits)
-        cells = map_pieces(F.col("vector"), locate, "array<int>")
-        located = materialize(nodes.withColumn("cells", cells))
-        found = materialize(search_cells(located, index.size**2, width, self.threshold))
+        crowds = Crowds.find(sample, self.threshold)
+        locate = partial(_locate, index=index, visits=visits, crowds=crowds)
+        place = map_pieces(F.col("vector"), locate, "home int, cells array<int>")
+        located = materialize(nodes.withColumn("place", place).select(*nodes.columns, "place.*"))
+        grid = index.size**2
+        compared = search_cells(located, grid + len(crowds.centres), width, self.threshold)
+        found = materialize(compared.union(_inside_crowds(located.where(F.col("home") >= grid))))
         release(located)
         return found
 
@@ -141,9 +146,23 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
 
 
-def _nearest_cells(vectors: pa.Array, index: MultiIndex, count: int) -> pa.Array:
-    cells = index.nearest_cells(_unit(as_matrix(vectors)), count)
-    return lists_of(cells.ravel(), np.full(len(vectors), count))
+def _locate(vectors: pa.Array, index: MultiIndex, visits: int, crowds: Crowds) -> pa.Array:
+    """Each vector's `home` and the `cells` that it visits. Crowds are numbered after the grid."""
+    units = _unit(as_matrix(vectors))
+    nearest, (own, touched) = index.nearest_cells(units, visits), crowds.locate(units)
+    crowd_cells = np.arange(len(crowds.centres), dtype=np.int32) + index.size**2
+    is_outsider = ~own.any(axis=1)
+    home = np.where(is_outsider, nearest[:, 0], own @ crowd_cells)
+    cells = np.hstack([nearest, np.broadcast_to(crowd_cells, own.shape)])
+    visited = np.hstack([np.broadcast_to(is_outsider[:, None], nearest.shape), touched])
+    lists = lists_of(cells[visited], visited.sum(axis=1))
+    return pa.StructArray.from_arrays([home, lists], ["home", "cells"])
+
+
+def _inside_crowds(members: DataFrame) -> DataFrame:
+    """Each member's `links` to the rest of its crowd. Crowds are few: at most one per candidate."""
+    crowds = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(crowds), "home").selectExpr("node", "root", "size - copies")
 
 
 def _weakest_links(
