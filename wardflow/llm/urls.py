@@ -6,7 +6,6 @@ no matter if one host has most of the pages.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -14,6 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.labels import ascii_lower
 from wardflow.llm.boosting import Booster, Ensemble
 from wardflow.llm.sampling import draw_rows, uniform_hash
 from wardflow.sources.scratch import materialize, materialize_and_count, release
@@ -56,7 +56,7 @@ class UrlModel:
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased. Else empty."""
-    return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_url_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
