@@ -1,90 +1,84 @@
-"""Ordered patterns of two to four actions that many patients go through."""
+"""Ordered patterns of two to four actions that many patients go through.
+
+A path has (a, b, c, d) exactly if its first b after its first a comes before its last c before its
+last d. Aggregates find those two times for every pair of common actions, so no path is ever held
+whole, however long it is. Patterns then grow one action at a time, from frequent prefixes only.
+"""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros
 from wardflow.operators.skew import skew_join
 from wardflow.operators.staging import present
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, materialize_and_count, release
 
 MIN_SUPPORT = Fraction(1, 10)
-LONG_PATH_EVENTS = 1_000
-
-# The shortening of long paths is exact for patterns up to this length and no further.
-_LONGEST_PATTERN = 4
-# PrefixSpan finishes a prefix in a single task only once its projected paths are this small.
-_ITEMS_PER_LOCAL_SEARCH = 500_000
 
 
-def frequent_sequences(
-    events: DataFrame, min_support: Fraction = MIN_SUPPORT, long_path: int = LONG_PATH_EVENTS
-) -> DataFrame:
+def frequent_sequences(events: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Each `pattern` that at least `min_support` of the patients have at strictly rising times."""
     rows = present(events, "patient_id", "event_name", "event_datetime").select(
-        "patient_id", "event_name", epoch_micros("event_datetime").alias("time")
+        "patient_id", "event_name", epoch_micros("event_datetime")
     )
+    rows = rows.toDF("patient_id", "action", "time")
     spans = materialize(
-        rows.groupBy("patient_id", "event_name").agg(
-            F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("events")
+        rows.groupBy("patient_id", "action").agg(
+            F.min("time").alias("first"), F.max("time").alias("last")
         )
     )
     patients = spans.select("patient_id").distinct().count()
     needed = math.ceil(patients * min_support)
-    # An action that too few patients have can't be in any frequent pattern.
-    common = spans.groupBy("event_name").count().where(F.col("count") >= needed).drop("count")
-    common = materialize(common)
-    rows, spans = (skew_join(part, common, ["event_name"], "left_semi") for part in (rows, spans))
-
-    moments = _shorten_long_paths(rows, spans, long_path).repartition("patient_id")
-    moments = moments.groupBy("patient_id", "time").agg(F.collect_set("event_name").alias("items"))
-    in_order = F.sort_array(F.collect_list(F.struct("time", "items")))["items"]
-    paths = materialize(moments.groupBy("patient_id").agg(in_order.alias("sequence")))
-
-    # Half a patient less keeps rounding from raising the threshold by one.
-    miner = PrefixSpan(
-        minSupport=max(needed - 0.5, 0) / max(paths.count(), 1),
-        maxPatternLength=_LONGEST_PATTERN,
-        maxLocalProjDBSize=_ITEMS_PER_LOCAL_SEARCH,
+
+    def frequent(holders: DataFrame, key: str) -> DataFrame:
+        return materialize(holders.groupBy(key).count().where(F.col("count") >= needed))
+
+    common = frequent(spans, "action")
+    rows, anchors = (skew_join(part, common, ["action"], "left_semi") for part in (rows, spans))
+    pairs, size = materialize_and_count(_pair_times(rows, anchors))
+
+    # Each row is one patient's pattern, with the earliest time at which its second action falls.
+    holders = pairs.where(F.col("after_other").isNotNull()).select(
+        "patient_id", F.array("other", "action").alias("pattern"), "after_other"
     )
-    pattern = F.flatten("sequence")
+    found = [frequent(holders, "pattern")]
+    for grow, times in ((_third_action, anchors), (_fourth_action, pairs)):
+        holders = grow(skew_join(holders, found[-1], ["pattern"], "left_semi", size), times)
+        found.append(frequent(holders, "pattern"))
+    release(spans, common, pairs)
+    twos, threes, fours = found
+    counts = twos.union(threes).union(fours).toDF("pattern", "patients")
+    return counts.withColumn("support", F.col("patients") / patients)
+
+
+def _pair_times(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """When an `action` first follows a patient's first `other`, and last precedes their last."""
+    anchor = F.struct(F.col("action").alias("other"), "first", "last")
+    anchors = spans.groupBy("patient_id").agg(F.collect_list(anchor).alias("anchors"))
+    time = F.col("time")
     return (
-        miner.findFrequentSequentialPatterns(paths)
-        .where((F.size("sequence") >= 2) & (F.size(pattern) == F.size("sequence")))
-        .select(pattern, "freq", F.col("freq") / patients)
-        .toDF("pattern", "patients", "support")
+        skew_join(rows, anchors, ["patient_id"])
+        .select("patient_id", "action", time, F.inline("anchors"))
+        .groupBy("patient_id", "action", "other")
+        .agg(
+            F.min(F.when(time > F.col("first"), time)).alias("after_other"),
+            F.max(F.when(time < F.col("last"), time)).alias("before_other"),
+        )
     )
 
 
-def _shorten_long_paths(rows: DataFrame, spans: DataFrame, long_path: int) -> DataFrame:
-    """Replace each long path by a part of it that has exactly the same patterns.
+def _third_action(holders: DataFrame, spans: DataFrame) -> DataFrame:
+    later = holders.join(spans, "patient_id").where(F.col("last") > F.col("after_other"))
+    pattern = F.array_append("pattern", F.col("action")).alias("pattern")
+    return later.select("patient_id", pattern, "after_other", "action")
 
-    If a path has (a, b, c, d) anywhere, it has it at the first a, the next b after that, the last d
-    and the last c before that. Only such events are needed. Their number depends on the common
-    actions alone, and aggregates find them, so a path of any length ends up fitting in one row.
-    """
-    anchors = F.collect_list(F.struct("first", "last")).alias("anchors")
-    by_patient = spans.groupBy("patient_id").agg(F.sum("events").alias("events"), anchors)
-    long_paths = materialize(by_patient.where(F.col("events") > long_path).drop("events"))
 
-    time = F.col("time")
-    witnesses = F.array(
-        F.min(time),
-        F.max(time),
-        F.min(F.when(time > F.col("first"), time)),
-        F.max(F.when(time < F.col("last"), time)),
-    )
-    shortened = (
-        skew_join(rows, long_paths, ["patient_id"])
-        .select("patient_id", "event_name", "time", F.inline("anchors"))
-        .groupBy("patient_id", "event_name", "first", "last")
-        .agg(F.array_compact(witnesses).alias("times"))
-        .select("patient_id", "event_name", F.explode("times").alias("time"))
-    )
-    return skew_join(rows, long_paths, ["patient_id"], "left_anti").unionByName(shortened)
+def _fourth_action(holders: DataFrame, pairs: DataFrame) -> DataFrame:
+    endings = holders.join(pairs.drop("after_other"), ["patient_id", "action"])
+    later = endings.where(F.col("before_other") > F.col("after_other"))
+    return later.select(F.array_append("pattern", F.col("other")).alias("pattern"))
