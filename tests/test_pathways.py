@@ -13,8 +13,9 @@ from wardflow.pathways import process_model, queries
 from wardflow.pathways.sequences import frequent_sequences
 
 
-@pytest.mark.parametrize("long_path", [5, 1_000])
-def test_frequent_sequences_equal_brute_force(spark, long_path):
+@pytest.mark.parametrize("setting", ["spark", "as_if_large"])
+def test_frequent_sequences_equal_brute_force(spark, request, setting):
+    request.getfixturevalue(setting)
     rng = random.Random(11)
     lengths = {f"p{n}": rng.randint(1, 22) for n in range(30)}
     paths = {
@@ -33,13 +34,20 @@ def test_frequent_sequences_equal_brute_force(spark, long_path):
         }
     )
     log = [(who, a, None, NOON + hour * HOUR) for who, path in paths.items() for hour, a in path]
-    found = frequent_sequences(events_frame(spark, log), Fraction(1, 10), long_path).collect()
+    found = frequent_sequences(events_frame(spark, log), Fraction(1, 10)).collect()
     assert {tuple(row.pattern): row.patients for row in found} == {
         pattern: patients for pattern, patients in support.items() if patients >= 3
     }
     assert all(row.support == row.patients / 30 for row in found)
 
 
+def test_simultaneous_actions_make_no_pattern(spark):
+    moments = [(f"p{n}", NOON + hour * HOUR) for n in range(200) for hour in (0, 1)]
+    log = [(who, f"action {n}", None, time) for who, time in moments for n in range(29)]
+    found = frequent_sequences(events_frame(spark, log)).collect()
+    assert Counter((len(row.pattern), row.patients) for row in found) == {(2, 200): 29 * 29}
+
+
 def known_process(rng):
     """Check-in, two tests in either order, then either a drug or a loop of dressing and review."""
     tests = rng.sample(["blood", "scan"], 2)
@@ -54,8 +62,7 @@ def test_choice_loop_and_parallel_branches_are_rediscovered(spark, warehouse):
     log += path_events("no scan", ["arrive", "blood", "decide", "drug", "leave"])
     log += path_events("backwards", ["leave", "decide", "arrive"])
     log += [(None, "drug", None, NOON), ("p1", None, None, NOON), ("p1", "drug", None, None)]
-    limits = process_model.Thresholds(log_share=0.005)
-    scores = process_model.mine_process(warehouse, events_frame(spark, log), limits)
+    scores = process_model.mine_process(warehouse, events_frame(spark, log))
 
     model = warehouse.mart(process_model.MODEL_TABLE).read()
     assert {(a.source, a.target): (a.relation, a.gateway) for a in model.collect()} == {
@@ -81,6 +88,24 @@ def test_choice_loop_and_parallel_branches_are_rediscovered(spark, warehouse):
     assert by_patient["backwards"][1:] == (1, 4, 4, 0, 0)
 
 
+def test_small_pathways_long_loops_and_simultaneous_actions(spark, warehouse):
+    log = [event for n in range(700) for event in path_events(f"p{n}", [f"go {n}", f"stop {n}"])]
+    for n in range(30):
+        log += path_events(f"loop {n}", ["in", *"abc" * (1 + n % 3), "out"])
+        log += path_events(f"loop {n}", ["in", *"abc", "out"], NOON + 9 * DAY)
+        steps = [("admit", 0), ("pulse", 1), ("temperature", 1), ("rest", 2)]
+        log += [(f"tie {n}", action, None, NOON + hour * HOUR) for action, hour in steps]
+    scores = process_model.mine_process(warehouse, events_frame(spark, log))
+    assert Counter(row.fitness for row in scores.collect()) == {1: 760}
+
+    model = warehouse.mart(process_model.MODEL_TABLE).read().collect()
+    assert {(a.source, a.target): a.relation for a in model if a.relation != "sequence"} == {
+        ("c", "a"): "loop",
+        ("pulse", "temperature"): "parallel",
+        ("temperature", "pulse"): "parallel",
+    }
+
+
 def test_conformance_does_not_depend_on_how_hot_keys_are_cut(spark, odd_dir, request):
     whole = rows_of(queries.discover_process_model(spark, odd_dir))
     request.getfixturevalue("as_if_large")

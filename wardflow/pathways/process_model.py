@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import micros_in
+from wardflow.functions.clock import epoch_micros, from_epoch_micros, micros_in
 from wardflow.functions.labels import plain_spelling
-from wardflow.operators.ordered import following, previous
-from wardflow.operators.timelines import VISIT_GAP, steps
-from wardflow.sources.scratch import materialize_and_measure
+from wardflow.operators.ordered import following, previous, scan_in_order
+from wardflow.operators.skew import skew_join
+from wardflow.operators.staging import present
+from wardflow.operators.timelines import VISIT_GAP, number_visits
+from wardflow.sources.scratch import materialize, materialize_and_count, release
 from wardflow.sources.warehouse import Warehouse
 
 MODEL_TABLE = "mart_process_model"
@@ -30,88 +32,69 @@ END = "END"
 class Thresholds:
     """How much evidence the model asks for.
 
-    An arc needs `log_share` of all moves, which limits the model to `1 / log_share` arcs, and
-    `local_share` of the moves at its quieter end. Of two opposite arcs, `bounce_share` of the
-    rarer one's moves must come straight back for a loop. Otherwise they are parallel, unless the
-    `dependency` between them shows that one direction prevails.
+    An arc needs `local_share` of the moves at its quieter end, however small a part of the log that
+    is. Two activities are parallel if `tie_share` of the moves between them take no time. Failing
+    that, of two opposite arcs `bounce_share` of the rarer one's moves must come straight back for
+    a loop, or else they are parallel unless the `dependency` between them shows that one direction
+    prevails. An arc closes a longer loop if `return_share` of its moves lead back to an activity
+    that the visit has had before.
     """
 
-    log_share: float = 0.0005
     local_share: float = 0.05
+    tie_share: float = 0.5
     bounce_share: float = 0.1
     dependency: float = 0.6
+    return_share: float = 0.9
 
 
 def patient_moves(events: DataFrame) -> DataFrame:
-    """Per patient and pair of neighbouring activities in a visit: `moves` and `bounces`.
+    """Store, per patient and pair of neighbouring activities in a visit, their `moves`.
 
-    A bounce is a move that goes straight back. Spelling variants count as one activity, and exact
-    repeats of an event as one step.
+    Of those, `ties` take no time, `bounces` go straight back, and `returns` lead to an activity
+    that the visit has had before. Spelling variants count as one activity, and exact repeats of an
+    event as one step.
     """
-    scans = {
-        "before": previous("label"),
-        "micros_before": previous("micros"),
-        "after": following("label"),
-        "micros_after": following("micros"),
-    }
-    gap, now, activity = micros_in(VISIT_GAP), F.col("micros"), F.col("label")
-    before = F.when(now - F.col("micros_before") <= gap, F.col("before")).otherwise(START)
-    after = F.when(F.col("micros_after") - now <= gap, F.col("after")).otherwise(END)
-    is_repeat = (before == activity) & (F.col("micros_before") == now)
-    bounces = (before == after) & (before != activity) & (F.col("copies") == 1)
-    made = F.array(
-        F.when(~is_repeat, _move(before, activity, bounces)),
-        F.when(after == END, _move(activity, after, F.lit(False))),
+    pieces, size = materialize_and_count(_moves_by_period(events))
+    periods = pieces.groupBy("patient_id", "period").agg(
+        from_epoch_micros(F.min("first.micros")).alias("start"),
+        from_epoch_micros(F.max("last")).alias("end"),
     )
-    return (
-        steps(events, "event_name", scans, plain_spelling)
-        .select("patient_id", F.inline(made))
-        .where(F.col("source").isNotNull())
+    visits = materialize(number_visits(periods).drop("start", "end"))
+    entries = Window.partitionBy("patient_id", "visit_no", "target")
+    brings_target = F.col("first") == F.min("first").over(entries)
+    moves = materialize(
+        skew_join(pieces, visits, ["patient_id", "period"], total=size)
+        .withColumn("returns", F.col("moves") - brings_target.cast("long"))
         .groupBy("patient_id", "source", "target")
-        .agg(F.count("*").alias("moves"), F.count_if("bounces").alias("bounces"))
+        .agg(*_sums())
     )
+    release(pieces, visits)
+    return moves
 
 
-def discover(moves: DataFrame, total_moves: int, limits: Thresholds = Thresholds()) -> DataFrame:
+def discover(moves: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """The model: one row per allowed move from `source` to `target`.
 
     `relation` is `sequence`, `loop` or `parallel` (either order will do). Where several arcs leave
     an activity, `gateway` is `and` for a branch that runs alongside those in `alongside`, and
     `xor` for one that is chosen instead of the others.
     """
-    count, reverse = F.col("moves"), F.col("reverse_moves")
-    leaving, entering = Window.partitionBy("source"), Window.partitionBy("target")
-    either_way = Window.partitionBy(F.least("source", "target"), F.greatest("source", "target"))
-    relation = (
-        F.when(F.col("source") == F.col("target"), "loop")
-        .when(reverse == 0, "sequence")
-        .when(F.col("bounces") >= F.least(count, reverse) * limits.bounce_share, "loop")
-        .when(F.abs("dependency") < limits.dependency, "parallel")
-        .when(F.col("dependency") > 0, "sequence")
-    )
-    # Every window below sees at most 1 / log_share rows.
-    arcs = (
-        moves.groupBy("source", "target")
-        .agg(F.sum("moves").alias("moves"), F.sum("bounces").alias("bounces"))
-        .where(count >= total_moves * limits.log_share)
-        .withColumn("traffic", F.least(F.sum(count).over(leaving), F.sum(count).over(entering)))
-        .where(count >= F.col("traffic") * limits.local_share)
-        .withColumn("reverse_moves", F.sum(count).over(either_way) - count)
-        .withColumn("bounces", F.sum("bounces").over(either_way))
-        .withColumn("dependency", (count - reverse) / (count + reverse + 1))
-        .select("source", "target", relation.alias("relation"), "moves", "dependency")
-        .where(F.col("relation").isNotNull())
-    )
-
+    arcs = materialize(_relations(_well_used_arcs(moves, limits), limits))
     is_parallel = F.col("relation") == "parallel"
-    branches = F.collect_set(F.when(~is_parallel, F.col("target"))).over(leaving)
-    partners = F.collect_set(F.when(is_parallel, F.col("source"))).over(entering)
-    alongside = F.when(is_parallel, F.array()).otherwise(F.array_intersect("branches", "partners"))
-    gateway = F.when(F.size(alongside) > 0, "and").when(
-        ~is_parallel & (F.size("branches") > 1), "xor"
+    branches = arcs.where(~is_parallel).select("source", "target")
+    partners = arcs.where(is_parallel).select("target", F.col("source").alias("partner"))
+    together = (
+        skew_join(branches, partners, ["target"])
+        .join(branches.toDF("source", "partner"), ["source", "partner"], "left_semi")
+        .groupBy("source", "target")
+        .agg(F.sort_array(F.collect_list("partner")).alias("alongside"))
     )
-    return arcs.withColumns({"branches": branches, "partners": partners}).select(
-        *arcs.columns, gateway.alias("gateway"), F.sort_array(alongside).alias("alongside")
+    forks = skew_join(arcs, branches.groupBy("source").count(), ["source"], "left")
+    is_choice = ~is_parallel & (F.col("count") > 1)
+    return forks.join(together, ["source", "target"], "left").select(
+        *arcs.columns,
+        F.when(F.col("alongside").isNotNull(), "and").when(is_choice, "xor").alias("gateway"),
+        F.coalesce("alongside", F.array()).alias("alongside"),
     )
 
 
@@ -122,9 +105,8 @@ def conformance(moves: DataFrame, model: DataFrame) -> DataFrame:
     branches that were opened and never taken. `fitness` is 1 without either, and falls toward 0.
     """
     count = F.col("moves")
-    # A discovered model has at most 1 / log_share arcs.
-    arcs = F.broadcast(model.select("source", "target", "relation", "alongside"))
-    replayed = moves.join(arcs, ["source", "target"], "left")
+    arcs = model.select("source", "target", "relation", "alongside")
+    replayed = skew_join(moves, arcs, ["source", "target"], "left")
     done = replayed.select(
         "patient_id",
         F.col("target").alias("activity"),
@@ -156,11 +138,87 @@ def mine_process(
     warehouse: Warehouse, events: DataFrame, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """Discover and store the model, and return every patient's conformance to it."""
-    moves, total = materialize_and_measure(patient_moves(events), F.sum("moves"))
+    moves = patient_moves(events)
     model = warehouse.mart(MODEL_TABLE)
-    model.publish(discover(moves, total or 0, limits))
+    model.publish(discover(moves, limits))
     return conformance(moves, model.read())
 
 
-def _move(source: Column, target: Column, bounces: Column) -> Column:
-    return F.struct(source.alias("source"), target.alias("target"), bounces.alias("bounces"))
+def _moves_by_period(events: DataFrame) -> DataFrame:
+    """Moves counted per period too short to hold a gap, with their `first` and `last` position."""
+    rows = present(events, "patient_id", "event_datetime", "event_name").select(
+        "patient_id",
+        epoch_micros("event_datetime").alias("micros"),
+        plain_spelling("event_name").alias("label"),
+        F.lit(1).cast("long").alias("copies"),
+    )
+    scans = {
+        "before": previous("label"),
+        "micros_before": previous("micros"),
+        "after": following("label"),
+        "micros_after": following("micros"),
+    }
+    # Simultaneous events are ordered by lot. By name, they would look like a sequence.
+    order = ["micros", "lot", "label"]
+    drawn = rows.withColumn("lot", F.hash("patient_id", "micros", "label"))
+    steps = scan_in_order(drawn, ["patient_id"], order, scans, "copies", events.count())
+
+    gap, now, activity = micros_in(VISIT_GAP), F.col("micros"), F.col("label")
+    before = F.when(now - F.col("micros_before") <= gap, F.col("before")).otherwise(START)
+    after = F.when(F.col("micros_after") - now <= gap, F.col("after")).otherwise(END)
+    ties = F.col("micros_before").eqNullSafe(now)
+    bounces = (before == after) & (before != activity) & (F.col("copies") == 1)
+    made = F.array(
+        F.when(~(ties & (before == activity)), _move(before, activity, ties, bounces)),
+        F.when(after == END, _move(activity, after, F.lit(False), F.lit(False))),
+    )
+    return (
+        steps.select("patient_id", *order, F.inline(made))
+        .where(F.col("source").isNotNull())
+        .groupBy("patient_id", (now - F.pmod(now, F.lit(gap))).alias("period"), "source", "target")
+        .agg(
+            F.count("*").alias("moves"),
+            *(F.count_if(name).alias(name) for name in ("ties", "bounces")),
+            F.min(F.struct(*order)).alias("first"),
+            F.max(now).alias("last"),
+        )
+    )
+
+
+def _well_used_arcs(moves: DataFrame, limits: Thresholds) -> DataFrame:
+    counted, size = materialize_and_count(moves.groupBy("source", "target").agg(*_sums()))
+    arcs = counted
+    for end in ("source", "target"):
+        traffic = counted.groupBy(end).agg(F.sum("moves").alias(f"at_{end}"))
+        arcs = skew_join(arcs, traffic, [end], total=size)
+    return arcs.where(F.col("moves") >= F.least("at_source", "at_target") * limits.local_share)
+
+
+def _relations(arcs: DataFrame, limits: Thresholds) -> DataFrame:
+    count, reverse = F.col("moves"), F.col("reverse_moves")
+    either_way = Window.partitionBy(F.least("source", "target"), F.greatest("source", "target"))
+    bounces_back = F.col("bounces") >= F.least(count, reverse) * limits.bounce_share
+    relation = (
+        F.when(F.col("source") == F.col("target"), "loop")
+        .when(F.col("ties") >= (count + reverse) * limits.tie_share, "parallel")
+        .when((reverse > 0) & bounces_back, "loop")
+        .when((reverse > 0) & (F.abs("dependency") < limits.dependency), "parallel")
+        .when(F.col("returns") >= count * limits.return_share, "loop")
+        .when(F.col("dependency") > 0, "sequence")
+    )
+    return (
+        arcs.withColumn("reverse_moves", F.sum(count).over(either_way) - count)
+        .withColumns({name: F.sum(name).over(either_way) for name in ("ties", "bounces")})
+        .withColumn("dependency", (count - reverse) / (count + reverse + 1))
+        .select("source", "target", relation.alias("relation"), "moves", "dependency")
+        .where(F.col("relation").isNotNull())
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("moves", "ties", "bounces", "returns")]
+
+
+def _move(*values: Column) -> Column:
+    names = ("source", "target", "ties", "bounces")
+    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
