@@ -183,8 +183,18 @@ def test_segments_are_tight_and_their_profiles_stored(warehouse, events):
         assert (size, share) == pytest.approx((sizes[segment], means.loc[segment, action]))
 
 
-def test_equal_profiles_share_a_segment_when_actions_overflow(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(segments, "OWN_DIMENSIONS", 2)
+def test_kinds_of_care_are_told_apart_among_thousands_of_actions(spark, warehouse):
+    patient, step = F.col("id") % 24, F.floor(F.col("id") / 24)
+    action = F.when(step < 5_000, step).otherwise(-1 - patient % 6)
+    log = spark.range(24 * 7_000).select(patient.alias("patient_id"), action.alias("event_name"))
+    labels = segments.segment_patients(warehouse, log).collect()
+    assert len({(row.patient_id % 6, row.segment) for row in labels}) == 6
+    assert len({row.segment for row in labels}) == 6
+    profile = segments._profiles(log.groupBy(log.columns).count()).first().features
+    assert profile.size == 5_006 and profile.numNonzeros() == 5_001
+
+
+def test_equal_profiles_share_a_segment(spark, warehouse):
     paths = {"a": "xy", "b": "xxyy", "": "z", "c": "zzz", "d": "uvw"}
     log = [event for patient, path in paths.items() for event in path_events(patient, path)]
     log += [(None, "x", None, None), ("e", None, None, None)]

@@ -8,20 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wardflow.operators.numbering import number_rows
 from wardflow.operators.skew import skew_join
 from wardflow.operators.staging import present
-from wardflow.session import small_frame
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, materialize_and_count, release
 from wardflow.sources.warehouse import Warehouse
 
 PROFILES_TABLE = "mart_segment_profiles"
 SEGMENTS = 6
 
-# The most widespread actions get a dimension each. Any others share the remaining ones by hash,
-# which keeps the centres small even if the action field fills with free text.
-OWN_DIMENSIONS = 4_096
-SHARED_DIMENSIONS = 1_024
-
 
 def segment_patients(
     warehouse: Warehouse, events: DataFrame, segments: int = SEGMENTS, seed: int = 1
@@ -51,21 +46,15 @@ def segment_patients(
         .withColumn("mean_share", F.col("shares") / F.col("patients"))
         .select("segment", "patients", "action", "mean_share")
     )
+    release(counts, profiles)
     return patients
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
     """Per patient: `events`, and the shares of their actions as the sparse vector `features`."""
-    spread = counts.groupBy("event_name").count().orderBy(F.desc("count"), "event_name")
-    own = [(row["event_name"], place) for place, row in enumerate(spread.take(OWN_DIMENSIONS))]
-    size = len(own) + (SHARED_DIMENSIONS if len(own) == OWN_DIMENSIONS else 0)
-    places = small_frame(counts.sparkSession, own, "event_name string, place int")
-    shared = OWN_DIMENSIONS + F.pmod(F.hash("event_name"), F.lit(SHARED_DIMENSIONS))
-    cells = (
-        counts.join(F.broadcast(places), "event_name", "left")
-        .groupBy("patient_id", F.coalesce("place", shared).alias("dimension"))
-        .agg(F.sum("count").alias("count"))
-    )
+    actions = counts.select("event_name").distinct()
+    dimensions, size = materialize_and_count(number_rows(actions, ["event_name"], "dimension"))
+    cells = skew_join(counts, dimensions, ["event_name"])
     patients = cells.groupBy("patient_id").agg(
         F.sum("count").alias("events"),
         F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("cells"),
