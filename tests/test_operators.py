@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,8 +14,9 @@ from tests.comparing import rows_of
 from tests.samples import NOON
 from wardflow.operators import graph, ordered, skew
 from wardflow.operators.asof import asof_join
+from wardflow.operators.numbering import number_rows, running_totals
 from wardflow.operators.quantiles import exact_quantiles
-from wardflow.session import small_frame
+from wardflow.session import session_settings, small_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -172,3 +175,30 @@ def test_hops_take_the_shortest_way_through_groups(spark):
     assert sorted(graph.hops_from(seeds, members, "node", ["place"]).collect()) == sorted(
         expected.items()
     )
+
+
+def test_hops_write_only_frontiers_and_free_them(spark, monkeypatch):
+    written, store = [], graph.materialize_and_count
+
+    def store_and_note(rows):
+        stored, size = store(rows)
+        written.append(size)
+        return stored, size
+
+    monkeypatch.setattr(graph, "materialize_and_count", store_and_note)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("work-*"))
+    chain = [(link + side, link) for link in range(8) for side in (0, 1)]
+    members = small_frame(spark, chain, "node long, place long")
+    found = graph.hops_from(spark.range(1).toDF("node"), members, "node", ["place"])
+    assert dict(found.collect()) == {node: node for node in range(9)}
+    assert written == [len(chain), *[1] * 8, 0]
+    assert len(set(shared.glob("work-*")) - before) == 1
+
+
+def test_running_totals_carry_across_ranges(spark):
+    rows = spark.range(0, 500, numPartitions=4).select((F.col("id") * 37 % 500).alias("n"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = running_totals(rows, ["n"], {"total": F.col("n")})
+        numbered = number_rows(totals, [F.desc("n")], "place").collect()
+    assert sorted(numbered) == list(zip(range(500), accumulate(range(500)), range(499, -1, -1)))

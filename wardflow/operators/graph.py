@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.skew import find_hot_keys, skew_join, tasks_for
+from wardflow.operators.skew import HotKeys, find_hot_keys, skew_join, tasks_for
 from wardflow.sources.scratch import (
     cached,
     materialize,
     materialize_and_count,
     materialize_and_measure,
+    release,
 )
 
 STEPS_PER_CHECK = 8
@@ -50,15 +50,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     tasks = tasks_for(edges.sparkSession, size)
     with cached(hubs.spread(links).repartition(tasks, *hubs.salted_keys)) as placed_links:
         while True:
+            checked = masses
             for _ in range(STEPS_PER_CHECK):
-                flows = placed_links.join(hubs.copy(masses).hint("shuffle_hash"), hubs.salted_keys)
+                flows = _matching(placed_links, hubs, masses)
                 masses = flows.groupBy(F.col("target").alias("source")).agg(
                     (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
                     F.max(F.when(F.col("share") == 0, F.col("mass"))).alias("old_mass"),
                 )
             masses, (error, total) = materialize_and_measure(masses, progress)
+            release(checked)
             if not size or error <= tolerance:
-                return masses.select("source", F.col("mass") / total).toDF("node", "score")
+                break
+    release(edges, nodes)
+    return masses.select("source", F.col("mass") / total).toDF("node", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,17 +80,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_node = edges.groupBy(F.col("source").alias("node"))
         merge = materialize(by_node.agg(F.min(least)["node"].alias("component")))
         merges.append(merge)
+        ends = passed = edges
         for end in ("source", "target"):
-            edges = skew_join(edges, merge.toDF(end, f"merged_{end}"), [end], total=size)
-        contracted = edges.select("merged_source", "merged_target").toDF("source", "target")
+            ends = skew_join(ends, merge.toDF(end, f"merged_{end}"), [end], total=size)
+        contracted = ends.select("merged_source", "merged_target").toDF("source", "target")
         remaining = contracted.where(F.col("source") != F.col("target")).distinct()
         edges, size = materialize_and_count(remaining)
+        release(passed)
 
     labels = merges.pop()
     for merge in reversed(merges):
         followed = skew_join(merge, labels.toDF("component", "later"), ["component"], "left")
         final = F.coalesce("later", "component").alias("component")
-        labels = materialize(followed.select("node", final))
+        later, labels = labels, materialize(followed.select("node", final))
+        release(merge, later)
+    release(edges)
     return labels
 
 
@@ -94,24 +102,33 @@ def hops_from(seeds: DataFrame, members: DataFrame, node: str, group: Sequence[s
     """The fewest `hops` from any of `seeds` to each reachable node, where a shared group is a hop.
 
     The search alternates between nodes and groups, so the members of a group are never paired up.
-    Each pass keeps only the memberships of nodes not yet reached.
+    The memberships are placed once by node and once by group, and each pass moves and writes only
+    its frontier. A neighbour is at most one hop nearer, so two levels tell what is already known.
     """
-    frontier = seeds.select(node).distinct()
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    waiting, size = materialize_and_count(members.select(node, *group).distinct())
-    hot_nodes = find_hot_keys(waiting, [node], total=size)
-    hot_groups = find_hot_keys(waiting, group, total=size)
-    for hops in count():
-        marked = hot_nodes.join(waiting, frontier.withColumn("hops", F.lit(hops)), "left")
-        marked, newly_reached = materialize_and_measure(marked, F.count("hops"))
-        if not newly_reached:
-            break
-        reached = marked.where(F.col("hops").isNotNull())
-        levels.append(reached.select(node, "hops"))
-        waiting = marked.where(F.col("hops").isNull()).drop("hops")
-        exposed = hot_groups.join(waiting, reached.select(*group).distinct(), "left_semi")
-        frontier = exposed.select(node).distinct()
-    return reduce(lambda found, level: found.union(level), levels).distinct()
+    members, size = materialize_and_count(members.select(node, *group).distinct())
+    hot_nodes = find_hot_keys(members, [node], total=size)
+    hot_groups = find_hot_keys(members, group, total=size)
+    tasks = tasks_for(members.sparkSession, size)
+    levels = [materialize(seeds.select(node, F.lit(0).alias("hops")).distinct())]
+    with (
+        cached(hot_nodes.spread(members).repartition(tasks, *hot_nodes.salted_keys)) as by_node,
+        cached(hot_groups.spread(members).repartition(tasks, *hot_groups.salted_keys)) as by_group,
+    ):
+        reached = True
+        while reached:
+            groups = _matching(by_node, hot_nodes, levels[-1]).select(*group, "hops").distinct()
+            met = _matching(by_group, hot_groups, groups).select(node, F.col("hops") + 1)
+            known = reduce(lambda rows, level: rows.union(level), levels[-2:])
+            new = met.toDF(node, "hops").distinct().join(known, node, "left_anti")
+            frontier, reached = materialize_and_count(new)
+            levels.append(frontier)
+    found = materialize(reduce(lambda rows, level: rows.union(level), levels))
+    release(members, *levels)
+    return found
+
+
+def _matching(placed: DataFrame, hot_keys: HotKeys, wanted: DataFrame) -> DataFrame:
+    return placed.join(hot_keys.copy(wanted).hint("shuffle_hash"), hot_keys.salted_keys)
 
 
 def _priority(node: str, seed: int) -> Column:
