@@ -11,7 +11,8 @@ from tests.comparing import rows_of
 from tests.samples import HEADER, NOON, messages_frame
 from wardflow.functions import csv_text
 from wardflow.operators.messages import parse_messages
-from wardflow.session import small_frame
+from wardflow.plans import elt
+from wardflow.session import session_settings, small_frame
 from wardflow.sources.csv_files import read_csv_lines, read_csv_records
 from wardflow.streaming.producer import publish_csv, scratch_consumer
 
@@ -62,6 +63,31 @@ def test_csv_file_through_the_loader_and_the_topic(spark, table, tmp_path):
     assert Counter(tuple(fields.values()) for fields in sent) == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, warehouse, table, tmp_path, line_end):
+    rng = random.Random(23)
+    records = [*table[0], ["p", "", "", "", 'spans, "blocks"\n' * 900], ["last", "one"]]
+    lines = [",".join(as_field(rng, value) for value in record) for record in records]
+    lines[100:100] = ['p,5" nail', " ", 'q, "a,"b\n"']
+    records += [["p", '5" nail'], ["q", ' "a', "b\n"], ["small", "file"]]
+    (tmp_path / "large.csv").write_bytes(line_end.join([f"\ufeff{HEADER}", *lines]).encode())
+    (tmp_path / "small.csv").write_text(f"{HEADER}\nsmall,file\n")
+    expected = Counter(map(loaded, records))
+
+    topic, _ = scratch_consumer(spark)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "5000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        elt.run_elt(warehouse, str(tmp_path))
+        publish_csv(str(tmp_path), topic)
+    assert Counter(rows_of(warehouse.raw(elt.RAW_TABLE).read())) == expected
+    messages = topic.read().collect()
+    assert Counter(tuple(json.loads(m.payload.decode()).values()) for m in messages) == expected
+    assert max(Counter(m.topic_partition for m in messages).values()) < 0.8 * len(records)
+
+
 def test_line_loader_takes_quotes_inside_a_field_as_text(spark, table, tmp_path):
     def unquoted(value):
         return value.translate(dict.fromkeys(map(ord, ",\r\n"))).lstrip('"')

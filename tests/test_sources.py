@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import HEADER, HOUR, NOON, SKIPPED_HOUR, TICK, events_frame
-from wardflow.session import small_frame
+from wardflow.session import session_settings, small_frame
 from wardflow.sources import csv_files, scratch
 from wardflow.sources.topic import FolderTopic, KafkaTopic
 
@@ -62,6 +62,18 @@ def test_loader_can_fail_on_uneven_records(spark, tmp_path):
         csv_files.read_csv_records(spark, path, mode="FAILFAST").collect()
 
 
+@pytest.mark.parametrize("block_bytes", ["12", "1m"])
+@pytest.mark.parametrize("read", [csv_files.read_csv_records, csv_files.read_csv_lines])
+def test_a_file_with_another_header_fails_the_load(spark, tmp_path, read, block_bytes):
+    (tmp_path / "a.csv").write_text("patient,action\np1,Consult\n")
+    (tmp_path / "b.csv").write_text("action,patient\nSurgery,p2\n")
+    with (
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}),
+        pytest.raises(Exception, match="CSV header does not conform"),
+    ):
+        read(spark, str(tmp_path)).select("patient").collect()
+
+
 def test_long_export_file_is_unpacked_in_parts_with_headers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MIN_RECORDS_PER_FILE", 10)
     texts = [HEADER, *(f"p{n},Consult,Desk,," for n in range(99))]

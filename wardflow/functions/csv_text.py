@@ -38,6 +38,8 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?'
 _FIELD_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A\ufeff)?({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_UNFINISHED = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def is_blank(record: Column) -> Column:
@@ -45,6 +47,11 @@ def is_blank(record: Column) -> Column:
     return F.btrim(record, F.lit(" \t\r\n")) == ""
 
 
+def ends_in_quotes(start_of_record: Column) -> Column:
+    """Whether the text stops inside a quoted field. Only a field's first character can open one."""
+    return start_of_record.rlike(_UNFINISHED)
+
+
 def split_records(file_text: Column) -> Column:
     """The non-blank records of a file, without byte-order mark and line ends."""
     return F.filter(F.regexp_extract_all(file_text, F.lit(_RECORD), 1), lambda r: ~is_blank(r))

@@ -56,6 +56,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size of `rows`. For a plain scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A frame of a few rows, such as a run report. Arrow spares it the Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -1,4 +1,4 @@
-"""The CSV export of the treatment log, and its two loaders."""
+"""The CSV export of the treatment log, and its two loaders. Both fail if the headers differ."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.csv_text import MISSING_TOKENS, is_blank, null_if_missing
 from wardflow.functions.names import quoted
-from wardflow.session import small_frame
+from wardflow.session import estimated_bytes, small_frame
+from wardflow.sources.csv_blocks import read_in_blocks
 
 # The header of the export. The spaces are part of the names.
 EXPORT_COLUMNS = ("patient", " action", " org:resource", " DateTime", " note")
@@ -22,7 +23,8 @@ MIN_RECORDS_PER_FILE = 5_000
 MAX_RECORDS_PER_FILE = 2_000_000
 
 _UNEVEN_RECORD = "_uneven_record"
-_EXPORT_OPTIONS = {"header": True, "recursiveFileLookup": True}
+# Without the last option, a file with its columns in another order would load shifted.
+_EXPORT_OPTIONS = {"header": True, "recursiveFileLookup": True, "enforceSchema": False}
 # Without the last option, Spark takes a NUL in a quoted field for an escape and drops it.
 _STANDARD_QUOTING = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -44,8 +46,9 @@ def read_csv_records(
     """The faithful loader: quoted fields may hold commas, doubled quotes and line breaks.
 
     Values stay untrimmed text, and `missing` tokens are null. Blank records are skipped, short ones
-    padded and long ones cut. A record's start can't be found from the middle of a file, so each
-    file is one task: pass `multiLine=False` for huge files without quoted line breaks.
+    padded and long ones cut. A file above `spark.sql.files.maxPartitionBytes` is read by many
+    tasks, with the same result. Reader `options` may change the syntax, so with any of them each
+    file is one task.
     """
     reader = spark.read.options(**{**_EXPORT_OPTIONS, **_STANDARD_QUOTING, **options})
     names = reader.csv(path).columns
@@ -55,8 +58,13 @@ def read_csv_records(
     # Spark keeps the text of an uneven record only when it parses every column, so the test for a
     # record of white space names them all.
     blank = is_blank(F.col(_UNEVEN_RECORD)) & is_blank(F.concat_ws("", *values))
-    cleaned = [null_if_missing(value, missing).alias(name) for name, value in zip(names, values)]
-    return rows.where(~blank.eqNullSafe(True)).select(cleaned)
+    records = rows.where(~blank.eqNullSafe(True))
+    block_bytes = spark._jconf.filesMaxPartitionBytes()
+    if not options and estimated_bytes(rows) > block_bytes:
+        is_large = F.col("_metadata.file_size") > block_bytes
+        whole = records.where(~is_large).select(values)
+        records = whole.union(read_in_blocks(spark, path, names, is_large))
+    return records.select([null_if_missing(value, missing) for value in values]).toDF(*names)
 
 
 def unpack_export(records: DataFrame, path: str) -> str:
