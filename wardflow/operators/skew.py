@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.session import estimated_bytes
+
 # No key is cut into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 5_000
@@ -129,10 +131,18 @@ def prefilter(rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows
 
     This works by broadcasting hashes, so `rows` come back unfiltered if `probe` is too large.
     """
+    return presplit(rows, probe, keys, probe_rows)[0]
+
+
+def presplit(
+    rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `prefilter` keeps, and those that it drops."""
     if probe_rows > MAX_BROADCAST_HASHES:
-        return rows
+        return rows, rows.limit(0)
     hashes = F.broadcast(probe.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    is_wanted = F.xxhash64(*keys) == F.col("_wanted")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -155,5 +165,4 @@ def _slices() -> Column:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

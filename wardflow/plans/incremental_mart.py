@@ -9,13 +9,15 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.skew import prefilter, presplit
 from wardflow.operators.staging import stage_events
 from wardflow.operators.summaries import SUMMARY_MERGE, merge_summaries, patient_summary
 from wardflow.plans.elt import MART_TABLE
 from wardflow.plans.loads import each_load
+from wardflow.sources.scratch import cached
 from wardflow.sources.warehouse import Warehouse
 
 CURRENT_VERSIONS_TABLE = "mart_patient_versions_current"
@@ -34,12 +36,18 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
             log.info("The load of %s is in %s already", loaded_on, mart.name)
             continue
         notes["loads"].append(loaded_on.isoformat())
-        changes = patient_summary(stage_events(load, formats=notes["formats"]))
-        patients = mart.publish(merge_summaries(mart.read().unionByName(changes)), **notes)
+        with cached(patient_summary(stage_events(load, formats=notes["formats"]))) as changes:
+            patients = mart.publish(upserted(mart.read(), changes), **notes)
         log.info("Merged the load of %s into %s: %d patients", loaded_on, mart.name, patients)
     return mart.read()
 
 
+def upserted(summaries: DataFrame, changes: DataFrame, *further: Column) -> DataFrame:
+    """`summaries` with the cached `changes` folded in. Only the changed patients are shuffled."""
+    touched, untouched = presplit(summaries, changes, ["patient_id"], changes.count())
+    return merge_summaries(touched.unionByName(changes), *further).unionByName(untouched)
+
+
 class MartHistory:
     """Dated versions of every patient's mart row: a slowly changing dimension of type 2.
 
@@ -62,13 +70,14 @@ class MartHistory:
             if applied and day < applied[-1]:
                 raise ValueError(f"The load of {day} is older than that of {applied[-1]}")
             applied = [*applied, day]
-            versions, changes = self.current.read(), _changes(load, loaded_on)
-            changed = versions["patient_id"].eqNullSafe(changes["patient_id"])
-            superseded = versions.join(changes, changed, "left_semi")
-            closed = self.closed.replace_partition(superseded, "valid_to", loaded_on)
-            newest = F.max("valid_from").alias("valid_from")
-            merged = merge_summaries(versions.unionByName(changes), newest)
-            self.current.publish(merged, loads=applied)
+            versions, newest = self.current.read(), F.max("valid_from").alias("valid_from")
+            with cached(_changes(load, loaded_on)) as changes:
+                touched = prefilter(versions, changes, ["patient_id"], changes.count())
+                changed = versions["patient_id"].eqNullSafe(F.col("changed_id"))
+                changed_ids = changes.select(F.col("patient_id").alias("changed_id"))
+                superseded = touched.join(changed_ids, changed, "left_semi")
+                closed = self.closed.replace_partition(superseded, "valid_to", loaded_on)
+                self.current.publish(upserted(versions, changes, newest), loads=applied)
             log.info("The load of %s closed %d versions", day, closed)
 
     def read(self) -> DataFrame:
