@@ -56,6 +56,12 @@ def test_batch_commands(spark, export, layers, database, tmp_path):
     assert spark.read.parquet(extract).first()[:2] == ("p1", 3)
     assert main(["load-database", export, *target]) == 0
     assert database.count() == 2
+    assert main(["elt-database", export, *target]) == 0
+    assert len(database.read().columns) == 5
+
+    assert main(["apply-loads", "backfill", loads, *warehouse]) == 0
+    assert main(["compact", "--rows-per-file", "1", *warehouse]) == 0
+    assert len(spark.table(f"{mart.removesuffix('mart')}raw.event_history").inputFiles()) == 3
 
 
 def test_checked_landing_commands(spark, odd_dir, layers):

@@ -15,8 +15,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import reports
-from wardflow.plans import elt, incremental_mart, loads, transfer, uploads
-from wardflow.plans.event_history import EventHistory
+from wardflow.plans import compaction, elt, incremental_mart, loads, transfer, uploads
+from wardflow.plans.event_history import HISTORY_TABLE, EventHistory
 from wardflow.quality.export import quarantine_records
 from wardflow.session import build_session
 from wardflow.sources.database import DatabaseTable
@@ -112,6 +112,11 @@ def _apply_loads(spark: SparkSession, args: Namespace) -> None:
         (history.merge if args.mode == "merge-events" else history.backfill)(rows)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a partitioned raw table, such as the event history."""
+    compaction.compact(_warehouse(spark, args).raw(args.table), args.rows_per_file)
+
+
 def _land_uploads(spark: SparkSession, args: Namespace) -> None:
     """Store the rows of all loadable uploads as one raw table, and list the refused files."""
     uploads.land_uploads(_warehouse(spark, args), spark.read.parquet(args.uploads))
@@ -127,6 +132,12 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     transfer.load_csv_to_database(args.csv, _database(spark, args), infer_schema=args.infer_types)
 
 
+def _elt_database(spark: SparkSession, args: Namespace) -> None:
+    """Load all columns of a CSV export into a database, and rebuild the patient mart there."""
+    raw = _database(spark, args)
+    transfer.run_database_elt(args.csv, raw, args.mart_table, args.formats, args.strict)
+
+
 def _copy_mart(spark: SparkSession, args: Namespace) -> None:
     """Replace a database table with a mart table, for dashboards that read the database."""
     transfer.copy_to_database(_warehouse(spark, args).mart(args.mart), _database(spark, args))
@@ -227,12 +238,16 @@ def _inference_options(parser: ArgumentParser) -> None:
     parser.add_argument("--infer-types", action="store_true", help="load by line and infer types")
 
 
-def _database_options(parser: ArgumentParser) -> None:
+def _connection_options(parser: ArgumentParser) -> None:
     parser.add_argument("--connection", required=True, type=Path, help="JSON file of JDBC options")
-    parser.add_argument("--table", required=True, help="name of the database table")
     parser.add_argument("--connections", type=int, default=8, help="how many to use at once")
 
 
+def _database_options(parser: ArgumentParser) -> None:
+    _connection_options(parser)
+    parser.add_argument("--table", required=True, help="name of the database table")
+
+
 def _topic_options(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
@@ -280,12 +295,18 @@ def _parser() -> ArgumentParser:
     later = command("apply-loads", _apply_loads, _warehouse_options)
     later.add_argument("mode", choices=LOAD_MODES)
     later.add_argument("loads", help="Parquet table of loads")
+    tidy = command("compact", _compact, _warehouse_options)
+    tidy.add_argument("--table", default=HISTORY_TABLE, help="name of the raw table")
+    tidy.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     sent_in = command("land-uploads", _land_uploads, _warehouse_options)
     sent_in.add_argument("uploads", help="Parquet table of uploaded files")
     checked = command("quarantine", _quarantine, _warehouse_options)
     checked.add_argument("records", help="Parquet table of export records")
 
     command("load-database", _load_database, _csv_options, _database_options, _inference_options)
+    both = command("elt-database", _elt_database, _csv_options, _connection_options, _time_options)
+    both.add_argument("--table", default=transfer.DATABASE_RAW_TABLE, help="the raw table")
+    both.add_argument("--mart-table", default=transfer.DATABASE_MART_TABLE, help="the mart")
     copy = command("copy-mart", _copy_mart, _warehouse_options, _database_options)
     copy.add_argument("--mart", default=elt.MART_TABLE, help="name of the mart table")
     extract = command("extract", _extract, _database_options)

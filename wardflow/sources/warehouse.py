@@ -161,6 +161,21 @@ class Table(Relation):
         """The number of stored rows."""
         return self.read().count()
 
+    def partition_columns(self) -> list[str]:
+        """The columns by which the table's folders are divided."""
+        self.read()
+        columns = self.spark.catalog.listColumns(self.name)
+        return [column.name for column in columns if column.isPartition]
+
+    def beside(self, purpose: str) -> Table:
+        """A table of the same schema, named after this one and `purpose`."""
+        name = self.short_name.removesuffix(self.warehouse.suffix)
+        return Table(self.warehouse, self.schema, f"{name}_{purpose}")
+
+    def rediscover(self) -> None:
+        """Make the catalog list exactly the partitions that have a folder."""
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def drop(self) -> None:
         """Take the table out of the catalog, along with every warehouse view that depends on it."""
         if self.is_registered():
@@ -186,9 +201,14 @@ class Table(Relation):
         rows.write.insertInto(self.name)
         return observation.get["rows"]
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        """Replace the partitions that `rows` fall in, leaving all others untouched."""
-        written = _write(rows, self.location, partitions, scope="dynamic")
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[str], rows_per_file: int = 0
+    ) -> int:
+        """Replace the partitions that `rows` fall in, leaving all others untouched.
+
+        With `rows_per_file`, the rows stay in their tasks, which cut their files at that size.
+        """
+        written = _write(rows, self.location, partitions, "dynamic", rows_per_file)
         self._announce(rows.schema, partitions)
         return written
 
@@ -307,13 +327,19 @@ class Snapshot(Relation):
 
 
 def _write(
-    rows: DataFrame, path: str, partitions: Sequence[str] = (), scope: str = "static"
+    rows: DataFrame,
+    path: str,
+    partitions: Sequence[str] = (),
+    scope: str = "static",
+    rows_per_file: int = 0,
 ) -> int:
     """Overwrite a whole folder or, if `scope` is dynamic, the partitions that get rows."""
-    if partitions:
+    options = {"partitionOverwriteMode": scope, _MARK_SUCCESS: True}
+    if rows_per_file:
+        options["maxRecordsPerFile"] = rows_per_file
+    elif partitions:
         # One file per small partition, and as many tasks as it needs for a large one.
         rows = rows.hint("rebalance", *partitions)
     rows, observation = counted(rows)
-    writer = rows.write.option("partitionOverwriteMode", scope).option(_MARK_SUCCESS, True)
-    writer.partitionBy(*partitions).parquet(path, mode="overwrite")
+    rows.write.options(**options).partitionBy(*partitions).parquet(path, mode="overwrite")
     return observation.get["rows"]
