@@ -1,10 +1,12 @@
 """The compression classifier."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import frame, junk, odd_documents, prose
 from wardflow.llm import quality, queries
+from wardflow.llm.corpus import read_table
 
 LABELS = "doc_id long, quality int"
 
@@ -34,6 +36,14 @@ def test_a_good_opening_does_not_save_a_bad_text(spark, model):
     assert score < 0.5
 
 
+def test_a_header_that_both_classes_have_is_no_evidence():
+    header = b"Welcome to our made-up site, where 1000 bargains await you."
+    bad = [header + b"\n" + junk(n, 60).encode() for n in range(300)]
+    good = [(header + b"\n") * (n == 0) + prose(n, 100).encode() for n in range(300)]
+    (saving,) = quality.Dictionaries.build(bad, good, 4_096).savings(pa.array([header]))
+    assert saving.as_py() > -len(header) / 5
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     rows = odd_documents()
     found = quality.score_quality(frame(spark, rows), model).collect()
@@ -58,7 +68,7 @@ def test_without_both_classes_the_model_is_undecided(spark, labels):
 
 def test_held_out_accuracy_and_calibration(spark, medium_dir):
     found = queries.document_quality(spark, medium_dir).where("held_out")
-    rows = found.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    rows = found.join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.quality == 1]) > 0.95
     assert np.mean([row.predicted for row in rows if row.quality == 0]) < 0.25
     assert np.mean([(row.score - row.quality) ** 2 for row in rows]) < 0.03

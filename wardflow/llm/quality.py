@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 3
 
 # A few bytes prove nothing, so each text counts as if it also held this much typical good text.
-PRIOR_BYTES = 128
+PRIOR_BYTES = 64
 
 # One example in this many calibrates the score, and stays out of the dictionaries.
 CALIBRATE_EVERY = 3
@@ -36,6 +37,19 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def build(cls, bad: Sequence[bytes], good: Sequence[bytes], size: int) -> Dictionaries:
+        """Train each dictionary on its own blocks, less the lines that both classes have.
+
+        Otherwise one dictionary may learn a common header by heart, and claim all texts with it.
+        """
+        shared = set(b"\n".join(bad).split(b"\n")) & set(b"\n".join(good).split(b"\n"))
+
+        def own_lines(block: bytes) -> bytes:
+            return b"\n".join(line for line in block.split(b"\n") if line not in shared)
+
+        return cls(*(_train(list(map(own_lines, blocks)), size) for blocks in (bad, good)))
+
     def savings(self, texts: pa.Array) -> pa.Array:
         """By how many bytes each text is smaller under the good dictionary than under the bad."""
         bad, good = (
@@ -90,10 +104,10 @@ def train_quality_model(
 
     calibrates = F.col("rank") % CALIBRATE_EVERY == 1
     bad, good = (
-        _build_dictionary(examples.where(~calibrates & (F.col("label") == label)), dictionary_bytes)
+        _draw_blocks(examples.where(~calibrates & (F.col("label") == label)), 64 * dictionary_bytes)
         for label in (0, 1)
     )
-    dictionaries = Dictionaries(bad, good)
+    dictionaries = Dictionaries.build(bad, good, dictionary_bytes)
     measured = (
         examples.where(calibrates & (F.col("text") != ""))
         .select("rank", "label", _savings(F.col("text"), dictionaries), F.octet_length("text"))
@@ -138,7 +152,7 @@ def _even_blocks(text: bytes) -> list[bytes]:
     return [text[start:stop] for start, stop in pairwise(cuts)]
 
 
-def _build_dictionary(examples: DataFrame, size: int) -> bytes:
+def _draw_blocks(examples: DataFrame, most_bytes: int) -> list[bytes]:
     def cut(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data), F.lit(BLOCK_BYTES))
         return F.transform(starts, lambda start: F.substring(data, start, BLOCK_BYTES))
@@ -146,8 +160,11 @@ def _build_dictionary(examples: DataFrame, size: int) -> bytes:
     blocks = examples.where(F.col("text") != "").select(
         "rank", F.posexplode(let(utf8(F.col("text")), cut)).alias("number", "block")
     )
-    drawn = blocks.orderBy(F.xxhash64("rank", "number")).limit(64 * size // BLOCK_BYTES)
-    samples = [bytes(row.block) for row in drawn.collect()]
+    drawn = blocks.orderBy(F.xxhash64("rank", "number")).limit(most_bytes // BLOCK_BYTES)
+    return [bytes(row.block) for row in drawn.collect()]
+
+
+def _train(samples: list[bytes], size: int) -> bytes:
     try:
         trained = zstandard.train_dictionary(size, samples, k=256, d=8, level=COMPRESSION_LEVEL)
     except zstandard.ZstdError:
