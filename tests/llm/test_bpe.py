@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from tests.llm.samples import frame, odd_documents, physical_plan
 from wardflow.llm import queries
 from wardflow.llm.bpe import SPLIT_PATTERN, ByteBpe
+from wardflow.llm.corpus import RANKS_FILE, read_table
 from wardflow.session import small_frame
 
-RANKS_PATH = Path(os.environ["TOKENIZER_DIR"], queries.RANKS_FILE)
+RANKS_PATH = Path(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return own.encode_ordinary
 
 
 def encode(tokenizer, texts):
@@ -89,7 +90,7 @@ def test_unknown_ids_decode_to_null(spark, tokenizer):
 
 def test_query_encodes_each_text_once_without_a_shuffle(spark, small_dir, expected_ids):
     expected = []
-    for doc in queries.read_table(spark, small_dir, "documents").collect():
+    for doc in read_table(spark, small_dir, "documents").collect():
         ids = expected_ids(doc.text)
         contents = (struct.pack(f"<{len(ids)}I", *ids), doc.text.encode())
         expected.append((doc.doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))

@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.samples import frame, least_reachable
 from wardflow.llm import cell_search, queries
+from wardflow.llm.corpus import read_table
 from wardflow.llm.embeddings import EmbeddingDeduplicator
 from wardflow.llm.multi_index import MultiIndex
 
@@ -110,6 +111,6 @@ def test_settings_out_of_range_are_refused():
 
 
 def test_query_equals_brute_force(spark, small_dir):
-    rows = sorted(queries.read_table(spark, small_dir, "embeddings").collect())
+    rows = sorted(read_table(spark, small_dir, "embeddings").collect())
     found = sorted(queries.near_duplicate_embeddings(spark, small_dir).collect())
     assert found == brute_force([row.embedding for row in rows])

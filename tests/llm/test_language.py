@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import SYLLABLES, frame, odd_documents, prose
 from wardflow.llm import language, queries
+from wardflow.llm.corpus import read_table
 from wardflow.llm.sampling import draw_examples
 
 TRAINING = [
@@ -76,7 +77,8 @@ def test_nothing_to_learn_from(spark):
     untrained = language.train_language_model(empty)
     assert language.identify_language(empty, untrained).count() == 0
     docs = frame(spark, [(1, "some words", None, None), (2, "42", None, None)])
-    assert {row.lang_pred for row in language.identify_language(docs, untrained).collect()} == {"und"}
+    found = language.identify_language(docs, untrained).collect()
+    assert {row.lang_pred for row in found} == {"und"}
     assert [row.doc_id for row in language.keep_identified(docs, untrained).collect()] == [1]
 
 
@@ -90,5 +92,5 @@ def test_sample_is_bounded_and_keeps_rare_labels(spark):
 
 def test_held_out_accuracy(spark, medium_dir):
     found = queries.document_languages(spark, medium_dir).where("held_out")
-    rows = found.join(queries.read_table(spark, medium_dir, "documents"), "doc_id").collect()
+    rows = found.join(read_table(spark, medium_dir, "documents"), "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.98

@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
 from tests.llm.samples import frame, odd_documents, prose, runs_python
 from wardflow.llm import licenses, queries
+from wardflow.llm.corpus import read_table
 from wardflow.llm.licenses import LicenseScanner
 from wardflow.llm.notices import COMMON_NOTICES, Template
 from wardflow.operators import skew
@@ -35,7 +37,7 @@ def test_bands_are_just_enough_for_the_miss_probability(rows_per_band):
 
 
 def test_every_notice_is_found_at_every_alignment(spark):
-    cases = [(notice, lead, tail) for notice in COMMON_NOTICES for lead in range(5) for tail in (0, 9)]
+    cases = list(product(COMMON_NOTICES, range(5), (0, 9)))
     texts = [f"{prose(1, lead)}\n{notice.text} {prose(2, tail)}" for notice, lead, tail in cases]
     for (notice, lead, _), row in zip(cases, scan(spark, texts), strict=True):
         last = lead + len(re.findall(r"[^\W_]+", notice.text)) - 1
@@ -64,7 +66,7 @@ def test_the_closer_of_two_similar_notices_wins(spark):
         max((n.text for n in COMMON_NOTICES if n.license == name), key=len)
         for name in ("GPL-2.0", "GPL-3.0")
     )
-    found = scan(spark, [second, f"{second} {prose(1, 300)} {third}", "all the rights are reserved"])
+    found = scan(spark, [second, f"{second} {prose(1, 300)} {third}", "all rights are reserved"])
     assert [row.licenses for row in found] == [["GPL-2.0"], ["GPL-2.0", "GPL-3.0"], []]
 
 
@@ -88,7 +90,7 @@ def test_no_documents_or_no_templates(spark):
 
 
 def test_query_equals_brute_force(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").collect()
+    docs = read_table(spark, small_dir, "documents").collect()
     expected = {
         doc.doc_id: sorted({n.license for n in COMMON_NOTICES if containment(n, doc.text) >= 0.8})
         for doc in docs

@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.samples import frame, odd_documents, prose, runs_python
 from wardflow.llm import queries
+from wardflow.llm.corpus import read_table
 from wardflow.llm.mixing import Mixer, rotating_weights
 from wardflow.session import small_frame
 
@@ -101,7 +102,7 @@ def test_odd_rows_are_planned(spark, as_if_large):
 
 
 def test_query_meets_its_targets(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents")
+    docs = read_table(spark, small_dir, "documents")
     sources = dict(docs.select("doc_id", "source").collect())
     weights = dict(zip(sorted(set(sources.values())), cycle([1, 2, 3])))
     plan = queries.source_mix(spark, small_dir).collect()

@@ -61,8 +61,8 @@ def test_mixing_repeats_documents_at_most_three_times(results):
 
 
 def test_every_copy_in_the_mix_is_tokenised(results):
-    mixed = [(row.doc_id, sha256(row.text.encode()).hexdigest()) for row in results["source_mixing"]]
-    encoded = results["byte_bpe"]
+    mix, encoded = results["source_mixing"], results["byte_bpe"]
+    mixed = [(row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mix]
     assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(mixed)
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import frame, odd_documents, prose
 from wardflow.llm import queries
+from wardflow.llm.corpus import read_table
 from wardflow.llm.sharding import Sharder, fisher_yates
 from wardflow.session import session_settings
 
@@ -67,7 +68,7 @@ def test_no_rows(spark, tmp_path):
 
 
 def test_query_lists_what_was_written(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").collect()
+    docs = read_table(spark, small_dir, "documents").collect()
     found = queries.shuffled_shards(spark, small_dir).collect()
     expected = [(d.doc_id, len(d.text.encode()) + 8, zlib.crc32(d.text.encode())) for d in docs]
     assert sorted(row[:3] for row in found) == sorted(expected)

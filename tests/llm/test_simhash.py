@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import frame, least_reachable, odd_documents, prose
 from wardflow.llm import components, gray_index, queries, simhash
+from wardflow.llm.corpus import read_table
 from wardflow.session import small_frame
 
 
@@ -84,7 +85,7 @@ def test_groups_reach_across_blocks_of_links(spark, monkeypatch):
 
 
 def test_query_equals_brute_force(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents").collect()
+    docs = read_table(spark, small_dir, "documents").collect()
     fingerprints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
     groups = plain_groups(fingerprints)
     expected = [(doc, f"{fingerprints[doc]:016x}", groups[doc]) for doc in sorted(groups)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import frame, prose, runs_python
 from wardflow.llm import queries, urls
 from wardflow.llm.boosting import Booster
+from wardflow.llm.corpus import read_table
 from wardflow.session import small_frame
 
 PAGES = "page_id long, url string"
@@ -122,6 +123,6 @@ def test_a_model_without_examples_blocks_nothing(spark):
 
 def test_query_judges_every_page(spark, small_dir):
     judged = queries.url_verdicts(spark, small_dir).collect()
-    pages = queries.read_table(spark, small_dir, "pages").collect()
+    pages = read_table(spark, small_dir, "pages").collect()
     assert sorted(row.page_id for row in judged) == sorted(page.page_id for page in pages)
     assert np.mean([row.verdict == "allow" for row in judged if row.rule is None]) > 0.7

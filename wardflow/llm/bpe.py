@@ -66,7 +66,10 @@ class PairTable:
 
 
 class ByteBpe:
-    """A tokenizer without special tokens. `ranks` must hold all 256 single bytes."""
+    """A tokenizer without special tokens. `ranks` must hold all 256 single bytes.
+
+    `pattern` knows letters and digits by the Unicode version of the installed `regex` package.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -84,7 +87,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-        """Read a local file whose lines hold a token in base64 and its rank. Tasks never open it."""
+        """Read a local file with a base64 token and its rank per line. Tasks never open it."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
@@ -126,7 +129,7 @@ class ByteBpe:
         return pa.ListArray.from_arrays(text_offsets, piece_ids.values)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of each piece, worked out in place over its bytes. Merges leave padding behind."""
+        """The ids of each piece, worked out in place over its bytes. Merges leave padding."""
         lengths = pc.binary_length(pieces).to_numpy()
         offsets = offsets_of(lengths)
         joined = pc.binary_join(lists_of(pieces, np.array([len(pieces)])), b"")[0].as_py()

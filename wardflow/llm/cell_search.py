@@ -36,7 +36,7 @@ VISITS_PER_BLOCK = 1 << 16
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length in double precision, each scaled exactly so that no square overflows."""
+    """Vectors of one length as doubles, each scaled exactly so that no square overflows."""
     values, lengths = flatten_lists(vectors)
     matrix = values.astype(np.float64).reshape(len(lengths), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -3,7 +3,7 @@
 Each shingle is hashed once. The top bits of the hash choose a bin, and each bin keeps its least
 hash (Li, Owen and Zhang, 2012). An empty bin borrows from the first filled one in a random probe
 order of its own (optimal densification; Shrivastava, 2017). Only a few low-order bits of each bin
-are stored (Li and König, 2010). A fingerprint needs nothing but its own row, so nothing is shuffled.
+are stored (Li and König, 2010). A fingerprint needs only its own row, so nothing is shuffled.
 """
 
 from __future__ import annotations

@@ -1,18 +1,17 @@
-"""Each corpus operator, with its usual settings, over the whole tables of a data folder.
-
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality), `pages`
-(page_id, url) and `embeddings` (vec_id, embedding), each as `<table>.parquet`.
-"""
+"""Each corpus operator, with its usual settings, over the whole tables of a corpus folder."""
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.bpe import ByteBpe
+from wardflow.llm.corpus import (
+    SOURCE_WEIGHT_CYCLE,
+    held_out_for_language,
+    held_out_for_quality,
+    read_table,
+    tokens_with_digests,
+)
 from wardflow.llm.embeddings import EmbeddingDeduplicator
 from wardflow.llm.language import identify_language, train_language_model
 from wardflow.llm.licenses import LicenseScanner
@@ -30,27 +29,10 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-SOURCE_WEIGHT_CYCLE = (1, 2, 3)
-RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
 ID_BYTES = 8
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def held_out_for_language() -> Column:
-    """Whether a document is in the quarter whose language the model never sees."""
-    return _fold(4) == 2
-
-
-def held_out_for_quality() -> Column:
-    """Whether a document is in the third whose quality label the model never sees."""
-    return _fold(3) == 1
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out of training."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out_for_language())
@@ -114,20 +96,3 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
-
-
-def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every row by `RANKS_FILE` in `tokenizer_dir`, by default `$TOKENIZER_DIR`."""
-    tokenizer = ByteBpe.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("trip")).select(
-        "doc_id",
-        F.size("trip.token_ids").cast("long").alias("n_tokens"),
-        F.sha2("trip.packed", 256).alias("ids_sha256"),
-        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
-        "trip.token_ids",
-    )
-
-
-def _fold(folds: int) -> Column:
-    """A document's fold by its id. A null id is in fold 0."""
-    return F.crc32(utf8(F.col("doc_id").cast("string"))) % folds

@@ -94,7 +94,7 @@ def drop_near_duplicates(
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, group_size: int) -> DataFrame:
-    """Links (`source`, `target`) that connect the distinct fingerprints `node` as all near pairs do.
+    """Links (`source`, `target`) that connect distinct fingerprints, `node`, as all near pairs do.
 
     Deal the bits out to `max_distance + 1` masks, and a near pair agrees under one of them. So the
     fingerprints are grouped by their pattern under each mask. A group above `group_size` is divided

@@ -28,10 +28,26 @@ SUFFIXES = {
     "extension": ("path", r"\.([^./]*)\z"),
 }
 
-# Words that mark a host as a gambling, adult, pharmacy or piracy site.
+# Words that mark a host as an advertising, gambling, adult, pharmacy or piracy site.
 SPAM_WORDS = (
-    *("adult", "bet", "bets", "betting", "casino", "escort", "jackpot", "lottery", "payday"),
-    *("pills", "poker", "porn", "slots", "viagra", "warez", "xxx"),
+    "ads",
+    "adult",
+    "bet",
+    "bets",
+    "betting",
+    "casino",
+    "escort",
+    "jackpot",
+    "lottery",
+    "payday",
+    "pills",
+    "poker",
+    "porn",
+    "slots",
+    "spam",
+    "viagra",
+    "warez",
+    "xxx",
 )
 
 # Examples fall into this many folds, and each gets its suffix statistics from the other folds.
