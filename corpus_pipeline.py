@@ -7,19 +7,22 @@ operator's docstring says what becomes of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.llm.language import keep_identified, train_language_model
-from wardflow.llm.mixing import Mixer, rotating_weights
-from wardflow.llm.quality import keep_good, train_quality_model
-from wardflow.llm.queries import (
+from wardflow.llm.corpus import (
     SOURCE_WEIGHT_CYCLE,
     held_out_for_language,
     held_out_for_quality,
     read_table,
     tokens_with_digests,
 )
+from wardflow.llm.language import keep_identified, train_language_model
+from wardflow.llm.mixing import Mixer, rotating_weights
+from wardflow.llm.quality import keep_good, train_quality_model
 from wardflow.llm.simhash import drop_near_duplicates
+from wardflow.session import build_session
 from wardflow.sources.scratch import materialize, release
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
