@@ -4,11 +4,15 @@ import re
 
 import pytest
 
+from tests.samples import events_frame, path_events
 from wardflow.dashboards import queries as dashboards
 from wardflow.operators.messages import message_events
+from wardflow.pathways import flow
 from wardflow.pathways import queries as pathways
+from wardflow.plans.incremental_mart import upserted
 from wardflow.quality import queries as quality
 from wardflow.sources.dataset import Dataset
+from wardflow.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -62,3 +66,19 @@ def test_hot_keys_are_sliced_in_the_jvm(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
     assert any("_slice" in keys for keys in shuffle_keys(plan))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+def test_carries_come_from_the_shuffle_of_the_window(spark, as_if_large, plan_of):
+    log = materialize(events_frame(spark, path_events("hot", "abc" * 100)))
+    waits = flow.wait_percentiles(log)
+    waits.collect()
+    as_run = plan_of(waits).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
+
+
+def test_an_upsert_shuffles_only_the_changed_patients(spark, small_dir, plan_of):
+    mart = materialize(dashboards.patient_summary(spark, small_dir))
+    tree = plan_of(upserted(mart, materialize(mart.limit(3)))).partition("\n\n")[0]
+    merged, _, passed_through = tree.partition("BroadcastHashJoin LeftAnti")
+    assert merged.index(" Exchange") < merged.index("BroadcastHashJoin LeftSemi")
+    assert passed_through and " Exchange" not in passed_through

@@ -74,8 +74,8 @@ def scan_in_order(
     no other: where needed, a hot key's rows that are equal in all other columns come back as one,
     with their weights summed.
 
-    `rows` are also read for the sample and the carries, so pass a scan. Their number, or a close
-    upper bound, as `total` saves a further read.
+    `rows` are also read for the sample, so pass a scan. Their number, or a close upper bound, as
+    `total` saves a further read.
     """
     hot_keys = find_hot_keys(rows, keys, order, total)
     if hot_keys.table is None:
@@ -85,22 +85,23 @@ def scan_in_order(
         )
 
     sliced, is_hot = _with_slice(rows, hot_keys, order), F.col("_is_hot")
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    if weight and hot_keys.has_ties:
+        copies = sliced.where(is_hot).groupBy(sliced.drop(weight).columns)
+        sliced = sliced.where(~is_hot).unionByName(copies.agg(F.sum(weight).alias(weight)))
+    placed = _shuffled_once(sliced, keys)
+    within = Window.partitionBy("_key_hash", "_slice", *keys).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     slice_id = F.struct(*keys, "_slice")
     # One row per slice of a hot key: bounded by MAX_SLICES, whatever the size of the table.
     carries = (
-        sliced.where(is_hot)
-        .groupBy(*keys, "_slice")
+        placed.where(is_hot)
+        .groupBy("_key_hash", "_slice", *keys)
         .agg(*(s.summarise(s.value, F.struct(*order)).alias(name) for name, s in scans.items()))
         .withColumns({name: s.over(F.col(name), across) for name, s in scans.items()})
         .select(slice_id.alias("_slice_id"), F.struct(*scans).alias("_carry"))
     )
-    if weight and hot_keys.has_ties:
-        copies = sliced.where(is_hot).groupBy(sliced.drop(weight).columns)
-        sliced = sliced.where(~is_hot).unionByName(copies.agg(F.sum(weight).alias(weight)))
     return (
-        sliced.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
+        placed.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
         .join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
         .select(
             *rows.columns,
@@ -130,6 +131,18 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _shuffled_once(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `_key_hash` and `_slice`, in one shuffle that all readers of the result share.
+
+    Spark reuses a shuffle only among readers with the same filters and columns. Neither can be
+    pushed into it while the rows travel packed in an array.
+    """
+    row = F.array(F.struct(*sliced.drop("_slice").columns)).alias("_row")
+    packed = sliced.select(F.hash(*keys).alias("_key_hash"), "_slice", row)
+    place = ["_key_hash", "_slice"]
+    return packed.repartition(*place).select(*place, F.inline_outer("_row"))
+
+
 def _with_slice(rows: DataFrame, hot_keys: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add `_is_hot`, and `_slice`: how many of its key's cuts a row has reached."""
     start = {"_is_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
