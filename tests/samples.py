@@ -32,6 +32,12 @@ SCHEMAS = {
     "raw_event_loads": {"loaded_on": pa.date32(), **_LOG, "date_time_text": _TEXT, "note": _TEXT},
     "treatment_csv": {"file_id": _LONG, "record_no": _LONG, "record_text": _TEXT},
     "treatment_uploads": {"upload_id": _LONG, "file_name": _TEXT, "file_text": _TEXT},
+    "pathway_events": {
+        "pathway_id": _LONG,
+        "patient": _TEXT,
+        "action_name": _TEXT,
+        "date_time": _TIME,
+    },
     "patient_topic": {
         "topic_partition": _LONG,
         "topic_offset": _LONG,

@@ -148,7 +148,7 @@ def test_message_keys_match_exactly_and_values_become_text(spark):
 
 def test_numbers_stay_as_written(spark):
     values = ["1.50", "1e3", "-0", "12345678901234567890.5", "1e999", "9" * 30, '[1.0,{"2":-3E+2}]']
-    payloads = [f'{{"note": "\\"1.0, INF", "n": 2, "action": {value} }}'.encode() for value in values]
+    payloads = [f'{{"note": "\\"1.0, INF", "n": 2, "action": {v} }}'.encode() for v in values]
     assert parsed(spark, payloads, "action") == [(value,) for value in values]
     assert parsed(spark, [b'{"action": "Infinity, 1.50]"}'], "action") == [("Infinity, 1.50]",)]
 

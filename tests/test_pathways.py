@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, events_frame, path_events
@@ -106,6 +107,28 @@ def test_small_pathways_long_loops_and_simultaneous_actions(spark, warehouse):
     }
 
 
+def test_each_pathway_gets_a_model_of_its_own(spark, warehouse):
+    def treatments(pathway, paths):
+        rows = [
+            (f"p:{n}", action, None, NOON + 7 * step * DAY)
+            for n, path in enumerate(paths)
+            for step, action in enumerate(path)
+        ]
+        return events_frame(spark, rows).withColumn("pathway_id", F.lit(pathway))
+
+    forward, backward = ["1:scan", " Drug"], ["drug", "1:scan"]
+    log = treatments(1, [backward] + [forward] * 40).union(treatments(-2, [backward] * 5))
+    scores = process_model.mine_pathways(warehouse, log).collect()
+    assert len(scores) == 46
+    assert [(row.pathway_id, row.patient_id) for row in scores if row.fitness < 1] == [(1, "p:0")]
+    models = warehouse.mart(process_model.PATHWAY_MODELS_TABLE).read().collect()
+    assert {row[:3] for row in models} == {
+        (pathway, *arc)
+        for pathway, path in ((1, backward[::-1]), (-2, backward))
+        for arc in pairwise(["START", *path, "END"])
+    }
+
+
 def test_conformance_does_not_depend_on_how_hot_keys_are_cut(spark, odd_dir, request):
     whole = rows_of(queries.discover_process_model(spark, odd_dir))
     request.getfixturevalue("as_if_large")

@@ -8,6 +8,7 @@ events or the interleaved visits of walk-ins who share an id.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from wardflow.sources.scratch import materialize, materialize_and_count, release
 from wardflow.sources.warehouse import Warehouse
 
 MODEL_TABLE = "mart_process_model"
+PATHWAY_MODELS_TABLE = "mart_pathway_models"
+
+# A planned treatment spans many visits. Only so long a pause starts it anew.
+TREATMENT_GAP = timedelta(days=180)
 
 # Activities are in lower case, so these can't be mistaken for one.
 START = "START"
@@ -47,19 +52,19 @@ class Thresholds:
     return_share: float = 0.9
 
 
-def patient_moves(events: DataFrame) -> DataFrame:
+def patient_moves(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Store, per patient and pair of neighbouring activities in a visit, their `moves`.
 
     Of those, `ties` take no time, `bounces` go straight back, and `returns` lead to an activity
     that the visit has had before. Spelling variants count as one activity, and exact repeats of an
     event as one step.
     """
-    pieces, size = materialize_and_count(_moves_by_period(events))
+    pieces, size = materialize_and_count(_moves_by_period(events, micros_in(gap)))
     periods = pieces.groupBy("patient_id", "period").agg(
         from_epoch_micros(F.min("first.micros")).alias("start"),
         from_epoch_micros(F.max("last")).alias("end"),
     )
-    visits = materialize(number_visits(periods).drop("start", "end"))
+    visits = materialize(number_visits(periods, gap).drop("start", "end"))
     entries = Window.partitionBy("patient_id", "visit_no", "target")
     brings_target = F.col("first") == F.min("first").over(entries)
     moves = materialize(
@@ -144,7 +149,34 @@ def mine_process(
     return conformance(moves, model.read())
 
 
-def _moves_by_period(events: DataFrame) -> DataFrame:
+def mine_pathways(
+    warehouse: Warehouse, events: DataFrame, limits: Thresholds = Thresholds()
+) -> DataFrame:
+    """Store a model for each `pathway_id`, and return each patient's conformance to their own.
+
+    Pathways share actions but not protocols. With the pathway's id before every patient and
+    activity, their models can't touch, and so all are mined in one go.
+    """
+
+    def qualified(name: Column) -> Column:
+        return F.concat(F.col("pathway_id").cast("string"), F.lit(":"), name)
+
+    def taken_apart(rows: DataFrame, *names: str) -> DataFrame:
+        ids = (F.substring_index(name, ":", 1).try_cast("long") for name in names)
+        plain = {name: F.regexp_replace(name, r"\A-?\d+:", "") for name in names}
+        return rows.select(F.coalesce(*ids).alias("pathway_id"), "*").withColumns(plain)
+
+    names = {"patient_id": F.col("patient_id"), "event_name": plain_spelling("event_name")}
+    apart = events.withColumns({name: qualified(value) for name, value in names.items()})
+    moves = patient_moves(apart, TREATMENT_GAP)
+    models = materialize(discover(moves, limits))
+    partners = F.transform("alongside", lambda name: F.split(name, ":", 2)[1])
+    stored = taken_apart(models, "source", "target").withColumn("alongside", partners)
+    warehouse.mart(PATHWAY_MODELS_TABLE).publish(stored)
+    return taken_apart(conformance(moves, models), "patient_id")
+
+
+def _moves_by_period(events: DataFrame, gap: int) -> DataFrame:
     """Moves counted per period too short to hold a gap, with their `first` and `last` position."""
     rows = present(events, "patient_id", "event_datetime", "event_name").select(
         "patient_id",
@@ -163,7 +195,7 @@ def _moves_by_period(events: DataFrame) -> DataFrame:
     drawn = rows.withColumn("lot", F.hash("patient_id", "micros", "label"))
     steps = scan_in_order(drawn, ["patient_id"], order, scans, "copies", events.count())
 
-    gap, now, activity = micros_in(VISIT_GAP), F.col("micros"), F.col("label")
+    now, activity = F.col("micros"), F.col("label")
     before = F.when(now - F.col("micros_before") <= gap, F.col("before")).otherwise(START)
     after = F.when(F.col("micros_after") - now <= gap, F.col("after")).otherwise(END)
     ties = F.col("micros_before").eqNullSafe(now)

@@ -63,3 +63,9 @@ def last_test_before_surgery(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_process_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each patient's path fits the process model, which is mined and stored first."""
     return process_model.mine_process(Warehouse.scratch(spark), Dataset(spark, data_dir).events())
+
+
+def pathway_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each patient keeps to their care pathway, whose protocol is mined and stored."""
+    events = Dataset(spark, data_dir).pathway_events()
+    return process_model.mine_pathways(Warehouse.scratch(spark), events)

@@ -1,10 +1,11 @@
-"""A data folder: the hospital's five source tables as Parquet, for ad-hoc runs of any job."""
+"""A data folder: the hospital's six source tables as Parquet, for ad-hoc runs of any job."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators.staging import stage_events
 from wardflow.sources.csv_files import unpack_export
@@ -26,6 +27,11 @@ class Dataset:
         """The stored history under the staging names, which all analyses read."""
         return stage_events(self.raw_events())
 
+    def pathway_events(self) -> DataFrame:
+        """A separate log of planned treatments, under the staging names and with a `pathway_id`."""
+        rows = self._table("pathway_events").withColumn("org_resource", F.lit(None))
+        return stage_events(rows, "pathway_id").drop("resource")
+
     def loads(self) -> DataFrame:
         """Later deliveries, told apart by `loaded_on`, with the time as `date_time_text`."""
         return self._table("raw_event_loads")
