@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,24 +44,27 @@ class Folder:
         """The content of a marker file, or None if there is none."""
         if not self._fs.exists(self._child(name)):
             return None
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._marker_fs().open(self._child(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
         """Create or update a marker file. Its new content appears complete or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft))
-        try:
+        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        fs = self._marker_fs()
+        with closing(fs.create(draft)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(self._fs, self._child(draft), self._child(name), overwrite)
+        # A local rename replaces its target. Other file systems have to be asked to.
+        if not fs.rename(draft, target):
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(fs, draft, target, overwrite)
+
+    def _marker_fs(self) -> Any:
+        # Local checksums are files of their own, which couldn't change in one step with a marker.
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            return self._fs.getRawFileSystem()
+        return self._fs
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
