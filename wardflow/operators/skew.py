@@ -83,8 +83,7 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     total = rows.count() if total is None else total
-    budget = min(SLICES_PER_TASK * _most_tasks(spark), MAX_SLICES)
-    slice_rows = max(total / budget, min_slice_rows(spark))
+    slice_rows = _slice_rows(spark, total)
     if total < 2 * slice_rows:
         return HotKeys(tuple(keys))
 
@@ -108,6 +107,13 @@ def find_hot_keys(
     return HotKeys(tuple(keys), spark.createDataFrame(found, hot.schema), most_slices, has_ties)
 
 
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> HotKeys:
+    """The hot keys for a join, from a stored table of each key's `count` among `total` rows."""
+    slices = F.floor(F.col("count") / _slice_rows(counts.sparkSession, total)).cast("int")
+    hot = counts.select(F.struct(*keys).alias("_hot_key"), slices.alias("_slices"))
+    return HotKeys(tuple(keys), hot.where(F.col("_slices") > 1))
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -155,6 +161,11 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(rows // min_slice_rows(spark) + 1, _most_tasks(spark))
 
 
+def _slice_rows(spark: SparkSession, total: int) -> float:
+    budget = min(SLICES_PER_TASK * _most_tasks(spark), MAX_SLICES)
+    return max(total / budget, min_slice_rows(spark))
+
+
 def _most_tasks(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
