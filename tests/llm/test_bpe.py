@@ -82,6 +82,12 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, expected_ids):
     assert found == [(expected_ids(text), text.encode()) for text in texts]
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, None, None)]], ids=["no rows", "no text"])
+def test_nothing_to_encode(spark, tokenizer, rows):
+    trips = frame(spark, rows).select(tokenizer.round_trip(F.col("text"))).collect()
+    assert trips == [(([], b"", b""),)] * len(rows)
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [([0],), (None,), ([0, -1],), ([10**6],), ([0, None],)]
     decoded = small_frame(spark, lists, "ids array<int>").select(tokenizer.decode(F.col("ids")))

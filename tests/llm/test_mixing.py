@@ -101,6 +101,12 @@ def test_odd_rows_are_planned(spark, as_if_large):
     assert_meets_targets(plan, lambda row: row.source, {"": 1, "a": 2, "b": 3, "é": 1, None: 2})
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, None, "big")]], ids=["no rows", "no words"])
+def test_nothing_to_mix(spark, mixer, rows):
+    plan = mixer.plan(frame(spark, rows)).collect()
+    assert [(row.target, row.taken) for row in plan] == [(0, 0)] * len(rows)
+
+
 def test_query_meets_its_targets(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     sources = dict(docs.select("doc_id", "source").collect())

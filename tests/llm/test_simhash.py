@@ -114,6 +114,10 @@ def test_one_row_of_each_group_stays(spark):
     assert ids == [-1, 2, 9_000, 9_000, 9_001, 9_004, 9_005, 9_006]
 
 
+def test_no_rows(spark):
+    assert simhash.simhash_groups(frame(spark, [])).count() == 0
+
+
 def test_distance_out_of_range_is_refused(spark):
     with pytest.raises(ValueError):
         simhash.hamming_links(spark.range(1).toDF("node"), 40, 100)

@@ -1,4 +1,9 @@
-"""Preparing text corpora for model training: filtering, deduplication, mixing and tokenising."""
+"""Preparing text corpora for model training: filtering, deduplication, mixing and tokenising.
+
+All operators read texts whole, however long, and give an empty result for an empty table. Columns
+that an operator doesn't use are ignored or passed on untouched, whatever their names, unless it
+returns a column of the same name, which then replaces them.
+"""
 
 import sys
 

@@ -68,6 +68,9 @@ class PairTable:
 class ByteBpe:
     """A tokenizer without special tokens. `ranks` must hold all 256 single bytes.
 
+    Its methods map a column to a column, so repeated rows, other columns and empty tables need no
+    care. Of pairs with equal rank the leftmost merges first.
+
     `pattern` knows letters and digits by the Unicode version of the installed `regex` package.
     """
 

@@ -61,7 +61,8 @@ class EmbeddingDeduplicator:
         `n_links` counts the other rows linked directly, repeated rows included. `component_id` is
         the least reachable id, and `kept` marks the rows that have it. A vector that is null, empty
         or zero, or has a null or non-finite component, links with nothing, and no vectors of
-        different lengths link. A null id names no group. Other columns are ignored.
+        different lengths link. A cosine equal to the threshold links. A null id names no group.
+        Other columns are ignored, and no rows give none.
         """
         vector = F.col(vector_col)
         rows = embeddings.select(id_col, F.when(_is_usable(vector), vector)).toDF("id", "vector")

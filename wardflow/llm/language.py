@@ -175,7 +175,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add `lang_pred` and its probability, `score`, from the whole text alone.
 
     A text that is null or has no letter gets `und` and 0. A tie goes to the language that sorts
-    first. Every row stays, repeats included. Input columns with these names are replaced.
+    first. There is one row per input row, so repeats stay and an empty table stays empty. Input
+    columns with these names are replaced.
     """
     prediction = _prediction(F.col(text_col), model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

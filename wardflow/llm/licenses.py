@@ -58,8 +58,9 @@ class LicenseScanner:
 
         A match has the `license`, its `containment`, and its `first_word` and `last_word` from 0.
         It is a template's best occurrence, the earliest on a tie, and gives way to an overlapping
-        match of higher containment. Null and empty texts have none. Null ids pass through, and
-        other columns are ignored.
+        match of higher containment. Texts are scanned whole, and null or empty ones have no match.
+        Repeated rows give one row, and no rows none. Null ids pass through, and other columns are
+        ignored.
         """
         rows = docs.select(id_col, text_col, F.xxhash64(id_col, text_col)).toDF("id", "text", "doc")
         templates, runs = self._load_templates(docs.sparkSession)

@@ -45,7 +45,10 @@ class MinHasher:
     def add_fingerprints(
         self, docs: DataFrame, text_col: str = "text", output_col: str = "fingerprint"
     ) -> DataFrame:
-        """Every row, repeats included, with its fingerprint in place of any `output_col`."""
+        """Every row, repeats included, with its `fingerprint` in place of any `output_col`.
+
+        Other columns are passed on untouched, and an empty table stays empty.
+        """
         return docs.withColumn(output_col, self.fingerprint(F.col(text_col)))
 
     def resemblance(self, left: Column, right: Column) -> Column:

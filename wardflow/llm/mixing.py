@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.text import word_count
 from wardflow.operators.numbering import number_rows, running_totals
-from wardflow.operators.skew import skew_join
+from wardflow.operators.skew import counted_hot_keys
 from wardflow.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
@@ -47,7 +47,8 @@ class Mixer:
         Beside the id and source, it has `size` in words, the source's `source_size` and `target`,
         the `positions` of the row's copies in the mix, and the words `taken`. Repeated rows and
         null ids count as documents of their own. A null or blank text has size 0 and is never
-        taken. Ties are broken by a seeded hash, so reruns agree. Other columns are ignored.
+        taken, and the longest text is taken whole or not at all. Ties are broken by a seeded hash,
+        so reruns agree. Other columns are ignored, and no rows give none.
         """
         copies = self._schedule(docs)
         place = F.when(F.col("chosen"), F.col("position"))
@@ -84,7 +85,8 @@ class Mixer:
             .withColumn("row_id", F.monotonically_increasing_id())
         )
         sources, budget = self._targets(sized)
-        joined = skew_join(sized, sources, ["source"], total=rows).drop("source")
+        large_sources = counted_hot_keys(sources, ["source"], rows)
+        joined = large_sources.join(sized, sources.drop("count")).drop("source")
         queued = running_totals(joined, ["source_number", "key"], {"reached": F.col("size")})
 
         passed = F.col("epoch") * F.col("source_size") + F.col("reached") - F.col("source_start")
@@ -100,7 +102,7 @@ class Mixer:
         return served.withColumns({"position": F.col("served") - 1, "chosen": fits})
 
     def _targets(self, sized: DataFrame) -> tuple[DataFrame, float]:
-        """Each source's size, `target` and place in one order of all sources, and the budget."""
+        """Each source's row `count`, size, `target` and place among the sources, and the budget."""
         weights = (
             self.weights.toDF("name", "weight")
             .groupBy(F.struct("name").alias("source"))
@@ -109,7 +111,7 @@ class Mixer:
         size, weight = F.col("source_size"), F.col("weight")
         sources, (all_words, all_weight) = materialize_and_measure(
             sized.groupBy("source")
-            .agg(F.sum("size").alias("source_size"))
+            .agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
             .join(weights, "source", "left")
             .withColumn("weight", F.greatest(weight, F.lit(0.0))),
             F.struct(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(weight))),
@@ -129,7 +131,7 @@ class Mixer:
         )
         level = ranked.where(weight > 0).agg(F.max(levels)).first()[0] or 0.0
         target = F.least(weight * level, (size * self.max_epochs).cast("double")).alias("target")
-        targets = ranked.select("source", "source_number", "source_start", size, target)
+        targets = ranked.select("source", "count", "source_number", "source_start", size, target)
         return materialize(targets), budget
 
 

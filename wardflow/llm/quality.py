@@ -125,7 +125,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add `score` and `predicted`: 1 if the score is at least 0.5, else 0.
 
-    Every row stays, repeats included. Input columns with these names are replaced.
+    Texts are scored whole, and null or empty ones score 0. There is one row per input row, so
+    repeats stay and an empty table stays empty. Input columns with these names are replaced.
     """
     scored = docs.withColumn("score", model.score(F.col(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

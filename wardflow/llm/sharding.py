@@ -52,8 +52,9 @@ class Sharder:
     def assign(self, docs: DataFrame) -> DataFrame:
         """Every row with its `slot`, which counts from 0 without gaps, and its `shard`.
 
-        Nulls, empty texts and repeated rows are records like any other. With fewer rows than
-        shards, some shards are empty. Input columns with these two names are replaced.
+        Nulls, empty or very long texts and repeated rows are records like any other. Rows that tie
+        in id and text may swap places between runs. With fewer rows than shards, or none, some
+        shards are empty. Input columns with these two names are replaced.
         """
         records, sizes = self._draw_lots(docs)
         rows, all_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()

@@ -53,8 +53,9 @@ def simhash_groups(
     """One row per input row: its id, `fingerprint` and `component_id`, the least reachable id.
 
     Fingerprints link at `max_distance` differing bits or fewer. Repeated rows get the same answer.
-    A row with a null id links like any other but names no group. Other columns are ignored.
-    `group_size` bounds the fingerprints under one tree, and has no effect on the result.
+    Null and blank texts have the fingerprint 0 and link like any other. So does a row with a null
+    id, but it names no group. Other columns are ignored, and no rows give none. `group_size`
+    bounds the fingerprints under one tree, and has no effect on the result.
     """
     rows = docs.select(id_col, simhash(F.col(text_col), shingle_words)).toDF("id", "node")
     rows, size = materialize_and_count(rows)

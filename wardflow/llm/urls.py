@@ -141,7 +141,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of two as long the one that blocks. Otherwise `rule` is
     null, and the URL is blocked if the model's score exceeds `max_score`. A null URL is scored as
-    an empty one. Null and repeated ids pass through, and other columns are ignored.
+    an empty one, and a long one whole. Null and repeated ids pass through, other columns are
+    ignored, and no rows give none.
     """
     parsed = _parse(pages.select(id_col, url_col).toDF("id", "url"))
     featured, _ = _with_features(parsed, model.suffix_counts)
