@@ -1,8 +1,8 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return those documents' own columns. Null, empty and repeated rows are welcome: each
-operator's docstring says what becomes of them.
+the last return those documents' own columns untouched, whatever their names. Every stage reads
+texts whole, accepts nulls in any column, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -27,28 +27,44 @@ from wardflow.sources.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the compression classifier takes for good text, learning from `labels`."""
+    """Keep what the compression classifier takes for good text, learning from `labels`.
+
+    Null and empty texts go. A score of exactly 0.5 stays, and repeated rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out_for_quality())
     return keep_good(docs, train_quality_model(docs, labels))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts for which one language is at least as likely as all others together."""
+    """Keep the texts for which one language is at least as likely as all others together.
+
+    Texts without a letter go, and repeated rows stay or go together. A null `lang` only keeps a
+    row out of training.
+    """
     return keep_identified(docs, train_language_model(docs.where(~held_out_for_language())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of SimHash near-duplicates."""
+    """Keep the document with the least id in each group of SimHash near-duplicates.
+
+    A null id counts as the greatest, one of repeated rows stays, and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or drop it, so that sources meet their weights."""
+    """Repeat each document up to three times, or drop it, so that sources meet their weights.
+
+    Null is a source of its own, repeated rows are queued separately, and blank texts go.
+    """
     return Mixer(rotating_weights(docs, SOURCE_WEIGHT_CYCLE)).mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with digests of them and of the bytes that they decode to."""
+    """The token ids of every row, with digests of them and of the bytes that they decode to.
+
+    A null or empty text has no tokens, and each copy of a document gets a row.
+    """
     return tokens_with_digests(docs)
 
 
