@@ -98,13 +98,11 @@ class EmbeddingDeduplicator:
         limit = max(1, min(self.max_sample, MAX_SAMPLE_VALUES // width))
         drawn = draw_rows(nodes.select("vector"), uniform_hash("vector"), limit, total)
         sample = _unit(as_matrix(drawn.toArrow()["vector"]))
-        size = min(math.isqrt(total // VECTORS_PER_CELL) + 1, MAX_CODEBOOK_SIZE)
-        index = MultiIndex.fit(sample, size)
-        visits = max(
-            index.cells_for_recall(*pairs, self.target_recall)
-            for pairs in (self._borderline_pairs(sample), self._audited_pairs(sample, nodes))
-        )
         crowds = Crowds.find(sample, self.threshold)
+        # The grid is for the vectors outside the crowds, which would draw its centroids to them.
+        outsiders = sample[~crowds.locate(sample)[0].any(axis=1)]
+        cells = total * len(outsiders) // (len(sample) * VECTORS_PER_CELL)
+        index, visits = self._fit(outsiders if len(outsiders) else sample, cells, nodes)
         locate = partial(_locate, index=index, visits=visits, crowds=crowds)
         place = map_pieces(F.col("vector"), locate, "home int, cells array<int>")
         located = materialize(nodes.withColumn("place", place).select(*nodes.columns, "place.*"))
@@ -114,6 +112,12 @@ class EmbeddingDeduplicator:
         release(located)
         return found
 
+    def _fit(self, sample: np.ndarray, cells: int, nodes: DataFrame) -> tuple[MultiIndex, int]:
+        """An index of about so many `cells`, and how many of them each vector must visit."""
+        index = MultiIndex.fit(sample, min(math.isqrt(cells) + 1, MAX_CODEBOOK_SIZE))
+        trials = (self._borderline_pairs(sample), self._audited_pairs(sample, nodes))
+        return index, max(index.cells_for_recall(*pairs, self.target_recall) for pairs in trials)
+
     def _borderline_pairs(self, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled vectors, and each turned by the threshold's angle towards another of them."""
         generator = np.random.default_rng(0)

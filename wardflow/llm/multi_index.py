@@ -41,12 +41,14 @@ class MultiIndex:
         by distance, the visited cells form a staircase, and the next is the nearest on its edge.
         """
         halves = np.array_split(vectors, 2, axis=1)
-        distances = [_distances(half, book) for half, book in zip(halves, self.codebooks)]
-        first_order, second_order = (np.argsort(half, axis=1, kind="stable") for half in distances)
+        distances = [half.astype(np.float32) for half in map(_distances, halves, self.codebooks)]
+        first_order, second_order = (
+            np.argsort(half, axis=1, kind="stable").astype(np.int32) for half in distances
+        )
         first, second = (np.sort(half, axis=1) for half in distances)
         second = np.pad(second, [(0, 0), (0, 1)], constant_values=np.inf)
         each = np.arange(len(vectors))
-        steps, edge = np.zeros(first.shape, int), first + second[:, :1]
+        steps, edge = np.zeros(first.shape, np.int32), first + second[:, :1]
         for _ in range(self.size**2):
             row = edge.argmin(axis=1)
             column = steps[each, row]
@@ -57,7 +59,7 @@ class MultiIndex:
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """A row of `count` cells for each vector. The first is its own."""
         parts = (list(islice(self.traverse(block), count)) for block in _blocks(vectors))
-        return np.concatenate([np.stack(part, axis=1) for part in parts]).astype(np.int32)
+        return np.concatenate([np.stack(part, axis=1) for part in parts])
 
     def cells_for_recall(self, left: np.ndarray, right: np.ndarray, recall: float) -> int:
         """How many cells each vector must visit until this share of the pairs has met.
