@@ -76,7 +76,7 @@ def test_clock_arithmetic_ignores_the_session_zone(spark):
     value = F.col("value")
     facts = F.struct(
         clock.hours_between(value - F.lit(HOUR), value + F.lit(HOUR)).alias("hours"),
-        clock.to_clock(clock.to_instant(value)).alias("round_trip"),
+        clock.to_clock(F.timestamp_micros(clock.epoch_micros(value))).alias("round_trip"),
         clock.from_epoch_micros(clock.period_of(value, DAY)).alias("midnight"),
         clock.month_of(value).alias("month"),
     )

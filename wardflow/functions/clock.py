@@ -60,11 +60,6 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def to_instant(time: Column | str) -> Column:
-    """A clock time read as UTC. Watermarks accept only this type."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def to_clock(instant: Column | str) -> Column:
-    """The inverse of `to_instant`."""
+    """The time that a clock in UTC shows at `instant`."""
     return from_epoch_micros(F.unix_micros(instant))

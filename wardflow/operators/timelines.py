@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -16,21 +16,16 @@ VISIT_GAP = timedelta(hours=24)
 MICROS_PER_SECOND = 1_000_000
 
 
-def steps(
-    events: DataFrame,
-    label: str,
-    scans: Mapping[str, Scan],
-    spelling: Callable[[str], Column] = F.col,
-) -> DataFrame:
+def steps(events: DataFrame, label: str, scans: Mapping[str, Scan]) -> DataFrame:
     """The events that have a patient, a time and a `label`, scanned by time and then label.
 
     The columns are `patient_id`, `micros`, `label`, `copies` and the scans. A row stands for
-    `copies` identical steps in a row. Labels are verbatim unless a `spelling` rewrites them.
+    `copies` identical steps in a row. Labels are verbatim.
     """
     rows = present(events, "patient_id", "event_datetime", label).select(
         "patient_id",
         epoch_micros("event_datetime").alias("micros"),
-        spelling(label).alias("label"),
+        F.col(label).alias("label"),
         F.lit(1).cast("long").alias("copies"),
     )
     # Counting the unfiltered events reads only Parquet footers.

@@ -106,8 +106,9 @@ def discover(moves: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
 def conformance(moves: DataFrame, model: DataFrame) -> DataFrame:
     """Per patient: how well the path fits the model.
 
-    `deviations` counts moves that the model doesn't allow, and `skipped_branches` the parallel
-    branches that were opened and never taken. `fitness` is 1 without either, and falls toward 0.
+    `deviations` counts moves that the model doesn't allow, except between simultaneous events,
+    which have no order. `skipped_branches` counts the parallel branches that were opened and never
+    taken. `fitness` is 1 without either, and falls toward 0.
     """
     count = F.col("moves")
     arcs = model.select("source", "target", "relation", "alongside")
@@ -116,7 +117,7 @@ def conformance(moves: DataFrame, model: DataFrame) -> DataFrame:
         "patient_id",
         F.col("target").alias("activity"),
         count,
-        F.when(F.col("relation").isNull(), count).alias("deviations"),
+        F.when(F.col("relation").isNull(), count - F.col("ties")).alias("deviations"),
     )
     opened = F.explode("alongside").alias("activity")
     due = replayed.select("patient_id", opened, count.alias("due"))
