@@ -132,6 +132,13 @@ def skew_join(
     return find_hot_keys(facts, keys, total=total).join(facts, lookup, how)
 
 
+def join_distinct(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Keep one of `rows` for each `key`, and join it to `stored` in the same shuffle."""
+    # A stored struct has nullable fields. If the join had to cast the key, it would shuffle again.
+    alike = rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
+    return alike.dropDuplicates([key]).join(stored, key, how)
+
+
 def prefilter(rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int) -> DataFrame:
     """Drop rows that can't match `probe` on `keys`, before they reach the shuffle of a join.
 
