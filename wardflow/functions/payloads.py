@@ -18,6 +18,8 @@ _MARK = f"~{secrets.token_hex(8)}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,}\]])"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+_END_OF_NUMBER = r"(?:\d|INF|Infinity)\s*[,}\]]"
+_BARE_INFINITY = rf'\A(?:[^"I]++|{_STRING})*+I'
 
 
 def encode_payload(columns: Sequence[str]) -> Column:
@@ -43,28 +45,23 @@ def parse_payload(payload: Column | str, fields: Mapping[str, str]) -> Column:
     # the list into an object, where Spark can flag any error. It is still parsed only once.
     ending = f',{{"{_END_KEY}":"{_MARK}"}}]}}'
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
-    text = _with_numbers_marked(decode_payload(payload))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(ending))
+    wrapped = F.concat(F.lit('{"items":['), _with_numbers_marked(payload), F.lit(ending))
     parsed = F.from_json(wrapped, _wrapper(fields.values()), options).cast(_wrapper(fields))
+    items = F.transform(F.filter(F.array(parsed), _is_whole), lambda wrapper: wrapper["items"][0])
+    return F.transform(items, lambda item: F.struct(*(_unmarked(item[n]).alias(n) for n in fields)))
 
-    def unwrap(wrapper: Column) -> Column:
-        item = wrapper["items"][0]
-        return F.struct(*(_unmarked(item[name]).alias(name) for name in fields))
 
-    return F.transform(F.filter(F.array(parsed), _is_whole), unwrap)
-
-
-def _with_numbers_marked(text: Column) -> Column:
-    """Turn bare numbers into marked strings, as the parser would round and respell them.
+def _with_numbers_marked(payload: Column | str) -> Column:
+    """The text with its bare numbers as marked strings, since the parser would respell them.
 
     Text with a bare infinity, which the parser accepts along with `NaN`, becomes null.
     """
-
-    def has_bare(characters: str) -> Column:
-        return text.rlike(rf'\A(?:[^"{characters}]++|{_STRING})*+[{characters}]')
-
+    text = decode_payload(payload)
+    # In most payloads a quote precedes every comma and closing brace. They are spared the patterns.
+    other_ends = F.replace(F.replace(payload, F.lit("}"), F.lit(",")), F.lit('",'))
+    may_have_number = other_ends.contains(",") & text.rlike(_END_OF_NUMBER)
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-    return F.when(~has_bare("0-9I"), text).when(~has_bare("I"), marked)
+    return F.when(~may_have_number, text).when(~text.rlike(_BARE_INFINITY), marked)
 
 
 def _unmarked(value: Column) -> Column:
