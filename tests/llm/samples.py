@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -77,6 +78,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def whole_row_shuffles(rows: DataFrame) -> int:
+    """How many shuffles carry whole input rows, texts included."""
+    tools = rows.sparkSession._jvm.PythonSQLUtils
+    plan = tools.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:row|first)#", plan))
+
+
 def runs_python(rows: DataFrame) -> bool:
     """Whether any step of the plan leaves the JVM."""
     return any(word in physical_plan(rows) for word in ("Python", "Pandas", "InArrow"))

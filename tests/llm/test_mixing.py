@@ -6,11 +6,12 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.samples import frame, odd_documents, prose, runs_python
+from tests.llm.samples import frame, odd_documents, prose, runs_python, whole_row_shuffles
 from wardflow.llm import queries
 from wardflow.llm.corpus import read_table
 from wardflow.llm.mixing import Mixer, rotating_weights
 from wardflow.session import small_frame
+from wardflow.sources.scratch import materialize
 
 WEIGHTS = {"big": 1.0, "mid": 2.0, "tiny": 5.0, None: 1.0}
 SIZES = {"big": 300, "mid": 100, "tiny": 6, None: 60, "unlisted": 10}
@@ -84,10 +85,10 @@ def test_every_prefix_keeps_the_shares(plan):
         assert all(abs(served[name] - progress * target) <= 30 for name, target in targets.items())
 
 
-def test_the_mix_follows_the_plan_under_any_partitioning(spark, mixer, plan):
-    docs = frame(spark, ROWS[::-1]).repartition(7)
+def test_the_mix_follows_the_plan_under_any_partitioning(spark, mixer, plan, as_if_large):
+    docs = materialize(frame(spark, ROWS[::-1]).repartition(7))
     mixed = mixer.mix(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and whole_row_shuffles(mixed) == 2
     queue = sorted((position, row.doc_id) for row in plan for position in row.positions)
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in queue]
 

@@ -10,7 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import frame, least_reachable, odd_documents, prose
+from tests.llm.samples import frame, least_reachable, odd_documents, prose, whole_row_shuffles
 from wardflow.llm import components, gray_index, queries, simhash
 from wardflow.llm.corpus import read_table
 from wardflow.session import small_frame
@@ -104,12 +104,12 @@ def test_odd_rows_have_defined_groups(spark, as_if_large):
     assert {row.component_id for row in found if row.doc_id is None} == {9_001, None}
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, as_if_large):
     original = prose("original", 3_000)
     near = [(3, f"{original} extra", None, None), (2, original.upper(), None, None)]
     docs = frame(spark, odd_documents() + near)
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and whole_row_shuffles(kept) == 1
     ids = sorted(row.doc_id or -1 for row in kept.collect())
     assert ids == [-1, 2, 9_000, 9_000, 9_001, 9_004, 9_005, 9_006]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.text import word_count
 from wardflow.operators.numbering import number_rows, running_totals
-from wardflow.operators.skew import counted_hot_keys
+from wardflow.operators.skew import counted_hot_keys, join_distinct
 from wardflow.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
@@ -67,7 +67,7 @@ class Mixer:
         """The rows that `plan` takes, once for each copy, untouched and in the order of the mix."""
         chosen = self._schedule(docs).where("chosen").select("key", "position")
         rows = docs.select(self._key().alias("key"), F.struct("*").alias("row"))
-        return rows.dropDuplicates(["key"]).join(chosen, "key").orderBy("position").select("row.*")
+        return join_distinct(rows, chosen, "key").orderBy("position").select("row.*")
 
     def _key(self) -> Column:
         """A document's identity. Structs compare equal even where their fields are null."""

@@ -21,7 +21,7 @@ from wardflow.llm.batches import cut_by_size, flatten_lists, map_pieces
 from wardflow.llm.components import DisjointSets, label_groups
 from wardflow.llm.gray_index import GrayIndex
 from wardflow.llm.text import utf8
-from wardflow.operators.skew import skew_join
+from wardflow.operators.skew import join_distinct, skew_join
 from wardflow.sources.scratch import materialize, materialize_and_count
 
 HASH_SEED = 42
@@ -90,8 +90,7 @@ def drop_near_duplicates(
     rows = docs.select(identity, text_col, F.struct("*")).toDF("key", "text", "row")
     groups = simhash_groups(rows, "key", "text", shingle_words, max_distance)
     surplus = groups.where(F.col("key") != F.col("component_id")).select("key")
-    distinct = rows.select("key", "row").dropDuplicates(["key"])
-    return distinct.join(surplus, "key", "left_anti").select("row.*")
+    return join_distinct(rows.drop("text"), surplus, "key", "left_anti").select("row.*")
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, group_size: int) -> DataFrame:
