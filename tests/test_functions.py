@@ -1,6 +1,7 @@
 """Column expressions: time text, clock arithmetic, names, CSV text and message payloads."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -181,6 +182,41 @@ def test_anything_but_one_whole_object_gives_null_fields(spark):
     assert parsed(spark, payloads, "action", "well_formed") == [(None, False)] * len(payloads)
 
 
+def plainly_parsed(payload):
+    """The payload's object by Python's parser, with numbers as written, or else None."""
+    try:
+        found = json.loads(
+            payload, parse_int=str, parse_float=str, parse_constant={"NaN": '"NaN"'}.__getitem__
+        )
+    except (ValueError, KeyError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
+def test_mutated_payloads_parse_as_in_plain_python(spark):
+    # Made up, and corrupted on purpose, for this test.
+    originals = [
+        '{"patient": "p", "action": "a"}',
+        '{"action":"é\\",}","note":"b"}',
+        '{"action": 1.50, "note": {"n": [-0, "x"]}}',
+        ' {"note": null, "action": NaN }\n',
+        "{ }",
+    ]
+    insertions = [*'{}[]",:\\ \n\x0b0-.e', "", '"}', '",', "Infinity", ',"action":2e1']
+    draw, payloads = random.Random(0), []
+    for text in draw.choices(originals, k=4_000):
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(insertions) + text[at + draw.randint(0, 1) :]
+        payloads.append(text)
+    found = parsed(spark, [text.encode() for text in payloads], "action", "well_formed")
+    for text, (action, well_formed) in zip(payloads, found, strict=True):
+        expected = plainly_parsed(text)
+        assert well_formed == (expected is not None), text
+        if isinstance(wanted := (expected or {}).get("action"), str | None):
+            assert action == wanted, text
+
+
 def test_labels_fall_back_past_null_and_empty_only(spark):
     payloads = [b'{"patient": "", "Patient": "P", " action": " "}', b'{"patient": 0}', b"?"]
     labelled = messages.label_messages(messages_frame(spark, [(NOON, p) for p in payloads]))

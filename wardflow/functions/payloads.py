@@ -5,21 +5,27 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.names import quoted
 
 _END_KEY = "wardflow:end"
+_FLAW_KEY = "wardflow:flaw"
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FLAW_KEY}
+
 # No producer can know this text, so no payload can imitate what the parser marks with it.
 _MARK = f"~{secrets.token_hex(8)}"
+_ENDING = f'"{_END_KEY}":"{_MARK}"}}'
 
+_SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,}\]])"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
-_END_OF_NUMBER = r"(?:\d|INF|Infinity)\s*[,}\]]"
 _BARE_INFINITY = rf'\A(?:[^"I]++|{_STRING})*+I'
+_LAST_BRACE = rf"\}}{_SPACE}\z"
+_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}{_LAST_BRACE}"
 
 
 def encode_payload(columns: Sequence[str]) -> Column:
@@ -33,35 +39,42 @@ def decode_payload(payload: Column | str) -> Column:
     return F.try_validate_utf8(payload)
 
 
-def parse_payload(payload: Column | str, fields: Mapping[str, str]) -> Column:
-    """An array holding the payload's object, or nothing if it isn't one whole JSON object.
+def parse_payloads(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add the `fields` of each `payload`, and whether it is `well_formed`: one whole JSON object.
 
-    `fields` maps the name of each struct field to its JSON key, which is matched exactly. Values
-    that aren't strings give their JSON text, with numbers as written. A bare `NaN` is tolerated
-    and gives `"NaN"`, but no spelling of infinity is.
+    `fields` maps each new column to its JSON key, which is matched exactly. Values that aren't
+    strings give their JSON text, with numbers as written. A bare `NaN` is tolerated and gives
+    `"NaN"`, but no spelling of infinity is. Any other payload gives null fields.
     """
-    # from_json ignores whatever follows the first value, and reads on past some errors. So the
-    # payload goes into a list with an end marker behind it, which makes trailing text an error, and
-    # the list into an object, where Spark can flag any error. It is still parsed only once.
-    ending = f',{{"{_END_KEY}":"{_MARK}"}}]}}'
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
-    wrapped = F.concat(F.lit('{"items":['), _with_numbers_marked(payload), F.lit(ending))
-    parsed = F.from_json(wrapped, _wrapper(fields.values()), options).cast(_wrapper(fields))
-    items = F.transform(F.filter(F.array(parsed), _is_whole), lambda wrapper: wrapper["items"][0])
-    return F.transform(items, lambda item: F.struct(*(_unmarked(item[n]).alias(n) for n in fields)))
-
-
-def _with_numbers_marked(payload: Column | str) -> Column:
-    """The text with its bare numbers as marked strings, since the parser would respell them.
-
-    Text with a bare infinity, which the parser accepts along with `NaN`, becomes null.
+    text = _marked(F.col("payload"))
+    parsed = F.from_json(text, _schema(fields.values()), _PARSER_OPTIONS).cast(_schema(fields))
+    found = F.col("_object")
+    is_whole = found[_FLAW_KEY].isNull() & found[_END_KEY].eqNullSafe(_MARK)
+    values = (F.when(is_whole, _unmarked(found[name])).alias(name) for name in fields)
+    # Filters on the fields stay above the generator, so each payload is parsed exactly once.
+    return messages.withColumn("_object", F.explode_outer(F.array(parsed))).select(
+        *messages.columns, *values, is_whole.alias("well_formed")
+    )
+
+
+def _marked(payload: Column) -> Column:
+    """The text of a payload, changed to make up for three leniencies of Spark's parser.
+
+    It ignores what follows the first value, so a last member is added, which it reaches only if
+    the object runs to the end. It respells numbers, so they become marked strings. And it accepts
+    infinities along with `NaN`, so text with one becomes null.
     """
+    # If a quote precedes every comma and the last brace, all values are strings. That spares most
+    # payloads the patterns.
+    is_plain = F.endswith(payload, F.lit(b'"}')) & ~F.replace(payload, F.lit('",')).contains(",")
+    unclosed = decode_payload(F.substring(payload, 1, F.length(payload) - 1))
     text = decode_payload(payload)
-    # In most payloads a quote precedes every comma and closing brace. They are spared the patterns.
-    other_ends = F.replace(F.replace(payload, F.lit("}"), F.lit(",")), F.lit('",'))
-    may_have_number = other_ends.contains(",") & text.rlike(_END_OF_NUMBER)
-    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
-    return F.when(~may_have_number, text).when(~text.rlike(_BARE_INFINITY), marked)
+    numbered = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return (
+        F.when(is_plain, F.concat(unclosed, F.lit(f",{_ENDING}")))
+        .when(text.rlike(_EMPTY_OBJECT), f"{{{_ENDING}")
+        .when(~text.rlike(_BARE_INFINITY), F.regexp_replace(numbered, _LAST_BRACE, f",{_ENDING}"))
+    )
 
 
 def _unmarked(value: Column) -> Column:
@@ -69,12 +82,5 @@ def _unmarked(value: Column) -> Column:
     return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
-def _wrapper(names: Iterable[str]) -> StructType:
-    item = StructType([StructField(name, StringType()) for name in (*names, _END_KEY)])
-    return StructType([StructField("items", ArrayType(item)), StructField("flawed", StringType())])
-
-
-def _is_whole(wrapper: Column) -> Column:
-    items = wrapper["items"]
-    is_marked = (F.size(items) == 2) & (F.get(items, 1)[_END_KEY] == _MARK)
-    return wrapper["flawed"].isNull() & is_marked & F.get(items, 0).isNotNull()
+def _schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*names, _END_KEY, _FLAW_KEY)])

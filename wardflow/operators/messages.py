@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.labels import first_present
 from wardflow.functions.names import trim_column_names
-from wardflow.functions.payloads import encode_payload, parse_payload
+from wardflow.functions.payloads import encode_payload, parse_payloads
 from wardflow.functions.time_text import to_event_time
 
 # The message schema: column name and exact JSON key. All values are text.
@@ -34,10 +34,7 @@ def parse_messages(messages: DataFrame, *fields: str) -> DataFrame:
     No message is dropped: a payload that isn't one JSON object gives null fields.
     """
     keys = {name: _KNOWN_FIELDS[name] for name in fields or MESSAGE_FIELDS}
-    # Filters on the fields stay above the generator, so each payload is parsed exactly once.
-    parsed = messages.withColumn("_message", F.explode_outer(parse_payload("payload", keys)))
-    well_formed = F.col("_message").isNotNull().alias("well_formed")
-    return parsed.select(*messages.columns, "_message.*", well_formed)
+    return parse_payloads(messages, keys)
 
 
 def message_patient() -> Column:

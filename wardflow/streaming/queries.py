@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardflow.functions.payloads import decode_payload, parse_payload
+from wardflow.functions.payloads import decode_payload, parse_payloads
 from wardflow.operators import messages
 from wardflow.plans.elt import store_mart
 from wardflow.sources.csv_files import EXPORT_COLUMNS, LOAD_COLUMNS
@@ -29,7 +28,7 @@ def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_csv(Dataset(spark, data_dir).export_files(), topic)
     keys = {column: name.strip() for column, name in zip(LOAD_COLUMNS, EXPORT_COLUMNS, strict=True)}
     text = decode_payload("payload").alias("payload")
-    return topic.read().select(text, F.inline_outer(parse_payload("payload", keys)))
+    return parse_payloads(topic.read(), keys).select(text, *keys)
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
