@@ -233,3 +233,17 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_stored_step_keeps_its_input_and_result_but_no_table_between(spark):
+    def doubled(rows):
+        return scratch.materialize(rows.selectExpr("2 * n AS n"))
+
+    def quadrupled(rows):
+        return doubled(scratch.materialize_result(doubled, rows))
+
+    stored, shared = scratch.materialize(numbers(spark, 1)), Path(scratch.shared_folder(spark))
+    before = set(shared.glob("work-*"))
+    result = scratch.materialize_result(quadrupled, stored)
+    assert (rows_of(stored), rows_of(result)) == ([(1,)], [(4,)])
+    assert len(set(shared.glob("work-*")) - before) == 1

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ from wardflow.sources.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_by_step: ContextVar[list[TemporaryFolder]] = ContextVar("made_by_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,20 +47,36 @@ def working_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, run_folder(spark, "work")).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and cut their lineage by writing them to a working folder.
 
     Unlike `DataFrame.checkpoint`, this leaves Spark with the table's true size, from which it
-    decides what to broadcast, and lets later steps read only the columns they need.
+    decides what to broadcast, and lets later steps read only the columns they need. The columns
+    named as `partitions` divide the folder, and come last in the result.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, run_folder(spark, "work"))
-    rows.write.parquet(f"{folder.path}/rows")
+    _made_by_step.get([]).append(folder)
+    rows.write.partitionBy(*partitions).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _materialized[stored] = folder
     return stored
 
 
+def materialize_result(step: Callable[..., DataFrame], *args: Any) -> DataFrame:
+    """Like `materialize(step(*args))`, and free every table that `step` stored on its way."""
+    made: list[TemporaryFolder] = []
+    enclosing = _made_by_step.set(made)
+    try:
+        rows = step(*args)
+    finally:
+        _made_by_step.reset(enclosing)
+    stored = materialize(rows)
+    for folder in made:
+        folder.remove()
+    return stored
+
+
 def release(*stored: DataFrame) -> None:
     """Free the files of frames that `materialize` returned, once nothing will read them again.
 
