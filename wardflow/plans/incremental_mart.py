@@ -31,10 +31,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     mart = warehouse.mart(MART_TABLE)
     mart.declare(patient_summary(stage_events(loads)).schema)
     notes = {"loads": [], "formats": [], **mart.notes()}
-    for loaded_on, load in each_load(loads):
-        if loaded_on.isoformat() in notes["loads"]:
-            log.info("The load of %s is in %s already", loaded_on, mart.name)
-            continue
+    for loaded_on, load in each_load(loads, skip=notes["loads"]):
         notes["loads"].append(loaded_on.isoformat())
         with cached(patient_summary(stage_events(load, formats=notes["formats"]))) as changes:
             patients = mart.publish(upserted(mart.read(), changes), **notes)
@@ -63,10 +60,8 @@ class MartHistory:
         """Give each patient of each new load a new version, closing the one before."""
         self.current.declare(_changes(loads, None).schema)
         applied = self._applied()
-        for loaded_on, load in each_load(loads):
+        for loaded_on, load in each_load(loads, skip=applied):
             day = loaded_on.isoformat()
-            if day in applied:
-                continue
             if applied and day < applied[-1]:
                 raise ValueError(f"The load of {day} is older than that of {applied[-1]}")
             applied = [*applied, day]

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.names import quoted
 from wardflow.plans.elt import MART_TABLE, UnreadableTimes, land_raw, transform
 from wardflow.session import small_frame
 from wardflow.sources.database import DatabaseTable
+from wardflow.sources.scratch import materialize, release
 from wardflow.sources.warehouse import Table, Warehouse
 
 APPEND_REPORT = "loaded_on date, rows_loaded long, rows_in_table long"
@@ -23,10 +25,17 @@ REFRESH_REPORT = (
 log = logging.getLogger(__name__)
 
 
-def each_load(loads: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Every load date in order, with that load's rows. Only the dates are collected."""
-    for (loaded_on,) in sorted(loads.select("loaded_on").distinct().collect()):
-        yield loaded_on, loads.where(F.col("loaded_on") == loaded_on)
+def each_load(loads: DataFrame, skip: Iterable[str] = ()) -> Iterator[tuple[date, DataFrame]]:
+    """Every load date in order, but for the ISO dates in `skip`, with that load's rows.
+
+    `loads` are read once and filed by date, so the work doesn't grow with the square of their
+    number. The files last as long as the iteration. Only the dates are collected.
+    """
+    day = F.col("loaded_on")
+    filed = materialize(loads.where(~day.isin(list(map(date.fromisoformat, skip)))), ["loaded_on"])
+    for (loaded_on,) in sorted(filed.select(day).distinct().collect()):
+        yield loaded_on, filed.where(day == loaded_on).select(*map(quoted, loads.columns))
+    release(filed)
 
 
 def append_loads(loads: DataFrame, target: Table | DatabaseTable) -> DataFrame:
