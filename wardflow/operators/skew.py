@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import estimated_bytes
+from wardflow.sources.scratch import materialize_and_count
 
 # No key is cut into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
@@ -108,10 +109,11 @@ def find_hot_keys(
 
 
 def counted_hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> HotKeys:
-    """The hot keys for a join, from a stored table of each key's `count` among `total` rows."""
+    """The hot keys for a join, from a table of each key's `count` among `total` rows."""
     slices = F.floor(F.col("count") / _slice_rows(counts.sparkSession, total)).cast("int")
     hot = counts.select(F.struct(*keys).alias("_hot_key"), slices.alias("_slices"))
-    return HotKeys(tuple(keys), hot.where(F.col("_slices") > 1))
+    hot, found = materialize_and_count(hot.where(F.col("_slices") > 1))
+    return HotKeys(tuple(keys), hot if found else None)
 
 
 def skew_join(
@@ -134,9 +136,14 @@ def skew_join(
 
 def join_distinct(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Keep one of `rows` for each `key`, and join it to `stored` in the same shuffle."""
+    return one_row_per_key(rows, key, stored).join(stored, key, how)
+
+
+def one_row_per_key(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """One of `rows` for each `key`, placed so that a join with `stored` needn't move it again."""
     # A stored struct has nullable fields. If the join had to cast the key, it would shuffle again.
     alike = rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
-    return alike.dropDuplicates([key]).join(stored, key, how)
+    return alike.dropDuplicates([key])
 
 
 def prefilter(rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int) -> DataFrame:
