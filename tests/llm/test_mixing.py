@@ -6,7 +6,14 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.samples import frame, odd_documents, prose, runs_python, whole_row_shuffles
+from tests.llm.samples import (
+    frame,
+    odd_documents,
+    physical_plan,
+    prose,
+    runs_python,
+    whole_row_shuffles,
+)
 from wardflow.llm import queries
 from wardflow.llm.corpus import read_table
 from wardflow.llm.mixing import Mixer, rotating_weights
@@ -93,6 +100,14 @@ def test_the_mix_follows_the_plan_under_any_partitioning(spark, mixer, plan, as_
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in queue]
 
 
+def test_one_row_repeated_very_often_is_spread_over_tasks(spark, as_if_large):
+    rows = [(None, "two words", None, "a")] * 100 + [(n, "word", None, "b") for n in range(200)]
+    docs = frame(spark, rows)
+    mixed = Mixer(rotating_weights(docs, (3, 1))).mix(docs)
+    assert re.search(r"hashpartitioning\(key#\d+, _salt#", physical_plan(mixed))
+    assert Counter(row.source for row in mixed.collect()) == {"a": 150, "b": 100}
+
+
 def test_odd_rows_are_planned(spark, as_if_large):
     rows = odd_documents() + [(n, prose(n, 9_000), None, "a") for n in range(8)]
     docs = frame(spark, rows)

@@ -3,7 +3,8 @@
 Each source queues its documents in shuffled order, once for every epoch. A copy's virtual finish
 time is the words that its source has queued so far, divided by the source's target. Sorting all
 copies by that time interleaves the sources so that every prefix keeps their shares, and the mix is
-the prefix that fills the budget. Sources are never collected, and no task holds a whole one.
+the prefix that fills the budget. Sources are never collected, and no task holds a whole one, nor
+all repeats of one row.
 """
 
 from __future__ import annotations
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.text import word_count
 from wardflow.operators.numbering import number_rows, running_totals
-from wardflow.operators.skew import counted_hot_keys, join_distinct
-from wardflow.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from wardflow.operators.skew import counted_hot_keys, one_row_per_key
+from wardflow.sources.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    materialize_result,
+)
 
 
 @dataclass(frozen=True)
@@ -65,9 +71,14 @@ class Mixer:
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The rows that `plan` takes, once for each copy, untouched and in the order of the mix."""
-        chosen = self._schedule(docs).where("chosen").select("key", "position")
+        chosen = materialize_result(self._chosen, docs)
+        much_repeated = counted_hot_keys(chosen.groupBy("key").count(), ["key"], chosen.count())
         rows = docs.select(self._key().alias("key"), F.struct("*").alias("row"))
-        return join_distinct(rows, chosen, "key").orderBy("position").select("row.*")
+        copies = much_repeated.join(chosen, one_row_per_key(rows, "key", chosen))
+        return copies.orderBy("position").select("row.*")
+
+    def _chosen(self, docs: DataFrame) -> DataFrame:
+        return self._schedule(docs).where("chosen").select("key", "position")
 
     def _key(self) -> Column:
         """A document's identity. Structs compare equal even where their fields are null."""
@@ -87,14 +98,16 @@ class Mixer:
         sources, budget = self._targets(sized)
         large_sources = counted_hot_keys(sources, ["source"], rows)
         joined = large_sources.join(sized, sources.drop("count")).drop("source")
-        queued = running_totals(joined, ["source_number", "key"], {"reached": F.col("size")})
+        # A sort keeps ties in one task, so both orders end in what tells repeated rows apart.
+        shuffled = ["source_number", "key", "row_id"]
+        queued = running_totals(joined, shuffled, {"reached": F.col("size")})
 
         passed = F.col("epoch") * F.col("source_size") + F.col("reached") - F.col("source_start")
         finish = F.when(F.col("size") > 0, F.try_divide(passed, F.col("target")))
         epochs = F.explode(F.sequence(F.lit(0), F.lit(self.max_epochs - 1)))
         served = running_totals(
             queued.withColumn("epoch", epochs).withColumn("finish", finish),
-            [F.asc_nulls_last("finish"), "key", "epoch"],
+            [F.asc_nulls_last("finish"), "key", "epoch", "row_id"],
             {"spent": F.col("size"), "served": F.lit(1)},
         )
         # The copy that crosses the budget is taken if at least half of it fits.

@@ -22,7 +22,7 @@ from wardflow.llm.components import DisjointSets, label_groups
 from wardflow.llm.gray_index import GrayIndex
 from wardflow.llm.text import utf8
 from wardflow.operators.skew import join_distinct, skew_join
-from wardflow.sources.scratch import materialize, materialize_and_count
+from wardflow.sources.scratch import materialize, materialize_and_count, materialize_result
 
 HASH_SEED = 42
 MAX_DISTANCE = 16
@@ -59,13 +59,7 @@ def simhash_groups(
     """
     rows = docs.select(id_col, simhash(F.col(text_col), shingle_words)).toDF("id", "node")
     rows, size = materialize_and_count(rows)
-    nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("id")))
-    links = hamming_links(nodes.select("node"), max_distance, group_size)
-    groups = materialize(
-        nodes.join(label_groups(nodes, links), "node", "left").select(
-            "node", F.coalesce("component_id", "id").alias("component_id")
-        )
-    )
+    groups = materialize_result(_fingerprint_groups, rows, max_distance, group_size)
     return skew_join(rows, groups, ["node"], total=size).select(
         F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id"
     )
@@ -131,6 +125,15 @@ def hamming_links(nodes: DataFrame, max_distance: int, group_size: int) -> DataF
     )
 
 
+def _fingerprint_groups(rows: DataFrame, max_distance: int, group_size: int) -> DataFrame:
+    """The `component_id` of each distinct fingerprint, `node`."""
+    nodes = materialize(rows.groupBy("node").agg(F.min("id").alias("id")))
+    links = hamming_links(nodes.select("node"), max_distance, group_size)
+    return nodes.join(label_groups(nodes, links), "node", "left").select(
+        "node", F.coalesce("component_id", "id").alias("component_id")
+    )
+
+
 def _place(nodes: DataFrame, masks: Column) -> DataFrame:
     masked = nodes.select("node", F.explode(masks).alias("mask"))
     return masked.withColumn("pattern", F.col("node").bitwiseAND(F.col("mask")))
