@@ -23,7 +23,7 @@ from wardflow.llm.mixing import Mixer, rotating_weights
 from wardflow.llm.quality import keep_good, train_quality_model
 from wardflow.llm.simhash import drop_near_duplicates
 from wardflow.session import build_session
-from wardflow.sources.scratch import materialize, release
+from wardflow.sources.scratch import materialize_result, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +78,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
+    """Apply all stages to `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's working tables and its input are freed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(previous)
     return docs
 
