@@ -2,12 +2,13 @@
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.samples import SYLLABLES, frame, junk, odd_documents, prose
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import materialize, shared_folder
 
 LANGUAGES = list(SYLLABLES)
 CLEAN = [
@@ -67,6 +68,9 @@ def test_every_copy_in_the_mix_is_tokenised(results):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
+def test_an_empty_corpus_gives_an_empty_result_and_leaves_no_other_table(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("work-*"))
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
     assert result.count() == 0 and "token_ids" in result.columns
+    assert len(set(shared.glob("work-*")) - before) == 1
