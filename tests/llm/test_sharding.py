@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.llm.samples import frame, odd_documents, prose
+from tests.llm.samples import frame, odd_documents, prose, whole_row_shuffles
 from wardflow.llm import queries
 from wardflow.llm.corpus import read_table
-from wardflow.llm.sharding import Sharder, fisher_yates
+from wardflow.llm.sharding import BUCKETS_PER_TASK, RECORD_OVERHEAD_BYTES, Sharder, fisher_yates
 from wardflow.session import session_settings
 
 
@@ -50,7 +50,7 @@ def test_files_hold_every_odd_row_in_slot_order(spark, tmp_path):
     assert_even_and_gapless(stored, 4)
     for file in tmp_path.glob("shards/shard=*/*.parquet"):
         slots = pq.ParquetFile(file).read()["slot"].to_pylist()
-        assert slots == sorted(slots)
+        assert slots == list(range(slots[0], slots[0] + len(slots)))
 
 
 def test_one_row_repeated_very_often_is_spread_over_tasks(spark):
@@ -63,6 +63,18 @@ def test_one_row_repeated_very_often_is_spread_over_tasks(spark):
     assert max(Counter(row.task for row in found).values()) < 350
 
 
+def test_tasks_grow_in_number_with_the_corpus_and_share_it_evenly(spark):
+    tasks, rows_per_bucket = 9, 20
+    rows_per_task = BUCKETS_PER_TASK * rows_per_bucket
+    docs = frame(spark, [(n, "", None, None) for n in range(tasks * rows_per_task)])
+    placed = Sharder(2, bucket_bytes=rows_per_bucket * RECORD_OVERHEAD_BYTES).assign(docs)
+    assert whole_row_shuffles(placed) == 1
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(found, 2)
+    loads = Counter(row.task for row in found)
+    assert len(loads) == tasks and max(loads.values()) < 1.25 * rows_per_task
+
+
 def test_no_rows(spark, tmp_path):
     assert Sharder(3).write(frame(spark, []), str(tmp_path / "shards")).count() == 0
 

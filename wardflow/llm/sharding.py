@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardflow.llm.text import utf8
@@ -23,6 +23,9 @@ from wardflow.sources.scratch import materialize, materialize_and_count, release
 # What a record is taken to need in memory beside its text.
 RECORD_OVERHEAD_BYTES = 128
 
+# A task works through at most this many buckets, however few partitions the session would use.
+BUCKETS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Sharder:
@@ -68,9 +71,11 @@ class Sharder:
         release(sizes)
         scattered = records.select(bucket, "lot", "row")
         schema = scattered.select("row", F.col("lot").alias("position")).schema
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(-(-buckets // BUCKETS_PER_TASK), min(buckets, partitions))
         shuffled = (
-            scattered.groupBy("bucket")
-            .cogroup(starts.groupBy("bucket"))
+            _by_bucket(scattered, buckets, tasks)
+            .cogroup(_by_bucket(starts, buckets, tasks))
             .applyInArrow(_shuffle_bucket, schema)
         )
         shard = _divide(F.col("position") * self.shards, max(rows, 1))
@@ -108,6 +113,15 @@ def fisher_yates(size: int, generator: np.random.Generator) -> list[int]:
     return order
 
 
+def _by_bucket(rows: DataFrame, buckets: int, tasks: int) -> GroupedData:
+    """Give each task an equal run of consecutive buckets, and so one stretch of the order.
+
+    A hash would load the tasks unevenly, and leave a small file for nearly every bucket.
+    """
+    task = _divide(F.col("bucket") * tasks, buckets).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "bucket")
+
+
 def _shuffle_bucket(records: pa.Table, start: pa.Table) -> pa.Table:
     # Records arrive in any order. Starting from that of their lots makes a retry repeat itself.
     by_lot = pc.sort_indices(records["lot"])
