@@ -3,17 +3,31 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, events_frame, path_events
-from wardflow.pathways import process_model, queries
+from wardflow.pathways import process_model, queries, sequences
 from wardflow.pathways.sequences import frequent_sequences
 
 
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """The number of rows of each table that is written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return sizes
+
+
 @pytest.mark.parametrize("setting", ["spark", "as_if_large"])
 def test_frequent_sequences_equal_brute_force(spark, request, setting):
     request.getfixturevalue(setting)
@@ -49,6 +63,39 @@ def test_simultaneous_actions_make_no_pattern(spark):
     assert Counter((len(row.pattern), row.patients) for row in found) == {(2, 200): 29 * 29}
 
 
+def test_sequence_mining_stores_no_table_larger_than_the_log(spark, stored_rows):
+    log = [event for n in range(50) for event in path_events(f"p{n}", "abcdefgh")]
+    found = frequent_sequences(events_frame(spark, log)).collect()
+    assert {tuple(row.pattern): row.patients for row in found} == {
+        pattern: 50 for length in (2, 3, 4) for pattern in combinations("abcdefgh", length)
+    }
+    assert max(stored_rows) <= len(log)
+
+
+def test_long_paths_keep_every_pattern(spark, as_if_large):
+    def has(path, pattern):
+        reached = -1
+        for wanted in pattern:
+            later = [hour for hour, action in path if action == wanted and hour > reached]
+            if not later:
+                return False
+            reached = min(later)
+        return True
+
+    rng = random.Random(13)
+    paths = [
+        [(rng.randrange(40), rng.choice("ab")) for _ in range(sequences.SHORT_PATH_EVENTS)]
+        + [(rng.randrange(40), rng.choice("cde")) for _ in range(rare)]
+        for rare in range(10)
+    ]
+    log = [(f"p{n}", a, None, NOON + h * HOUR) for n, path in enumerate(paths) for h, a in path]
+    patterns = [pattern for length in (2, 3, 4) for pattern in product("abcde", repeat=length)]
+    found = frequent_sequences(events_frame(spark, log)).collect()
+    assert {tuple(row.pattern): row.patients for row in found} == Counter(
+        pattern for path in paths for pattern in patterns if has(path, pattern)
+    )
+
+
 def known_process(rng):
     """Check-in, two tests in either order, then either a drug or a loop of dressing and review."""
     tests = rng.sample(["blood", "scan"], 2)

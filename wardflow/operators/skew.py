@@ -25,6 +25,9 @@ MAX_SLICES = 20_000
 SAMPLE_ROWS_PER_SLICE = 40
 SLICES_PER_TASK = 4
 
+# Tasks that hold their rows in memory get about this many, however large the table is.
+ROWS_PER_TASK = 250_000
+
 # A set of 64-bit hashes is broadcast up to this size, some tens of megabytes.
 MAX_BROADCAST_HASHES = 2_000_000
 
@@ -175,6 +178,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(rows // min_slice_rows(spark) + 1, _most_tasks(spark))
 
 
+def sized_tasks(spark: SparkSession, rows: int) -> int:
+    """How many partitions keep every core busy and give no task much over `ROWS_PER_TASK` rows."""
+    busy = min(tasks_for(spark, rows), spark.sparkContext.defaultParallelism)
+    return max(busy, -(-rows // ROWS_PER_TASK))
+
+
 def _slice_rows(spark: SparkSession, total: int) -> float:
     budget = min(SLICES_PER_TASK * _most_tasks(spark), MAX_SLICES)
     return max(total / budget, min_slice_rows(spark))

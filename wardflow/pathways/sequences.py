@@ -1,25 +1,36 @@
 """Ordered patterns of two to four actions that many patients go through.
 
+Each patient's common actions are stored as one path. Patterns grow along it one action at a time,
+from frequent prefixes only, and are counted in the task that reads the path. So only events and
+counts are shuffled, never a patient's patterns, which can be thousands of times as many.
+
 A path has (a, b, c, d) exactly if its first b after its first a comes before its last c before its
-last d. Aggregates find those two times for every pair of common actions, so no path is ever held
-whole, however long it is. Patterns then grow one action at a time, from frequent prefixes only.
+last d. Aggregates reduce a long path to the events that can play one of those parts. It keeps every
+pattern, and its length then depends only on the number of common actions.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros
-from wardflow.operators.skew import skew_join
+from wardflow.operators.skew import prefilter, sized_tasks, skew_join
 from wardflow.operators.staging import present
 from wardflow.sources.scratch import materialize, materialize_and_count, release
 
 MIN_SUPPORT = Fraction(1, 10)
 
+# Up to this many events, reducing a path costs more than it saves. Results don't depend on it.
+SHORT_PATH_EVENTS = 500
+
+_PLACES = ("a", "b", "c", "d")
+_NEVER = -(2**63)
+
 
 def frequent_sequences(events: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Each `pattern` that at least `min_support` of the patients have at strictly rising times."""
@@ -29,56 +40,93 @@ def frequent_sequences(events: DataFrame, min_support: Fraction = MIN_SUPPORT) -
     rows = rows.toDF("patient_id", "action", "time")
     spans = materialize(
         rows.groupBy("patient_id", "action").agg(
-            F.min("time").alias("first"), F.max("time").alias("last")
+            F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("events")
         )
     )
-    patients = spans.select("patient_id").distinct().count()
-    needed = math.ceil(patients * min_support)
-
-    def frequent(holders: DataFrame, key: str) -> DataFrame:
-        return materialize(holders.groupBy(key).count().where(F.col("count") >= needed))
+    lengths, patients = materialize_and_count(
+        spans.groupBy("patient_id").agg(F.sum("events").alias("events"))
+    )
+    is_frequent = F.col("count") >= math.ceil(patients * min_support)
+    common = spans.groupBy("action").count().where(is_frequent)
+    codes = materialize(common.select("action", F.monotonically_increasing_id().alias("code")))
+    paths = _store_paths(rows, spans, lengths, codes, events.count())
+
+    holders = paths.select("path", F.inline("path")).where(F.col("previous") == _NEVER)
+    holders = holders.select("path", F.col("code").alias(_PLACES[0]), "time")
+    found = []
+    for length in range(2, len(_PLACES) + 1):
+        places = _PLACES[:length]
+        holders = _grow(holders, places[-1])
+        counts, size = materialize_and_count(holders.groupBy(*places).count().where(is_frequent))
+        found.append(counts.select(F.array(*places).alias("codes"), "count"))
+        holders = prefilter(holders, counts, places, size)
+    release(spans, lengths, paths)
+    named = _named(reduce(DataFrame.union, found), codes)
+    return named.withColumn("support", F.col("patients") / patients)
+
+
+def _store_paths(
+    rows: DataFrame, spans: DataFrame, lengths: DataFrame, codes: DataFrame, total: int
+) -> DataFrame:
+    """One `path` per patient: events with their `code`, `time` and that code's `previous` time."""
+    rows = skew_join(rows, codes, ["action"], total=total).select("patient_id", "code", "time")
+    long_paths = lengths.where(F.col("events") > SHORT_PATH_EVENTS)
+    anchors = materialize(
+        skew_join(spans, codes, ["action"])
+        .join(long_paths, "patient_id", "left_semi")
+        .groupBy("patient_id")
+        .agg(F.collect_set("first").alias("firsts"), F.collect_set("last").alias("lasts"))
+    )
+    short = skew_join(rows, anchors, ["patient_id"], "left_anti", total)
+    reduced = _deciding_events(skew_join(rows, anchors, ["patient_id"], total=total))
+
+    def with_previous(event: Column, index: Column) -> Column:
+        before = F.get("path", index - 1)
+        time = F.when(before["code"] == event["code"], before["time"]).otherwise(_NEVER)
+        return event.withField("previous", time)
+
+    paths = materialize(
+        short.unionByName(reduced)
+        .repartition(sized_tasks(rows.sparkSession, total), "patient_id")
+        .groupBy("patient_id")
+        .agg(F.sort_array(F.collect_list(F.struct("code", "time"))).alias("path"))
+        .select(F.transform("path", with_previous).alias("path"))
+    )
+    release(anchors)
+    return paths
 
-    common = frequent(spans, "action")
-    rows, anchors = (skew_join(part, common, ["action"], "left_semi") for part in (rows, spans))
-    pairs, size = materialize_and_count(_pair_times(rows, anchors))
 
-    # Each row is one patient's pattern, with the earliest time at which its second action falls.
-    holders = pairs.where(F.col("after_other").isNotNull()).select(
-        "patient_id", F.array("other", "action").alias("pattern"), "after_other"
-    )
-    found = [frequent(holders, "pattern")]
-    for grow, times in ((_third_action, anchors), (_fourth_action, pairs)):
-        holders = grow(skew_join(holders, found[-1], ["pattern"], "left_semi", size), times)
-        found.append(frequent(holders, "pattern"))
-    release(spans, common, pairs)
-    twos, threes, fours = found
-    counts = twos.union(threes).union(fours).toDF("pattern", "patients")
-    return counts.withColumn("support", F.col("patients") / patients)
-
-
-def _pair_times(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """When an `action` first follows a patient's first `other`, and last precedes their last."""
-    anchor = F.struct(F.col("action").alias("other"), "first", "last")
-    anchors = spans.groupBy("patient_id").agg(F.collect_list(anchor).alias("anchors"))
+def _deciding_events(rows: DataFrame) -> DataFrame:
+    """Each code's earliest and latest event between two of a patient's `firsts` and `lasts`."""
     time = F.col("time")
+    begun = F.size(F.filter("firsts", lambda first: first < time))
+    unfinished = F.size(F.filter("lasts", lambda last: last > time))
     return (
-        skew_join(rows, anchors, ["patient_id"])
-        .select("patient_id", "action", time, F.inline("anchors"))
-        .groupBy("patient_id", "action", "other")
-        .agg(
-            F.min(F.when(time > F.col("first"), time)).alias("after_other"),
-            F.max(F.when(time < F.col("last"), time)).alias("before_other"),
-        )
+        rows.withColumn("stretch", begun - unfinished)
+        .groupBy("patient_id", "code", "stretch")
+        .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
+        .select("patient_id", "code", F.explode("times").alias("time"))
     )
 
 
-def _third_action(holders: DataFrame, spans: DataFrame) -> DataFrame:
-    later = holders.join(spans, "patient_id").where(F.col("last") > F.col("after_other"))
-    pattern = F.array_append("pattern", F.col("action")).alias("pattern")
-    return later.select("patient_id", pattern, "after_other", "action")
+def _grow(holders: DataFrame, place: str) -> DataFrame:
+    """Extend patterns that are complete at `time` by the first event of each code after it."""
+    reached = F.col("reached")
+    return (
+        holders.withColumnRenamed("time", "reached")
+        .select("*", F.inline("path"))
+        .where((F.col("previous") <= reached) & (reached < F.col("time")))
+        .withColumnRenamed("code", place)
+        .drop("previous", "reached")
+    )
 
 
-def _fourth_action(holders: DataFrame, pairs: DataFrame) -> DataFrame:
-    endings = holders.join(pairs.drop("after_other"), ["patient_id", "action"])
-    later = endings.where(F.col("before_other") > F.col("after_other"))
-    return later.select(F.array_append("pattern", F.col("other")).alias("pattern"))
+def _named(counts: DataFrame, codes: DataFrame) -> DataFrame:
+    actions = F.sort_array(F.collect_list(F.struct("place", "action")))["action"]
+    return (
+        counts.select("*", F.posexplode("codes").alias("place", "code"))
+        .join(codes, "code")
+        .groupBy("codes", F.col("count").alias("patients"))
+        .agg(actions.alias("pattern"))
+        .select("pattern", "patients")
+    )
