@@ -176,6 +176,27 @@ def test_each_pathway_gets_a_model_of_its_own(spark, warehouse):
     }
 
 
+def test_moves_are_summed_over_visits_before_anything_is_stored(spark, stored_rows):
+    log = [event for n in range(40) for event in path_events("p", "abab", NOON + 2 * n * DAY)]
+    assert rows_of(process_model.patient_moves(events_frame(spark, log))) == [
+        ("p", "START", "a", 40, 0, 0, 0),
+        ("p", "a", "b", 80, 0, 40, 40),
+        ("p", "b", "END", 40, 0, 0, 0),
+        ("p", "b", "a", 40, 0, 40, 40),
+    ]
+    assert stored_rows == [4]
+
+
+def test_moves_are_the_same_whether_or_not_an_id_is_hot(spark, request):
+    rng = random.Random(14)
+    times = [NOON + rng.randrange(900) * HOUR for _ in range(70)]
+    patients = ["shared"] * 400 + [f"p{n % 20}" for n in range(300)]
+    log = events_frame(spark, [(p, rng.choice("aAbcd"), None, rng.choice(times)) for p in patients])
+    whole = rows_of(process_model.patient_moves(log))
+    request.getfixturevalue("as_if_large")
+    assert rows_of(process_model.patient_moves(log)) == whole
+
+
 def test_conformance_does_not_depend_on_how_hot_keys_are_cut(spark, odd_dir, request):
     whole = rows_of(queries.discover_process_model(spark, odd_dir))
     request.getfixturevalue("as_if_large")

@@ -79,10 +79,7 @@ def scan_in_order(
     """
     hot_keys = find_hot_keys(rows, keys, order, total)
     if hot_keys.table is None:
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: s.complete(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()}
-        )
+        return scan_whole_keys(rows, keys, order, scans)
 
     sliced, is_hot = _with_slice(rows, hot_keys, order), F.col("_is_hot")
     if weight and hot_keys.has_ties:
@@ -110,6 +107,16 @@ def scan_in_order(
     )
 
 
+def scan_whole_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """`scan_in_order` for rows that are known to have no hot key."""
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {name: s.complete(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()}
+    )
+
+
 def expand_copies(rows: DataFrame, weight: str, index: str) -> DataFrame:
     """Repeat each row `weight` times, numbering the repeats from 0 in `index`.
 

@@ -79,15 +79,20 @@ class HotKeys:
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    total: int | None = None,
+    tasks: int = 1,
 ) -> HotKeys:
     """Find the keys of `rows` that hold at least two slices' worth of them.
 
-    The cuts are values of the `order` columns. Pass `total` if the number of rows is known.
+    The cuts are values of the `order` columns. Pass `total` if the number of rows is known, and
+    `tasks` if they will be dealt to more tasks than the session has shuffle partitions.
     """
     spark = rows.sparkSession
     total = rows.count() if total is None else total
-    slice_rows = _slice_rows(spark, total)
+    slice_rows = _slice_rows(spark, total, tasks)
     if total < 2 * slice_rows:
         return HotKeys(tuple(keys))
 
@@ -119,6 +124,23 @@ def counted_hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> HotK
     return HotKeys(tuple(keys), hot if found else None)
 
 
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], total: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit in a task, and those of the hot keys if there are any.
+
+    The former come partitioned by key, in more tasks the larger `total` is. Windows and aggregates
+    within a key then need no further shuffle, and no more memory for a larger table.
+    """
+    tasks = sized_tasks(rows.sparkSession, total)
+    hot_keys = find_hot_keys(rows, keys, total=total, tasks=tasks)
+    if hot_keys.table is None:
+        return rows.repartition(tasks, *keys), None
+    marked, is_hot = hot_keys.attach(rows, "_slices"), F.col("_slices").isNotNull()
+    usual, hot = (marked.where(side).drop("_slices") for side in (~is_hot, is_hot))
+    return usual.repartition(tasks, *keys), hot
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -184,8 +206,8 @@ def sized_tasks(spark: SparkSession, rows: int) -> int:
     return max(busy, -(-rows // ROWS_PER_TASK))
 
 
-def _slice_rows(spark: SparkSession, total: int) -> float:
-    budget = min(SLICES_PER_TASK * _most_tasks(spark), MAX_SLICES)
+def _slice_rows(spark: SparkSession, total: int, tasks: int = 1) -> float:
+    budget = min(SLICES_PER_TASK * max(_most_tasks(spark), tasks), MAX_SLICES)
     return max(total / budget, min_slice_rows(spark))
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros, period_of
 from wardflow.operators.ordered import Scan, previous, scan_in_order
+from wardflow.operators.skew import skew_join
 from wardflow.operators.staging import present
+from wardflow.sources.scratch import materialize, materialize_and_count
 
 VISIT_GAP = timedelta(hours=24)
 MICROS_PER_SECOND = 1_000_000
@@ -86,6 +88,20 @@ def number_visits(pieces: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return marked.withColumn("visit_no", F.sum("opens").over(in_order)).drop("opens")
 
 
+def number_visits_by_period(pieces: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """`number_visits` for ids with too many pieces for one task.
+
+    Each piece lies in a `period` as long as the gap, inside which no visit can end. The window
+    sees one row per period, and the pieces look their number up.
+    """
+    pieces, size = materialize_and_count(pieces)
+    periods = pieces.groupBy("patient_id", "period").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    numbers = materialize(number_visits(periods, gap).drop("start", "end"))
+    return skew_join(pieces, numbers, ["patient_id", "period"], total=size)
+
+
 def _by_visit(events: DataFrame, gap: timedelta, measure: Column, *apart: str) -> GroupedData:
     """Pieces of visits, with their `start`, `end` and `measure`, grouped by patient and `visit_no`.
 

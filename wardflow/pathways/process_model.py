@@ -13,13 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.clock import epoch_micros, from_epoch_micros, micros_in
+from wardflow.functions.clock import epoch_micros, from_epoch_micros, micros_in, period_of
 from wardflow.functions.labels import plain_spelling
-from wardflow.operators.ordered import following, previous, scan_in_order
-from wardflow.operators.skew import skew_join
+from wardflow.operators.ordered import Scan, following, previous, scan_in_order, scan_whole_keys
+from wardflow.operators.skew import skew_join, split_hot_keys
 from wardflow.operators.staging import present
-from wardflow.operators.timelines import VISIT_GAP, number_visits
-from wardflow.sources.scratch import materialize, materialize_and_count, release
+from wardflow.operators.timelines import VISIT_GAP, number_visits_by_period
+from wardflow.sources.scratch import materialize, materialize_and_count, materialize_result
 from wardflow.sources.warehouse import Warehouse
 
 MODEL_TABLE = "mart_process_model"
@@ -32,6 +32,9 @@ TREATMENT_GAP = timedelta(days=180)
 START = "START"
 END = "END"
 
+# Simultaneous events are ordered by lot. By name, they would look like a sequence.
+_STEP_ORDER = ("micros", "lot", "label")
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -59,22 +62,7 @@ def patient_moves(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     that the visit has had before. Spelling variants count as one activity, and exact repeats of an
     event as one step.
     """
-    pieces, size = materialize_and_count(_moves_by_period(events, micros_in(gap)))
-    periods = pieces.groupBy("patient_id", "period").agg(
-        from_epoch_micros(F.min("first.micros")).alias("start"),
-        from_epoch_micros(F.max("last")).alias("end"),
-    )
-    visits = materialize(number_visits(periods, gap).drop("start", "end"))
-    entries = Window.partitionBy("patient_id", "visit_no", "target")
-    brings_target = F.col("first") == F.min("first").over(entries)
-    moves = materialize(
-        skew_join(pieces, visits, ["patient_id", "period"], total=size)
-        .withColumn("returns", F.col("moves") - brings_target.cast("long"))
-        .groupBy("patient_id", "source", "target")
-        .agg(*_sums())
-    )
-    release(pieces, visits)
-    return moves
+    return materialize_result(_count_moves, events, gap)
 
 
 def discover(moves: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -177,44 +165,82 @@ def mine_pathways(
     return taken_apart(conformance(moves, models), "patient_id")
 
 
-def _moves_by_period(events: DataFrame, gap: int) -> DataFrame:
-    """Moves counted per period too short to hold a gap, with their `first` and `last` position."""
-    rows = present(events, "patient_id", "event_datetime", "event_name").select(
+def _count_moves(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Patients who fit in a task are shuffled once. Only hot ids are combined across tasks."""
+    rows = present(events, "patient_id", "event_datetime", "event_name")
+    total = events.count()
+    usual, hot = split_hot_keys(rows, ["patient_id"], total)
+    moves = _sum_over_visits(_single_moves(usual, gap))
+    if hot is None:
+        return moves
+    pieces = number_visits_by_period(_moves_by_period(hot, gap, total), gap)
+    return moves.unionByName(_sum_over_visits(pieces))
+
+
+def _single_moves(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each move as a piece of its own, with its `visit_no` and its time as `start`."""
+    steps = scan_whole_keys(_steps(events), ["patient_id"], _STEP_ORDER, _neighbours())
+    pauses = F.count_if(F.col("micros") - F.col("micros_before") > micros_in(gap))
+    so_far = Window.partitionBy("patient_id").orderBy(*_STEP_ORDER)
+    return _moves_of(steps.withColumn("visit_no", pauses.over(so_far) + 1), gap)
+
+
+def _moves_by_period(events: DataFrame, gap: timedelta, total: int) -> DataFrame:
+    """Moves counted per period too short to hold a gap, with their `start` and `end`."""
+    rows = _steps(events)
+    steps = scan_in_order(rows, ["patient_id"], _STEP_ORDER, _neighbours(), "copies", total)
+    return (
+        _moves_of(steps, gap)
+        .groupBy("patient_id", period_of("start", gap).alias("period"), "source", "target")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("moves", "ties", "bounces")),
+            F.min("start").alias("start"),
+            F.max("start").alias("end"),
+        )
+    )
+
+
+def _steps(events: DataFrame) -> DataFrame:
+    return events.select(
         "patient_id",
         epoch_micros("event_datetime").alias("micros"),
         plain_spelling("event_name").alias("label"),
         F.lit(1).cast("long").alias("copies"),
-    )
-    scans = {
+    ).withColumn("lot", F.hash("patient_id", "micros", "label"))
+
+
+def _neighbours() -> dict[str, Scan]:
+    return {
         "before": previous("label"),
         "micros_before": previous("micros"),
         "after": following("label"),
         "micros_after": following("micros"),
     }
-    # Simultaneous events are ordered by lot. By name, they would look like a sequence.
-    order = ["micros", "lot", "label"]
-    drawn = rows.withColumn("lot", F.hash("patient_id", "micros", "label"))
-    steps = scan_in_order(drawn, ["patient_id"], order, scans, "copies", events.count())
-
-    now, activity = F.col("micros"), F.col("label")
-    before = F.when(now - F.col("micros_before") <= gap, F.col("before")).otherwise(START)
-    after = F.when(F.col("micros_after") - now <= gap, F.col("after")).otherwise(END)
+
+
+def _moves_of(steps: DataFrame, gap: timedelta) -> DataFrame:
+    """The move into each step that is no exact repeat, and the move out of each visit."""
+    now, activity, longest = F.col("micros"), F.col("label"), micros_in(gap)
+    before = F.when(now - F.col("micros_before") <= longest, F.col("before")).otherwise(START)
+    after = F.when(F.col("micros_after") - now <= longest, F.col("after")).otherwise(END)
     ties = F.col("micros_before").eqNullSafe(now)
     bounces = (before == after) & (before != activity) & (F.col("copies") == 1)
     made = F.array(
         F.when(~(ties & (before == activity)), _move(before, activity, ties, bounces)),
         F.when(after == END, _move(activity, after, F.lit(False), F.lit(False))),
     )
+    piece = {"moves": F.lit(1).cast("long"), "start": from_epoch_micros(now)}
+    return steps.select("*", F.inline(made)).where(F.col("source").isNotNull()).withColumns(piece)
+
+
+def _sum_over_visits(pieces: DataFrame) -> DataFrame:
+    """Add up a patient's pieces. All of a visit's moves to an activity but the first return."""
+    entries = Window.partitionBy("patient_id", "visit_no", "target")
+    brings_target = F.col("start") == F.min("start").over(entries)
     return (
-        steps.select("patient_id", *order, F.inline(made))
-        .where(F.col("source").isNotNull())
-        .groupBy("patient_id", (now - F.pmod(now, F.lit(gap))).alias("period"), "source", "target")
-        .agg(
-            F.count("*").alias("moves"),
-            *(F.count_if(name).alias(name) for name in ("ties", "bounces")),
-            F.min(F.struct(*order)).alias("first"),
-            F.max(now).alias("last"),
-        )
+        pieces.withColumn("returns", F.col("moves") - brings_target.cast("long"))
+        .groupBy("patient_id", "source", "target")
+        .agg(*_sums())
     )
 
 
@@ -252,6 +278,6 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("moves", "ties", "bounces", "returns")]
 
 
-def _move(*values: Column) -> Column:
-    names = ("source", "target", "ties", "bounces")
-    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+def _move(source: Column, target: Column, ties: Column, bounces: Column) -> Column:
+    counts = (ties.cast("long").alias("ties"), bounces.cast("long").alias("bounces"))
+    return F.struct(source.alias("source"), target.alias("target"), *counts)
