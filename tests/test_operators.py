@@ -51,7 +51,19 @@ def test_prefilter_keeps_all_matches_and_gives_way_beyond_its_bound(spark):
     rows = small_frame(spark, [("a",), ("b",), (None,)], "key string")
     probe = small_frame(spark, [("a",), (None,)], "key string")
     assert rows_of(skew.prefilter(rows, probe, ["key"], 2)) == rows_of(probe)
-    assert skew.prefilter(rows, probe, ["key"], skew.MAX_BROADCAST_HASHES + 1) is rows
+    beyond_list = skew.prefilter(rows, probe, ["key"], skew.MAX_BROADCAST_HASHES + 1)
+    assert rows_of(beyond_list) == rows_of(probe)
+    bound = skew.MAX_BROADCAST_HASHES * skew.FILTER_WORDS_PER_HASH * skew.MAX_FILTER_KEYS_PER_WORD
+    assert skew.prefilter(rows, probe, ["key"], bound + 1) is rows
+
+
+def test_a_probe_too_large_to_list_still_drops_nearly_all_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 500)
+    rows = spark.range(20_000).withColumn("tag", F.when(F.col("id") % 3 > 0, "x"))
+    probe = rows.where(F.col("id") % 10 == 0)
+    kept, dropped = map(rows_of, skew.presplit(rows, probe.union(probe), ["id", "tag"], 4000))
+    assert set(rows_of(probe)) <= set(kept) and len(kept) < 2200
+    assert Counter(kept + dropped) == Counter(rows_of(rows))
 
 
 def test_scans_carry_across_the_slices_of_hot_keys(spark):

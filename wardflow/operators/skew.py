@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ ROWS_PER_TASK = 250_000
 # A set of 64-bit hashes is broadcast up to this size, some tens of megabytes.
 MAX_BROADCAST_HASHES = 2_000_000
 
+# A larger set becomes a Bloom filter of 64-bit words, four of which take the room of a listed hash.
+# It passes about 1 in 200 other rows at the usual keys per word, and about half at the most.
+FILTER_WORDS_PER_HASH = 4
+FILTER_KEYS_PER_WORD = 4
+MAX_FILTER_KEYS_PER_WORD = 32
+FILTER_BLOCK_WORDS = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -174,7 +182,8 @@ def one_row_per_key(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
 def prefilter(rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int) -> DataFrame:
     """Drop rows that can't match `probe` on `keys`, before they reach the shuffle of a join.
 
-    This works by broadcasting hashes, so `rows` come back unfiltered if `probe` is too large.
+    This works by broadcasting hashes, or a Bloom filter of them if they are many, so a few rows
+    without a match remain. `rows` come back unfiltered if `probe` would fill even the filter.
     """
     return presplit(rows, probe, keys, probe_rows)[0]
 
@@ -183,8 +192,11 @@ def presplit(
     rows: DataFrame, probe: DataFrame, keys: Sequence[str], probe_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that `prefilter` keeps, and those that it drops."""
-    if probe_rows > MAX_BROADCAST_HASHES:
+    most_words = MAX_BROADCAST_HASHES * FILTER_WORDS_PER_HASH
+    if probe_rows > most_words * MAX_FILTER_KEYS_PER_WORD:
         return rows, rows.limit(0)
+    if probe_rows > MAX_BROADCAST_HASHES:
+        return _bloom_split(rows, probe, keys, min(probe_rows // FILTER_KEYS_PER_WORD, most_words))
     hashes = F.broadcast(probe.select(F.xxhash64(*keys).alias("_wanted")))
     is_wanted = F.xxhash64(*keys) == F.col("_wanted")
     return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
@@ -206,6 +218,34 @@ def sized_tasks(spark: SparkSession, rows: int) -> int:
     return max(busy, -(-rows // ROWS_PER_TASK))
 
 
+def _bloom_split(
+    rows: DataFrame, probe: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """`presplit` by a filter of about `words` words, in which a key sets four bits of one word."""
+    hashed, one = F.xxhash64(*keys).alias("_hash"), F.lit(1).cast("long")
+
+    def digit(shift: int, base: int) -> Column:
+        return (F.shiftrightunsigned("_hash", shift) % base).cast("int")
+
+    bits = (F.call_function("shiftleft", one, digit(shift, 64)) for shift in (0, 6, 12, 18))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    slot, block = digit(24, FILTER_BLOCK_WORDS), digit(32, words // FILTER_BLOCK_WORDS + 1)
+    filled = (F.when(F.col("_slot") == n, F.col("_mask")) for n in range(FILTER_BLOCK_WORDS))
+    # Every task meets nearly every block, so the hashes are less to shuffle than partial blocks.
+    blocks = (
+        probe.select(hashed)
+        .withColumn("_block", block)
+        .repartition("_block")
+        .withColumns({"_slot": slot, "_mask": mask})
+        .groupBy("_block")
+        .agg(F.array(*(F.bit_or(word.otherwise(0)) for word in filled)).alias("_words"))
+    )
+    marked = rows.select("*", hashed).join(F.broadcast(blocks), block == F.col("_block"), "left")
+    passes = F.get("_words", slot).bitwiseAND(mask).eqNullSafe(mask)
+    added = ("_hash", "_block", "_words")
+    return marked.where(passes).drop(*added), marked.where(~passes).drop(*added)
+
+
 def _slice_rows(spark: SparkSession, total: int, tasks: int = 1) -> float:
     budget = min(SLICES_PER_TASK * max(_most_tasks(spark), tasks), MAX_SLICES)
     return max(total / budget, min_slice_rows(spark))
