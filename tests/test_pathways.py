@@ -1,4 +1,4 @@
-"""Sequence mining and process discovery on logs whose answer is known."""
+"""Visits, sequence mining and process discovery on logs whose answer is known."""
 
 import random
 from collections import Counter
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, events_frame, path_events
+from wardflow.operators import skew, timelines
 from wardflow.pathways import process_model, queries, sequences
 from wardflow.pathways.sequences import frequent_sequences
 
@@ -202,3 +203,31 @@ def test_conformance_does_not_depend_on_how_hot_keys_are_cut(spark, odd_dir, req
     request.getfixturevalue("as_if_large")
     assert rows_of(queries.discover_process_model(spark, odd_dir)) == whole
     assert all(0 <= fitness <= 1 for *_, fitness in whole)
+
+
+def test_visits_take_more_tasks_for_a_larger_log(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    log = [event for n in range(500) for event in path_events(f"p{n}", "abca")]
+    visits = timelines.visits(events_frame(spark, log)).withColumn("task", F.spark_partition_id())
+    per_task = [events for _, events in visits.groupBy("task").sum("events").collect()]
+    assert sum(per_task) == len(log) and max(per_task) <= 200
+
+
+def test_a_shared_ids_visits_are_numbered_from_one_row_per_day(spark, as_if_large, monkeypatch):
+    sorted_rows, number_visits = [], timelines.number_visits
+
+    def count_and_number(pieces, gap):
+        sorted_rows.append(pieces.where("patient_id = 'shared'").count())
+        return number_visits(pieces, gap)
+
+    monkeypatch.setattr(timelines, "number_visits", count_and_number)
+    actions = [None, "a0", *(f"a{n}" for n in range(100))]
+    rows = [("shared", action, None, NOON + day * DAY) for day in (0, 1, 3) for action in actions]
+    log = events_frame(spark, [*rows, ("p", None, None, NOON)])
+    assert rows_of(timelines.visits(log)) == [
+        ("p", 1, NOON, NOON, 1, 0),
+        ("shared", 1, NOON, NOON + DAY, 204, 100),
+        ("shared", 2, NOON + 3 * DAY, NOON + 3 * DAY, 102, 100),
+    ]
+    assert max(sorted_rows) == 3
+    assert [action for *_, action in rows_of(timelines.visit_openings(log))] == [None, "a0", "a0"]

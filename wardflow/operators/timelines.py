@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros, period_of
 from wardflow.operators.ordered import Scan, previous, scan_in_order
-from wardflow.operators.skew import skew_join
+from wardflow.operators.skew import skew_join, split_hot_keys
 from wardflow.operators.staging import present
 from wardflow.sources.scratch import materialize, materialize_and_count
 
@@ -64,19 +64,17 @@ def summarise_transitions(moves: DataFrame) -> DataFrame:
 
 def visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Cut each patient's timed events into visits wherever more than `gap` passes without one."""
-    return _by_visit(events, gap, F.count("*").alias("events"), "event_name").agg(
-        *_visit_bounds(),
-        F.sum("events").alias("events"),
-        F.count_distinct("event_name").alias("distinct_actions"),
-    )
+    count = F.sum("events").alias("events")
+    totals = [count, F.count_distinct("event_name").alias("distinct_actions")]
+    return _per_visit(events, gap, F.lit(1).alias("events"), count, totals, "event_name")
 
 
 def visit_openings(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """The same visits with their `first_action`: the least of those logged at their start."""
     opening = F.struct("event_datetime", F.col("event_name").isNull(), "event_name")
-    return _by_visit(events, gap, F.min(opening).alias("opening")).agg(
-        *_visit_bounds(), F.min("opening")["event_name"].alias("first_action")
-    )
+    least = F.min("opening")
+    totals = [least["event_name"].alias("first_action")]
+    return _per_visit(events, gap, opening.alias("opening"), least.alias("opening"), totals)
 
 
 def number_visits(pieces: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -102,19 +100,34 @@ def number_visits_by_period(pieces: DataFrame, gap: timedelta = VISIT_GAP) -> Da
     return skew_join(pieces, numbers, ["patient_id", "period"], total=size)
 
 
-def _by_visit(events: DataFrame, gap: timedelta, measure: Column, *apart: str) -> GroupedData:
-    """Pieces of visits, with their `start`, `end` and `measure`, grouped by patient and `visit_no`.
+def _per_visit(
+    events: DataFrame,
+    gap: timedelta,
+    value: Column,
+    combined: Column,
+    totals: Sequence[Column],
+    *apart: str,
+) -> DataFrame:
+    """Each visit's number, bounds and `totals`, which aggregate its events' `value` and `apart`.
 
-    No visit can end inside a period as long as the gap. Events are therefore first combined per
-    period and value of `apart`. The window sees only those pieces, however many events an id has.
+    Patients who fit in a task are shuffled once. A hot id's values are first `combined` per period
+    and value of `apart`, and no task gets more of that id than its share, or one row per period.
     """
+    time = F.col("event_datetime")
+    bounds = [F.min("start").alias("visit_start"), F.max("end").alias("visit_end")]
+
+    def summarise(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("patient_id", "visit_no").agg(*bounds, *totals)
+
+    rows = present(events, "patient_id", "event_datetime")
+    usual, hot = split_hot_keys(rows, ["patient_id"], events.count())
+    singles = usual.select("patient_id", *apart, time.alias("start"), time.alias("end"), value)
+    found = summarise(number_visits(singles, gap))
+    if hot is None:
+        return found
     pieces = (
-        present(events, "patient_id", "event_datetime")
-        .groupBy("patient_id", period_of("event_datetime", gap), *apart)
-        .agg(F.min("event_datetime").alias("start"), F.max("event_datetime").alias("end"), measure)
+        hot.select("patient_id", *apart, time, value)
+        .groupBy("patient_id", period_of(time, gap).alias("period"), *apart)
+        .agg(F.min(time).alias("start"), F.max(time).alias("end"), combined)
     )
-    return number_visits(pieces, gap).groupBy("patient_id", "visit_no")
-
-
-def _visit_bounds() -> list[Column]:
-    return [F.min("start").alias("visit_start"), F.max("end").alias("visit_end")]
+    return found.unionByName(summarise(number_visits_by_period(pieces, gap)))
