@@ -6,6 +6,7 @@ import pytest
 
 from tests.samples import events_frame, path_events
 from wardflow.dashboards import queries as dashboards
+from wardflow.dashboards import workload
 from wardflow.operators.messages import message_events
 from wardflow.pathways import flow
 from wardflow.pathways import queries as pathways
@@ -51,6 +52,13 @@ def test_top_patients_are_limited_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_the_cube_expands_counted_cells_and_not_events(spark, small_dir, plan_of):
+    plan = plan_of(workload.activity_cube(Dataset(spark, small_dir).events()))
+    _, _, below_expand = plan.partition("\n\n")[0].partition("Expand")
+    assert "HashAggregate" in below_expand
+    assert not any("patient_id" in keys and "grouping_id" in keys for keys in shuffle_keys(plan))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",

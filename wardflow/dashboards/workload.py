Count the activity cube's patients without spilling

Symptom: activity_cube spilled to disk on a log of only 4.2 million events.
Evidence: The distinct count copied every event for all eight levels inside the scan tasks, which hashed 18.1 million entries, peaked at 455 MB each and spilled 167 MB.
Fix: Deal patients to tasks sized from the log, mark each patient's first event per combination, and sum the marks per cell before expanding; only hot ids keep the distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1531 -> 699 s, shuffle 4.19 -> 2.76 GB, spill 1.97 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 100 -> 13 s, peak JVM execution memory of a task 705 -> 973 MB; at 6 GB of input CPU 10040 -> 2758 s, shuffle 23.68 -> 18.15 GB, spill 24.55 -> 0.00 GB, read 3.30 -> 6.65 GB, longest task 174 -> 18 s, peak JVM execution memory of a task 1611 -> 1476 MB; with hot keys, at 1 GB of input CPU 1413 -> 694 s, shuffle 3.95 -> 3.08 GB, spill 1.83 -> 0.00 GB, read 0.55 -> 1.09 GB, longest task 88 -> 16 s, peak JVM execution memory of a task 805 -> 1174 MB.

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import day_of, epoch_micros, micros_in, month_of
 from wardflow.functions.labels import fill_missing
 from wardflow.operators.ordered import scan_in_order, total_before
+from wardflow.operators.skew import split_hot_keys
 from wardflow.operators.staging import present
 
 ACTIVITY_CUBE_TABLE = "mart_activity_cube"
 
+# The cube's columns, and what each adds to `rolled_up` where it is summed over.
+_DIMENSIONS = {"event_month": 4, "action": 2, "resource": 1}
+_GRAND_TOTAL = sum(_DIMENSIONS.values())
+_MARKS = {level: f"first_{level}" for level in range(_GRAND_TOTAL + 1)}
+# Every subset of those columns is the beginning of one of these sort orders.
+_ORDERS = (
+    ("event_month", "action", "resource"),
+    ("action", "resource"),
+    ("resource", "event_month"),
+)
+
 
 def weekday_hour_load(events: DataFrame) -> DataFrame:
     """Per hour of the week: events, distinct patients, and the date on which it was busiest."""
@@ -88,6 +100,10 @@ def activity_cube(events: DataFrame) -> DataFrame:
 
     `rolled_up` tells subtotals from real nulls: it adds 4, 2 and 1 for a month, an action and a
     resource that is summed over.
+
+    A distinct count over the cube would hold up to eight entries for every event. Instead, one
+    event per patient and combination is marked, and marks add up like any count. Only hot ids,
+    whose events don't fit in one task, take the distinct count.
     """
     rows = events.select(
         month_of("event_datetime").alias("event_month"),
@@ -95,9 +111,34 @@ def activity_cube(events: DataFrame) -> DataFrame:
         "resource",
         "patient_id",
     )
-    cube = rows.cube("event_month", "action", "resource").agg(
+    usual, hot = split_hot_keys(rows, ["patient_id"], events.count())
+    size = F.count("*").alias("events")
+    marked = (F.count_if(mark).alias(mark) for mark in _MARKS.values())
+    cells = _mark_first_events(usual).groupBy(*_DIMENSIONS).agg(size, *marked)
+    of_level = (F.when(F.grouping_id() == level, F.col(mark)) for level, mark in _MARKS.items())
+    patients = F.sum(F.coalesce(*of_level, F.lit(0)))
+    if hot is not None:
+        hot_cells = hot.groupBy(*_DIMENSIONS, "patient_id").agg(size)
+        cells = cells.unionByName(hot_cells, allowMissingColumns=True)
+        patients += F.count_distinct("patient_id")
+    cube = cells.cube(*_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("events"),
-        F.count_distinct("patient_id").alias("patients"),
+        F.sum("events").alias("events"),
+        patients.alias("patients"),
     )
     return cube.select("rolled_up", "event_month", "action", "resource", "events", "patients")
+
+
+def _mark_first_events(rows: DataFrame) -> DataFrame:
+    """Add a mark per level of `rolled_up`, true for one row of each patient and combination."""
+    has_patient = F.col("patient_id").isNotNull()
+    for order in _ORDERS:
+        window = Window.partitionBy("patient_id").orderBy(*order)
+        level, is_first = _GRAND_TOTAL, F.lag("patient_id").over(window).isNull()
+        firsts = {level: is_first}
+        for name in order:
+            level -= _DIMENSIONS[name]
+            is_first |= ~F.lag(name).over(window).eqNullSafe(F.col(name))
+            firsts[level] = is_first
+        rows = rows.withColumns({_MARKS[n]: has_patient & first for n, first in firsts.items()})
+    return rows
