@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.samples import DAY, HOUR, NOON, TICK, messages_frame, payload
-from wardflow.session import small_frame
+from wardflow.session import session_settings, small_frame
 from wardflow.sources.files import Folder
 from wardflow.sources.topic import DataLoss, FolderTopic
 from wardflow.sources.warehouse import Snapshot, Table
 from wardflow.streaming import alerts, counts, landing, producer, progress, queries, windows
-from wardflow.streaming.consumer import Consumer
+from wardflow.streaming.consumer import CHANGELOG_SETTING, Consumer
 from wardflow.streaming.sinks import UpsertSink, read_batches
 
 NO_LAG = 0 * HOUR
@@ -143,6 +143,35 @@ def test_resends_count_once_across_restarts_and_crashes(warehouse, feed, crash_a
     assert dict(job.read().collect()) == {"Consult": 2, "Unknown": 2}
 
 
+def state_versions(consumer):
+    """The names under which the state stores have checkpointed their versions."""
+    files = Path(consumer.checkpoint).glob("*/state/*/*/*")
+    return {file.name for file in files if file.suffix in (".zip", ".changelog")}
+
+
+def test_draining_leaves_no_changes_for_the_next_start_to_replay(warehouse, feed):
+    job = counts.DistinctActionCounts(warehouse)
+    for patient in "ab":
+        feed.send(payload(patient))
+        job.run(feed.consumer)
+    assert state_versions(feed.consumer) == {"1.zip", "2.zip"}
+    assert replace(feed.consumer, drain=False).large_state()[CHANGELOG_SETTING] == "true"
+
+
+def test_resends_are_known_from_either_kind_of_checkpoint(spark, warehouse, feed):
+    job = counts.DistinctActionCounts(warehouse)
+    # The last two payloads are made up, and corrupted on purpose.
+    sent = [None, None, b"", payload(action=None), payload()[:-1], b"\xff\x00{"]
+    logged = {CHANGELOG_SETTING: "true"}
+    for patient, settings in (("a", logged), ("b", {}), ("c", logged)):
+        sent += [payload(patient)] * 2
+        feed.send(*sent)
+        with session_settings(spark, settings):
+            job.run(feed.consumer)
+    assert state_versions(feed.consumer) >= {"1.changelog", "2.zip", "3.changelog"}
+    assert dict(job.read().collect()) == {"Consult": 3, "Unknown": 5}
+
+
 def test_replayed_batch_lands_nothing_twice(warehouse, feed, crash_after):
     job = landing.EventLanding(warehouse)
     # The second payload is corrupted on purpose.

@@ -14,14 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardflow.session import is_local, session_settings, unset_among
 from wardflow.sources.topic import Start, Topic
 
-# State that grows with patients or messages belongs on disk, with only its changes checkpointed.
+# State that grows with patients or messages belongs on disk.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 DEFAULT_LAG = timedelta(minutes=10)
 
@@ -66,6 +66,15 @@ class Consumer:
         """The checkpoint of one of the job's queries."""
         return f"{self.checkpoint}/{name}"
 
+    def large_state(self) -> dict[str, str]:
+        """The settings for a job whose state grows with patients or messages.
+
+        A job that keeps running checkpoints a log of its changes, which makes commits cheap. But a
+        start inserts all keys logged since the last snapshot again, and a draining job starts all
+        the time. So it checkpoints the store's new files instead. Either can resume from the other.
+        """
+        return {**LARGE_STATE, CHANGELOG_SETTING: "false" if self.drain else "true"}
+
     def run(
         self,
         writers: Mapping[str, DataStreamWriter],

@@ -15,7 +15,7 @@ from wardflow.operators.messages import message_patient, parse_messages
 from wardflow.operators.summaries import action_counts
 from wardflow.sources.scratch import cached
 from wardflow.sources.warehouse import Snapshot, Warehouse
-from wardflow.streaming.consumer import LARGE_STATE, Consumer
+from wardflow.streaming.consumer import Consumer
 from wardflow.streaming.sinks import UpsertSink, complete_output, publish_batch
 
 # Every task parses and counts its own messages. Only one row per task and action reaches the state.
@@ -124,7 +124,7 @@ class DistinctActionCounts:
             .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         )
         writer = payloads.writeStream.outputMode("update").foreachBatch(self._add)
-        consumer.run({"distinct_action_counts": writer}, LARGE_STATE)
+        consumer.run({"distinct_action_counts": writer}, consumer.large_state())
 
     def read(self) -> DataFrame:
         """The latest counts."""
