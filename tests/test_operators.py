@@ -137,6 +137,20 @@ def test_asof_join_finds_the_nearest_row(spark, direction, inclusive):
     assert Counter(found) == Counter((*row, *nearest(*row)) for row in set(left))
 
 
+@pytest.mark.parametrize(("direction", "inclusive"), [("forward", True), ("backward", False)])
+def test_asof_join_within_a_table_equals_that_of_its_two_sides(spark, direction, inclusive):
+    rng = random.Random(5)
+    rows = [
+        (key, NOON + timedelta(rng.randrange(9)), rng.choice(["ask", "answer", None]))
+        for key in skewed_keys(rng, 300)
+    ]
+    both = small_frame(spark, rows, "key string, time timestamp_ntz, kind string")
+    left, right = both.where("NOT kind <=> 'answer'"), both.where("kind = 'answer'").drop("kind")
+    how = (["key"], "time", direction, inclusive)
+    within = asof_join(both, F.col("kind") == "answer", *how, total=len(rows))
+    assert rows_of(within) == rows_of(asof_join(left, right, *how))
+
+
 def test_exact_quantiles_interpolate(spark):
     rng = random.Random(4)
     rows = [(key, rng.choice([0.0, rng.random()])) for key in skewed_keys(rng, 700)]

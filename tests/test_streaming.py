@@ -231,6 +231,52 @@ def test_waiting_tests_survive_restarts_and_alert_once(warehouse, feed, crash_af
     assert job.watch_list.read().where("action = 'Blood test'").isEmpty()
 
 
+def test_tests_meet_results_in_one_scan_without_a_count(
+    spark, warehouse, feed, monkeypatch, capsys
+):
+    frame, counted = type(spark.range(0)), []
+    join, count = alerts.asof_join, frame.count
+
+    def join_and_explain(*args, **kwargs):
+        matched = join(*args, **kwargs)
+        matched.explain()
+        return matched
+
+    monkeypatch.setattr(alerts, "asof_join", join_and_explain)
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(rows) or count(rows))
+    feed.send(payload(action="Blood test"), payload(action="Lab result"))
+    alerts.OverdueLabResults(warehouse).run(feed.consumer)
+    plan = capsys.readouterr().out
+    assert plan.count("InMemoryTableScan") == plan.count("FileScan parquet") == 1
+    assert not counted
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_alerts_on_empty_deliveries_odd_messages_and_a_shared_id(spark, warehouse, feed):
+    job, due = alerts.OverdueLabResults(warehouse), NOON + 4 * HOUR
+    feed.send(payload("skipped", "Blood test"))
+    job.run(replace(feed.consumer, start="latest"))
+    feed.send()
+    job.run(feed.consumer)
+
+    resent = payload("resent", "Blood test")
+    # These payloads are made up, and the last two corrupted on purpose.
+    odd = [payload(None, "Blood test"), payload("", "Blood test"), None, b"", resent[:-1], b"\xff"]
+    feed.send(resent, resent, *odd, *[payload("shared", "Blood test")] * 40)
+    twice = messages_frame(spark, [(NOON, payload("twice", "Blood test"))], first_offset=900)
+    feed.topic.deliver(twice.union(twice))
+    job.run(feed.consumer)
+    feed.send(*[(due, payload("shared", "Lab result"))] * 40, (due, payload(None, "Lab result")))
+    job.run(feed.consumer)
+    assert job.read().isEmpty()
+
+    feed.send((due + TICK, None))
+    job.run(feed.consumer)
+    overdue = [(0, 1, "resent", due), (0, 2, "resent", due), (0, 900, "twice", due)]
+    assert rows_of(job.read()) == overdue
+    assert job.watch_list.read().isEmpty() and read_batches(job.set_aside).isEmpty()
+
+
 @pytest.mark.parametrize(("merge", "expected"), [(None, 5), ({"n": "sum(n)"}, 15)])
 def test_upserts_are_idempotent_through_compactions(spark, warehouse, merge, expected):
     sink = UpsertSink(warehouse, "totals", ["key"], merge, compact_every=2)

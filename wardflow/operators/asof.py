Match blood tests and lab results in one scan of a micro-batch

Symptom: stream_overdue_lab_results scanned every cached micro-batch nine times and its watch list seven times.
Evidence: The as-of join read tests and results as two filters of the same rows, once each to count, sample and shuffle them; the run's plans held 39 cache scans and 16 exchanges, in 41 stages.
Fix: asof_join can now take both sides from one table along with a known row count, and the job gets that count from a write it makes anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 872 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.22 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2474 -> 1612 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 29.85 -> 19.31 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1553 -> 810 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.22 GB, longest task 63 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import epoch_micros
@@ -14,33 +14,49 @@ from wardflow.operators.ordered import latest_before, scan_in_order
 
 def asof_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Column,
     keys: Sequence[str],
     time: str,
     direction: Literal["backward", "forward"] = "backward",
     inclusive: bool = True,
+    total: int | None = None,
 ) -> DataFrame:
     """Each distinct `left` row with the struct `match`: its key's nearest `right` row, or null.
 
     `inclusive` says whether a row at the very same time can match. Of equally near rows the one
     that is greatest in its other columns wins. Keys and times must not be null.
 
-    The two sides are merged into one timeline and read once, so no pairs of rows are formed.
+    The two sides are merged into one timeline and read once, so no pairs of rows are formed. Their
+    number of rows, or a close upper bound, as `total` saves counting them.
+
+    If both sides lie in one table, pass it as `left`, and as `right` the condition that moves a row
+    to the right side. One scan then serves both, and `match` holds only the time.
     """
-    values = [name for name in right.columns if name not in (*keys, time)]
     tick = (epoch_micros(time) * {"backward": 1, "forward": -1}[direction]).alias("_tick")
-    asking = left.select("*", tick, F.lit(0).alias("_turn"))
-    answering = right.select(
-        *keys,
-        tick,
-        F.lit(-1 if inclusive else 1).alias("_turn"),
-        F.struct(time, *values).alias("_offer"),
-    )
+    asks, answers = F.lit(0), F.lit(-1 if inclusive else 1)
+    if isinstance(right, Column):
+        # Only the left side needs its other columns in the shuffle.
+        others = [name for name in left.columns if name not in keys]
+        merged = left.select(
+            *keys,
+            *(F.when(right, None).otherwise(F.col(name)).alias(name) for name in others),
+            tick,
+            F.when(right, answers).otherwise(asks).alias("_turn"),
+            F.when(right, F.struct(time)).alias("_offer"),
+        )
+    else:
+        values = [name for name in right.columns if name not in (*keys, time)]
+        asking = left.select("*", tick, asks.alias("_turn"))
+        answering = right.select(
+            *keys, tick, answers.alias("_turn"), F.struct(time, *values).alias("_offer")
+        )
+        merged = asking.unionByName(answering, allowMissingColumns=True)
     timeline = scan_in_order(
-        asking.unionByName(answering, allowMissingColumns=True).withColumn("_copies", F.lit(1)),
+        merged.withColumn("_copies", F.lit(1)),
         keys,
         ["_tick", "_turn", "_offer"],
         {"match": latest_before("_offer")},
         weight="_copies",
+        total=total,
     )
     return timeline.where(F.col("_turn") == 0).select(*left.columns, "match").distinct()

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.asof import asof_join
@@ -14,7 +14,7 @@ from wardflow.operators.messages import message_patient, parse_messages
 from wardflow.operators.staging import present
 from wardflow.sources.scratch import cached
 from wardflow.sources.topic import POSITION
-from wardflow.sources.warehouse import Warehouse
+from wardflow.sources.warehouse import Warehouse, counted
 from wardflow.streaming.consumer import Consumer
 from wardflow.streaming.progress import ArrivalClock
 from wardflow.streaming.sinks import append_batch, claim, read_batches
@@ -65,21 +65,22 @@ class OverdueLabResults:
         with cached(batch):
             clock = before.after(batch, consumer)
             new = present(batch, "patient_id").where(is_test | is_result)
-            append_batch(self.set_aside, new.where(is_behind), batch_id)
+            # This write reads all new tests and results anyway, so it counts them for the join.
+            counted_new, size = counted(new)
+            append_batch(self.set_aside, counted_new.where(is_behind), batch_id)
+            total = size.get["rows"] + notes.get("rows", 0)
             known = new.where(is_result | ~is_behind).unionByName(self.watch_list.read())
-            results = known.where(is_result)
-            with cached(self._unanswered(known.where(is_test), results)) as unanswered:
+            with cached(self._unanswered(known, is_result, total)) as unanswered:
                 is_overdue = F.col("due_time") < clock.time()
                 overdue = unanswered.where(is_overdue).select(*POSITION, "patient_id", "due_time")
                 append_batch(self.alerts, overdue, batch_id)
                 # A result can also answer an earlier test that is yet to be read.
-                recent = results.where(F.col("broker_time") >= clock.time())
+                recent = known.where(is_result & (F.col("broker_time") >= clock.time()))
                 watched = unanswered.where(~is_overdue).drop("due_time").unionByName(recent)
                 self.watch_list.publish(watched, batch_id=batch_id, clock=asdict(clock))
 
-    def _unanswered(self, tests: DataFrame, results: DataFrame) -> DataFrame:
-        due = tests.withColumn("due_time", F.col("broker_time") + F.lit(self.deadline))
-        arrivals = results.select("patient_id", "broker_time")
-        matched = asof_join(due, arrivals, ["patient_id"], "broker_time", direction="forward")
+    def _unanswered(self, known: DataFrame, is_result: Column, total: int) -> DataFrame:
+        due = known.withColumn("due_time", F.col("broker_time") + F.lit(self.deadline))
+        matched = asof_join(due, is_result, ["patient_id"], "broker_time", "forward", total=total)
         too_late = F.col("match").isNull() | (F.col("match.broker_time") > F.col("due_time"))
         return matched.where(too_late).drop("match")
