@@ -277,6 +277,37 @@ def test_alerts_on_empty_deliveries_odd_messages_and_a_shared_id(spark, warehous
     assert job.watch_list.read().isEmpty() and read_batches(job.set_aside).isEmpty()
 
 
+def test_only_possible_tests_and_results_are_parsed(warehouse, feed, monkeypatch):
+    parse, given, seen = alerts.parse_messages, [], []
+
+    def note_and_parse(messages, *fields):
+        given.append(messages)
+        return parse(messages, *fields)
+
+    monkeypatch.setattr(alerts, "parse_messages", note_and_parse)
+    test, result = payload(action="Blood test"), payload(action="Lab result")
+    feed.send(test, result, payload(action="Consult"))
+    alerts.OverdueLabResults(warehouse).run(feed.consumer)
+    writer = given[0].writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    feed.consumer.run({"parser_input": writer})
+    assert [row.payload for row in seen] == [test, result, None]
+
+
+def test_alerts_read_escaped_actions_and_ignore_mere_mentions(warehouse, feed):
+    job, due = alerts.OverdueLabResults(warehouse), NOON + 4 * HOUR
+    # These messages are made up for the test.
+    feed.send(
+        rb'{"Patient": "escaped", "action": "Blood\u0020test"}',
+        payload("escaped", "Consult", resource="Lab result"),
+        payload("answered", "Blood test"),
+        rb'{"patient": "answered", "action": "Lab\u0020result"}',
+        payload("mentioned", "Consult", resource="Blood test"),
+        (due + TICK, payload()),
+    )
+    job.run(feed.consumer)
+    assert rows_of(job.read()) == [(0, 0, "escaped", due)]
+
+
 @pytest.mark.parametrize(("merge", "expected"), [(None, 5), ({"n": "sum(n)"}, 15)])
 def test_upserts_are_idempotent_through_compactions(spark, warehouse, merge, expected):
     sink = UpsertSink(warehouse, "totals", ["key"], merge, compact_every=2)

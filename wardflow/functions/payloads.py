Parse only the messages that can be blood tests or lab results

Symptom: stream_overdue_lab_results parsed the JSON of every message, although it needs only the arrival time of most.
Evidence: The three parsing stages took 4, 5 and 5 JVM CPU seconds, over half of the query's 26.
Fix: Look in the bytes for either action, or for a backslash that could hide one, and parse only those payloads; all other messages still move the clock.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 872 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.22 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2474 -> 1612 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 29.85 -> 19.31 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1553 -> 810 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.22 GB, longest task 63 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,14 @@ def decode_payload(payload: Column | str) -> Column:
     return F.try_validate_utf8(payload)
 
 
+def may_hold(payload: Column | str, *texts: str) -> Column:
+    """Whether a payload can have one of `texts` as a JSON string, judged without parsing it.
+
+    Such a string is either spelled out or has an escape, so any backslash passes too.
+    """
+    return reduce(or_, (F.contains(payload, F.lit(text.encode())) for text in (*texts, "\\")))
+
+
 def parse_payloads(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add the `fields` of each `payload`, and whether it is `well_formed`: one whole JSON object.
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.payloads import may_hold
 from wardflow.operators.asof import asof_join
 from wardflow.operators.messages import message_patient, parse_messages
 from wardflow.operators.staging import present
@@ -44,7 +45,10 @@ class OverdueLabResults:
 
     def run(self, consumer: Consumer) -> None:
         """Consume the topic."""
-        parsed = parse_messages(consumer.messages(), "action", "patient", "patient_alt")
+        # Other messages only move the clock, so they are kept but their payloads aren't parsed.
+        wanted = F.when(may_hold("payload", TEST_ACTION, RESULT_ACTION), F.col("payload"))
+        slim = consumer.messages().withColumn("payload", wanted)
+        parsed = parse_messages(slim, "action", "patient", "patient_alt")
         messages = parsed.select(*POSITION, "broker_time", message_patient(), "action")
         writer = messages.writeStream.foreachBatch(partial(self._check, consumer))
         consumer.run({"overdue_lab_results": writer})
